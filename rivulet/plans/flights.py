@@ -149,3 +149,68 @@ def origin_delay_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_carrier_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_carrier_flights(_inputs(spark, data_dir)[0])
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs return, over views ``flights`` and
+# ``airlines`` holding the CSV values as text.
+
+# Flights typed as CSV inference types them.
+TYPED_FLIGHTS_SQL = """
+WITH typed_flights AS (
+  SELECT TRY_CAST("date" AS DATE) AS "date", TRY_CAST(airlines AS INTEGER) AS airlines,
+         TRY_CAST(flight_number AS INTEGER) AS flight_number, origin, destination,
+         TRY_CAST(departure AS INTEGER) AS departure, TRY_CAST(departure_delay AS DOUBLE) AS departure_delay,
+         TRY_CAST(arrival AS INTEGER) AS arrival, TRY_CAST(arrival_delay AS DOUBLE) AS arrival_delay,
+         TRY_CAST(air_time AS DOUBLE) AS air_time, TRY_CAST(distance AS DOUBLE) AS distance
+  FROM flights
+), typed_airlines AS (
+  SELECT TRY_CAST(code AS INTEGER) AS code, description FROM airlines
+)
+"""
+
+FLIGHTS_INFERRED_SQL = TYPED_FLIGHTS_SQL + "SELECT * FROM typed_flights"
+
+FLIGHTS_DECLARED_SQL = """
+SELECT TRY_CAST("date" AS DATE) AS "date", airlines, flight_number, origin, destination, departure,
+       TRY_CAST(departure_delay AS DOUBLE) AS departure_delay, arrival,
+       TRY_CAST(arrival_delay AS DOUBLE) AS arrival_delay, TRY_CAST(air_time AS DOUBLE) AS air_time,
+       TRY_CAST(distance AS DOUBLE) AS distance
+FROM flights
+"""
+
+FLIGHTS_WITH_AIRLINE_SQL = TYPED_FLIGHTS_SQL + """
+SELECT f."date", f.airlines, f.flight_number, f.origin, f.destination, f.departure, f.arrival, f.arrival_delay,
+       a.description
+FROM typed_flights f JOIN typed_airlines a ON f.airlines = a.code
+"""
+
+ROUTE_DELAY_STATS_SQL = TYPED_FLIGHTS_SQL + """
+SELECT origin, destination, COUNT(*) AS flights, AVG(departure_delay) AS avg_departure_delay,
+       AVG(arrival_delay) AS avg_arrival_delay
+FROM typed_flights GROUP BY origin, destination
+"""
+
+AIRLINE_DELAY_SUMMARY_SQL = TYPED_FLIGHTS_SQL + """
+SELECT f.airlines, a.description, COUNT(*) AS flights, COUNT(*) FILTER (WHERE f.departure IS NULL) AS no_departure,
+       AVG(f.arrival_delay) AS avg_arrival_delay
+FROM typed_flights f JOIN typed_airlines a ON f.airlines = a.code
+GROUP BY f.airlines, a.description
+"""
+
+DAILY_CARRIER_FLIGHTS_SQL = TYPED_FLIGHTS_SQL + """
+SELECT "date", airlines, COUNT(*) AS flights, COUNT(*) FILTER (WHERE departure IS NULL) AS no_departure
+FROM typed_flights GROUP BY "date", airlines
+"""
+
+# Ranks among equal delays are free; the statement fixes them arbitrarily.
+ORIGIN_DELAY_RANKING_SQL = TYPED_FLIGHTS_SQL + """
+SELECT origin, "date", airlines, flight_number, departure_delay,
+       CAST(ROW_NUMBER() OVER (PARTITION BY origin ORDER BY departure_delay DESC NULLS LAST) AS INTEGER)
+         AS delay_rank,
+       MIN(departure_delay) OVER w AS min_delay, MAX(departure_delay) OVER w AS max_delay,
+       AVG(departure_delay) OVER w AS avg_delay
+FROM typed_flights
+WINDOW w AS (PARTITION BY origin ORDER BY departure_delay DESC NULLS LAST
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

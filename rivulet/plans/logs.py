@@ -350,3 +350,125 @@ def window_label_generator_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_bytes_callable_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_bytes_with(_lines(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs return, over a view ``web_log_lines``.
+# They restate the reading rules independently of the Spark code and are
+# used by the tests as an oracle.
+
+# Every line with its fields as text, acceptance under the lenient and the
+# strict reading, and its event time in epoch seconds.
+LOG_RECORDS_SQL = r"""
+WITH raw AS (
+  SELECT line_id, file_name, line, (CASE WHEN json_valid(line) THEN line END)::JSON AS j
+  FROM web_log_lines
+), fields AS (
+  SELECT line_id, file_name, line, j,
+         COALESCE(json_type(j) = 'OBJECT', false) AS is_object,
+         j->>'$.ip' AS ip, j->>'$.user_id' AS user_id,
+         TRY_CAST(j->>'$.lat' AS DOUBLE) AS lat, TRY_CAST(j->>'$.lng' AS DOUBLE) AS lng,
+         j->>'$.timestamp' AS "timestamp", j->>'$.http_request' AS http_request,
+         j->>'$.http_response' AS response_text, j->>'$.num_bytes' AS bytes_text,
+         j->>'$.user_agent' AS user_agent
+  FROM raw
+), typed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(response_text, '[+-]?[0-9]+') THEN TRY_CAST(response_text AS BIGINT) END
+           AS http_response,
+         CASE WHEN regexp_full_match(bytes_text, '[+-]?[0-9]+') THEN TRY_CAST(bytes_text AS BIGINT) END
+           AS num_bytes,
+         CASE WHEN regexp_full_match("timestamp",
+                '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+              THEN CAST(floor(epoch(TRY_CAST("timestamp" AS TIMESTAMPTZ))) AS BIGINT) END AS event_epoch
+  FROM fields
+), logs AS (
+  SELECT *,
+         is_object AND (response_text IS NULL OR http_response IS NOT NULL)
+                   AND (bytes_text IS NULL OR num_bytes IS NOT NULL) AS accepted,
+         COALESCE(list_sort(json_keys(j)) = ['http_request', 'http_response', 'ip', 'lat', 'lng', 'num_bytes',
+                                             'timestamp', 'user_agent', 'user_id'], false) AS exact_keys
+  FROM typed
+), loaded AS (
+  SELECT * FROM logs WHERE accepted
+), strict AS (
+  SELECT * FROM logs WHERE accepted AND exact_keys
+), timed AS (
+  SELECT *, make_timestamp(CAST(floor(event_epoch / 60) * 60 AS BIGINT) * 1000000) AS minute
+  FROM strict WHERE event_epoch IS NOT NULL
+)
+"""
+
+LOG_LOAD_SQL = LOG_RECORDS_SQL + """
+SELECT ip, user_id, lat, lng, "timestamp", http_request, http_response, num_bytes, user_agent FROM loaded
+"""
+
+LOG_QUARANTINE_SQL = LOG_RECORDS_SQL + """
+SELECT line_id, file_name, line FROM logs WHERE NOT accepted
+"""
+
+SMALL_RESPONSES_SQL = LOG_RECORDS_SQL + """
+SELECT ip, user_id, lat, lng, "timestamp", http_request, http_response, num_bytes
+FROM loaded WHERE num_bytes < 120
+"""
+
+LOG_BY_DAY_SQL = LOG_RECORDS_SQL + """
+SELECT ip, user_id, lat, lng, "timestamp", http_request, http_response, num_bytes, user_agent,
+       CAST(make_timestamp(event_epoch * 1000000) AS DATE) AS event_date
+FROM loaded
+"""
+
+USER_TRAFFIC_SQL = LOG_RECORDS_SQL + """
+SELECT user_id, COUNT(*) AS page_views, CAST(SUM(num_bytes) AS BIGINT) AS total_bytes,
+       MAX(num_bytes) AS max_bytes, MIN(num_bytes) AS min_bytes
+FROM strict GROUP BY user_id
+"""
+
+USER_TOTAL_BYTES_SQL = LOG_RECORDS_SQL + """
+SELECT user_id, CAST(SUM(num_bytes) AS BIGINT) AS total_bytes FROM strict GROUP BY user_id
+"""
+
+SMALL_RESPONSE_USER_TRAFFIC_SQL = LOG_RECORDS_SQL + """
+SELECT user_id, COUNT(*) AS page_views, CAST(SUM(num_bytes) AS BIGINT) AS total_bytes,
+       MAX(num_bytes) AS max_bytes, MIN(num_bytes) AS min_bytes
+FROM loaded WHERE num_bytes < 120 GROUP BY user_id
+"""
+
+MINUTE_TRAFFIC_SQL = LOG_RECORDS_SQL + """
+SELECT COUNT(*) AS page_views, strftime(minute, '%Y-%m-%dT%H:%M:%S') AS "timestamp"
+FROM timed GROUP BY minute
+"""
+
+FIVE_MINUTE_TRAFFIC_SQL = LOG_RECORDS_SQL + """
+SELECT COUNT(*) AS page_views,
+       strftime(make_timestamp(CAST(floor(event_epoch / 300) * 300 AS BIGINT) * 1000000),
+                '%Y-%m-%dT%H:%M:%S') AS "timestamp"
+FROM timed GROUP BY 2
+"""
+
+USER_MINUTE_TRAFFIC_SQL = LOG_RECORDS_SQL + """
+SELECT user_id, minute, COUNT(*) AS page_views, CAST(SUM(num_bytes) AS BIGINT) AS total_bytes
+FROM timed GROUP BY user_id, minute
+"""
+
+STATUS_MINUTE_TRAFFIC_SQL = LOG_RECORDS_SQL + """
+SELECT http_response, minute, COUNT(*) AS page_views FROM timed GROUP BY http_response, minute
+"""
+
+USER_DAILY_TRAFFIC_SQL = LOG_RECORDS_SQL + """
+SELECT user_id, CAST(minute AS DATE) AS day, COUNT(*) AS page_views, CAST(SUM(num_bytes) AS BIGINT) AS total_bytes,
+       MAX(num_bytes) AS max_bytes, MIN(num_bytes) AS min_bytes
+FROM timed GROUP BY user_id, CAST(minute AS DATE)
+"""
+
+# Rank positions among equal byte counts are free, so the statement fixes
+# them by line_id; compare everything but the rank, and the rank by value.
+USER_REQUEST_RANKING_SQL = LOG_RECORDS_SQL + """
+SELECT line_id, user_id, num_bytes,
+       CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY num_bytes DESC NULLS LAST, line_id) AS INTEGER)
+         AS request_rank,
+       MIN(num_bytes) OVER w AS min_bytes, MAX(num_bytes) OVER w AS max_bytes, AVG(num_bytes) OVER w AS avg_bytes
+FROM loaded
+WINDOW w AS (PARTITION BY user_id ORDER BY num_bytes DESC NULLS LAST
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

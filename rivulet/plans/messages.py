@@ -144,3 +144,69 @@ def top_flagged_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_message_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_message_counts(_payloads(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs return, over a view ``message_payloads``.
+
+# Every payload with its decoded fields, created_at as a UTC timestamp, and
+# whether it is accepted.
+MESSAGE_RECORDS_SQL = r"""
+WITH decoded AS (
+  SELECT message_id, publish_time, payload, TRY(decode(payload)) AS body FROM message_payloads
+), parsed AS (
+  SELECT *, (CASE WHEN json_valid(body) THEN body END)::JSON AS j FROM decoded
+), fields AS (
+  SELECT message_id, publish_time, payload,
+         COALESCE(json_type(j) = 'OBJECT', false) AS is_object,
+         j->>'$.created_at' AS created_text,
+         COALESCE(j->>'$.tweet_id', j->>'$.tweep_id') AS tweet_id,
+         j->>'$.text' AS "text", j->>'$.user' AS "user"
+  FROM parsed
+), messages AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(created_text, '[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+              THEN try_strptime(created_text, '%d/%b/%Y:%H:%M:%S') END AS created_at
+  FROM fields
+), accepted AS (
+  SELECT *,
+         COALESCE(contains("text", 'attack') OR contains("text", 'drug') OR contains("text", 'gun'), false)
+           AS flagged
+  FROM messages WHERE is_object AND created_at IS NOT NULL
+)
+"""
+
+FLAGGED_MESSAGES_SQL = MESSAGE_RECORDS_SQL + """
+SELECT created_at, tweet_id, "text", "user", flagged FROM accepted
+"""
+
+FLAGGED_MESSAGES_CUSTOM_WORDS_SQL = MESSAGE_RECORDS_SQL + """
+SELECT created_at, tweet_id, "text", "user",
+       COALESCE(contains("text", 'ka') OR contains("text", 'ZEN') OR contains("text", 'é'), false) AS flagged
+FROM accepted
+"""
+
+FLAGGED_MESSAGES_DEDUP_SQL = MESSAGE_RECORDS_SQL + """
+SELECT DISTINCT message_id, created_at, tweet_id, "text", "user", flagged FROM accepted
+"""
+
+MESSAGE_QUARANTINE_SQL = MESSAGE_RECORDS_SQL + """
+SELECT message_id, publish_time, payload FROM messages WHERE NOT (is_object AND created_at IS NOT NULL)
+"""
+
+FLAGGED_PER_MINUTE_SQL = MESSAGE_RECORDS_SQL + """
+SELECT date_trunc('minute', created_at) AS minute, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE flagged) AS flagged_messages
+FROM accepted GROUP BY 1
+"""
+
+FLAGGED_PER_USER_SQL = MESSAGE_RECORDS_SQL + """
+SELECT "user", COUNT(*) AS messages, COUNT(*) FILTER (WHERE flagged) AS flagged_messages
+FROM accepted GROUP BY "user"
+"""
+
+KEYWORD_MESSAGE_COUNTS_SQL = MESSAGE_RECORDS_SQL + """
+SELECT w.keyword, COUNT(a."text") FILTER (WHERE contains(a."text", w.keyword)) AS messages
+FROM (VALUES ('attack'), ('drug'), ('gun')) w(keyword) CROSS JOIN accepted a
+GROUP BY w.keyword
+"""

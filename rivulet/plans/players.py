@@ -149,3 +149,44 @@ def player_attribute_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_year_udf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_years_with(read_table_file(spark, data_dir, "player_attributes"))
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs return, over views ``players`` and
+# ``player_attributes`` holding the CSV values as text.
+
+YEARLY_SCORES_SQL = r"""
+WITH snapshots AS (
+  SELECT player_api_id,
+         CASE WHEN regexp_full_match(split_part("date", '-', 1), '[0-9]+')
+              THEN TRY_CAST(split_part("date", '-', 1) AS INTEGER) END AS year,
+         CASE WHEN regexp_full_match(trim(finishing), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(trim(finishing) AS DOUBLE) END AS finishing,
+         CASE WHEN regexp_full_match(trim(shot_power), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(trim(shot_power) AS DOUBLE) END AS shot_power,
+         CASE WHEN regexp_full_match(trim(acceleration), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(trim(acceleration) AS DOUBLE) END AS acceleration
+  FROM player_attributes
+), yearly AS (
+  SELECT player_api_id, year, AVG(finishing) AS finishing, AVG(shot_power) AS shot_power,
+         AVG(acceleration) AS acceleration
+  FROM snapshots WHERE year IS NOT NULL GROUP BY player_api_id, year
+), scored AS (
+  SELECT *, 2 * finishing + shot_power + acceleration AS weighted_score FROM yearly
+)
+"""
+
+PLAYER_YEAR_SCORES_SQL = YEARLY_SCORES_SQL + "SELECT * FROM scored"
+
+ATTRIBUTE_YEAR_SQL = "SELECT id, split_part(\"date\", '-', 1) AS year_text FROM player_attributes"
+
+# Per-player mean of every rating that reads as a number.
+PLAYER_ATTRIBUTE_MEANS_SQL = (
+    "SELECT player_api_id, "
+    + ", ".join(
+        f"AVG(CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        f"THEN TRY_CAST(trim({c}) AS DOUBLE) END) AS {c}"
+        for c in RATING_COLUMNS
+    )
+    + " FROM player_attributes GROUP BY player_api_id"
+)

@@ -104,3 +104,42 @@ def top_priced_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_top3_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_top_products(read_table_file(spark, data_dir, "products"), 3)
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs return, over a view ``products``.
+
+PRICED_PRODUCTS_SQL = r"""
+WITH priced AS (
+  SELECT product, category, price AS price_text,
+         CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(trim(price) AS DOUBLE) END AS price
+  FROM products
+)
+"""
+
+CATEGORY_PRICE_STATS_SQL = PRICED_PRODUCTS_SQL + """
+SELECT category, COUNT(*) AS products, COUNT(price) AS priced, MIN(price) AS min_price, MAX(price) AS max_price,
+       AVG(price) AS avg_price
+FROM priced GROUP BY category
+"""
+
+# Ranks among equal prices are free; the statement fixes them arbitrarily.
+PRODUCT_RANKING_SQL = PRICED_PRODUCTS_SQL + """
+SELECT product, category, price,
+       CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY price DESC NULLS LAST) AS INTEGER) AS price_rank,
+       MIN(price) OVER w AS min_price, MAX(price) OVER w AS max_price, AVG(price) OVER w AS avg_price
+FROM priced
+WINDOW w AS (PARTITION BY category ORDER BY price DESC NULLS LAST
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+PRODUCT_RANKING_TEXT_ORDER_SQL = PRICED_PRODUCTS_SQL + """
+SELECT product, category, price_text AS price,
+       CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY price_text COLLATE "binary" DESC NULLS LAST) AS INTEGER)
+         AS price_rank,
+       MIN(price_text) OVER w AS min_price, MAX(price_text) OVER w AS max_price, AVG(price) OVER w AS avg_price
+FROM priced
+WINDOW w AS (PARTITION BY category ORDER BY price_text COLLATE "binary" DESC NULLS LAST
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -141,3 +141,95 @@ def ride_status_per_minute_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rides_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_rides(_lines(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of what the jobs return, over a view ``ride_point_lines``.
+
+# Every line split into its nine fields, typed, and whether it is accepted.
+RIDE_RECORDS_SQL = r"""
+WITH parts AS (
+  SELECT line_id, file_name, line, string_split(line, ',') AS f FROM ride_point_lines
+), texts AS (
+  SELECT line_id, file_name, line,
+         NULLIF(f[1], '') AS ride_id, NULLIF(f[2], '') AS point_idx_t, NULLIF(f[3], '') AS latitude_t,
+         NULLIF(f[4], '') AS longitude_t, NULLIF(f[5], '') AS timestamp_t, NULLIF(f[6], '') AS meter_reading_t,
+         NULLIF(f[7], '') AS meter_increment_t, NULLIF(f[8], '') AS ride_status,
+         NULLIF(f[9], '') AS passenger_count_t
+  FROM parts
+), typed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(point_idx_t, '[+-]?[0-9]+') THEN TRY_CAST(point_idx_t AS BIGINT) END AS point_idx,
+         CASE WHEN regexp_full_match(latitude_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(latitude_t AS DOUBLE) END AS latitude,
+         CASE WHEN regexp_full_match(longitude_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(longitude_t AS DOUBLE) END AS longitude,
+         CASE WHEN regexp_full_match(timestamp_t,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+              THEN make_timestamp(CAST(epoch_us(TRY_CAST(timestamp_t AS TIMESTAMPTZ)) AS BIGINT)) END AS "timestamp",
+         CASE WHEN regexp_full_match(meter_reading_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(meter_reading_t AS DOUBLE) END AS meter_reading,
+         CASE WHEN regexp_full_match(meter_increment_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(meter_increment_t AS DOUBLE) END AS meter_increment,
+         CASE WHEN regexp_full_match(passenger_count_t, '[+-]?[0-9]+')
+              THEN TRY_CAST(passenger_count_t AS BIGINT) END AS passenger_count
+  FROM texts
+), rides AS (
+  SELECT *,
+         line <> '' AND (point_idx_t IS NULL OR point_idx IS NOT NULL)
+           AND (latitude_t IS NULL OR latitude IS NOT NULL) AND (longitude_t IS NULL OR longitude IS NOT NULL)
+           AND (timestamp_t IS NULL OR "timestamp" IS NOT NULL)
+           AND (meter_reading_t IS NULL OR meter_reading IS NOT NULL)
+           AND (meter_increment_t IS NULL OR meter_increment IS NOT NULL)
+           AND (passenger_count_t IS NULL OR passenger_count IS NOT NULL) AS accepted
+  FROM typed
+), points AS (
+  SELECT *, CAST("timestamp" AS DATE) AS event_date FROM rides WHERE accepted
+)
+"""
+
+RIDE_POINTS_SQL = RIDE_RECORDS_SQL + """
+SELECT ride_id, point_idx, latitude, longitude, "timestamp", meter_reading, meter_increment, ride_status,
+       passenger_count, event_date
+FROM points
+"""
+
+RIDE_QUARANTINE_SQL = RIDE_RECORDS_SQL + """
+SELECT line_id, file_name, line FROM rides WHERE NOT accepted
+"""
+
+RIDE_SUMMARY_SQL = RIDE_RECORDS_SQL + """
+SELECT ride_id, COUNT(DISTINCT point_idx) AS points, MIN("timestamp") AS first_time, MAX("timestamp") AS last_time,
+       MAX(meter_reading) AS max_meter_reading, MAX(passenger_count) AS max_passenger_count
+FROM points GROUP BY ride_id
+"""
+
+RIDE_POINTS_PER_DAY_SQL = RIDE_RECORDS_SQL + """
+SELECT event_date, ride_status, COUNT(*) AS points FROM points GROUP BY event_date, ride_status
+"""
+
+RIDE_STATUS_PER_MINUTE_SQL = RIDE_RECORDS_SQL + """
+SELECT date_trunc('minute', "timestamp") AS minute, ride_status, COUNT(*) AS points
+FROM points WHERE "timestamp" IS NOT NULL GROUP BY 1, ride_status
+"""
+
+RIDE_DAILY_RIDES_SQL = RIDE_RECORDS_SQL + """
+SELECT event_date, COUNT(DISTINCT ride_id) AS rides FROM points WHERE "timestamp" IS NOT NULL GROUP BY event_date
+"""
+
+RIDE_LINES_TO_JSON_SQL = r"""
+WITH parts AS (SELECT line_id, string_split(line, ',') AS f FROM ride_point_lines)
+SELECT line_id,
+       '{' || array_to_string(list_filter([
+         CASE WHEN len(f) >= 1 THEN '"ride_id":' || to_json(f[1])::VARCHAR END,
+         CASE WHEN len(f) >= 2 THEN '"point_idx":' || to_json(f[2])::VARCHAR END,
+         CASE WHEN len(f) >= 3 THEN '"latitude":' || to_json(f[3])::VARCHAR END,
+         CASE WHEN len(f) >= 4 THEN '"longitude":' || to_json(f[4])::VARCHAR END,
+         CASE WHEN len(f) >= 5 THEN '"timestamp":' || to_json(f[5])::VARCHAR END,
+         CASE WHEN len(f) >= 6 THEN '"meter_reading":' || to_json(f[6])::VARCHAR END,
+         CASE WHEN len(f) >= 7 THEN '"meter_increment":' || to_json(f[7])::VARCHAR END,
+         CASE WHEN len(f) >= 8 THEN '"ride_status":' || to_json(f[8])::VARCHAR END,
+         CASE WHEN len(f) >= 9 THEN '"passenger_count":' || to_json(f[9])::VARCHAR END
+       ], lambda x: x IS NOT NULL), ',') || '}' AS json
+FROM parts
+"""
