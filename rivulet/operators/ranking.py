@@ -6,15 +6,18 @@ the rows at or above it (ties included).  A plain ``Window.partitionBy``
 would put a whole group in one task; a group holding a third of all rows
 would then serialise the job.  Instead:
 
-1. rows are numbered within (group, value, input partition) blocks -- a
-   block is never larger than one input partition;
-2. the blocks are summarised (count, min, max, sum) and the much smaller
-   summary is scanned in group order to give each block its rank offset and
-   each value its running statistics;
-3. the summary is joined back to the rows on the block key.
-
-Only step 1 moves the full data, once; the summary is proportional to the
-number of distinct (group, value) pairs.
+1. every row gets a block number from a hash of its content, so a hot group
+   -- and a hot value inside it -- is spread over many blocks, and the
+   number never changes when a task is recomputed;
+2. rows are numbered inside each (group, value, block);
+3. blocks are counted, the counts are folded per (group, value), and the
+   per-value table -- one row per distinct value of a group, however many
+   rows carry it -- is scanned in group order for the rank offset and the
+   running statistics of each value;
+4. block offsets inside a value come from a scan over at most ``blocks``
+   rows per value; the result is joined back to the rows on the block key.
+
+Only step 2 moves the full data, once.
 """
 
 from __future__ import annotations
@@ -43,6 +46,7 @@ def rank_with_running_stats(
     max_of: str | Column | None = None,
     avg_of: str | Column | None = None,
     names: tuple[str, str, str] = ("running_min", "running_max", "running_avg"),
+    blocks: int = 4096,
 ) -> DataFrame:
     """Rank rows within ``by`` by ``order`` descending, nulls last.
 
@@ -51,49 +55,61 @@ def rank_with_running_stats(
     maximum or mean over the group's rows whose order value is at or above
     the row's own, ties included.  A row with a null order value covers the
     whole group.  Aggregates ignore nulls.  Null group keys form one group.
+    ``blocks`` bounds how many pieces one (group, value) is cut into.
     """
     by = list(by)
-    x = df.withColumn(_ORDER, _c(order)).withColumn(_BLOCK, F.spark_partition_id())
+    content = F.xxhash64(*[F.col(c) for c in df.columns])
+    x = df.withColumn(_ORDER, _c(order)).withColumn(_BLOCK, F.pmod(content, F.lit(blocks)))
     stat_inputs = {"_smin": min_of, "_smax": max_of, "_savg": avg_of}
     for name, expr in stat_inputs.items():
         if expr is not None:
             x = x.withColumn(name, _c(expr))
     x = x.withColumn(_KEY, F.struct(*[F.col(b) for b in by], F.col(_ORDER)))
 
-    # 1. number rows inside each (group, value, input partition) block
+    # number rows inside each (group, value, block)
     numbered = x.withColumn(
         _ROWNUM, F.row_number().over(Window.partitionBy(_KEY, _BLOCK).orderBy(_ORDER))
     )
 
-    # 2. summarise blocks, then scan the summary in group order
+    # block counts, then per-value totals
     block_aggs = [F.count(F.lit(1)).alias("_n")]
+    value_aggs = [F.sum("_n").alias("_vn")]
     if min_of is not None:
         block_aggs.append(F.min("_smin").alias("_bmin"))
+        value_aggs.append(F.min("_bmin").alias("_vmin"))
     if max_of is not None:
         block_aggs.append(F.max("_smax").alias("_bmax"))
+        value_aggs.append(F.max("_bmax").alias("_vmax"))
     if avg_of is not None:
         block_aggs += [F.sum("_savg").alias("_bsum"), F.count("_savg").alias("_bcnt")]
-    blocks = numbered.groupBy(_KEY, _BLOCK).agg(*block_aggs)
-    blocks = blocks.select(
-        "*", *[F.col(f"{_KEY}.{b}").alias(f"_g{i}") for i, b in enumerate(by)], F.col(f"{_KEY}.{_ORDER}").alias(_ORDER)
-    )
+        value_aggs += [F.sum("_bsum").alias("_vsum"), F.sum("_bcnt").alias("_vcnt")]
+    block_counts = numbered.groupBy(_KEY, _BLOCK).agg(*block_aggs)
+    values = block_counts.groupBy(_KEY).agg(*value_aggs)
+
+    # scan each group's distinct values in order
     groups = [f"_g{i}" for i in range(len(by))]
+    values = values.select(
+        "*", *[F.col(f"{_KEY}.{b}").alias(g) for b, g in zip(by, groups)], F.col(f"{_KEY}.{_ORDER}").alias(_ORDER)
+    )
     desc = F.col(_ORDER).desc_nulls_last()
-    by_rows = Window.partitionBy(*groups).orderBy(desc, _BLOCK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_range = Window.partitionBy(*groups).orderBy(desc).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    stats = [(F.sum("_n").over(by_rows) - F.col("_n")).alias("_offset")]
+    frame = Window.partitionBy(*groups).orderBy(desc).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    stats = [(F.sum("_vn").over(frame) - F.col("_vn")).alias("_voffset")]
     if min_of is not None:
-        stats.append(F.min("_bmin").over(by_range).alias(names[0]))
+        stats.append(F.min("_vmin").over(frame).alias(names[0]))
     if max_of is not None:
-        stats.append(F.max("_bmax").over(by_range).alias(names[1]))
+        stats.append(F.max("_vmax").over(frame).alias(names[1]))
     if avg_of is not None:
-        stats.append((F.sum("_bsum").over(by_range) / F.sum("_bcnt").over(by_range)).alias(names[2]))
-    summary = blocks.select(_KEY, _BLOCK, *stats)
+        stats.append((F.sum("_vsum").over(frame) / F.sum("_vcnt").over(frame)).alias(names[2]))
+    value_stats = values.select(_KEY, *stats)
+
+    # offset of each block inside its value
+    before = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    block_offsets = block_counts.select(_KEY, _BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_boffset"))
+    summary = block_offsets.join(value_stats, _KEY)
 
-    # 3. join back on the block key and finish the rank
     out = numbered.join(summary, [_KEY, _BLOCK], "inner")
-    out = out.withColumn(rank, (F.col("_offset") + F.col(_ROWNUM)).cast("int"))
-    drop = [_KEY, _BLOCK, _ORDER, _ROWNUM, "_offset", "_smin", "_smax", "_savg"]
+    out = out.withColumn(rank, (F.col("_voffset") + F.col("_boffset") + F.col(_ROWNUM)).cast("int"))
+    drop = [_KEY, _BLOCK, _ORDER, _ROWNUM, "_voffset", "_boffset", "_smin", "_smax", "_savg"]
     return out.drop(*[c for c in drop if c in out.columns])
 
 
