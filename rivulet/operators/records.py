@@ -9,18 +9,21 @@ per record, and the parsers work on batch and streaming frames alike.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.text import is_integer_text, read_decimal, read_integer
-from rivulet.functions.time import parse_iso_instant
+from rivulet.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, is_integer_text, read_decimal, read_integer
+from rivulet.functions.time import ISO_INSTANT_PATTERN, parse_iso_instant
 
 ERROR = "_error"
 _CORRUPT = "_corrupt_record"
 _JSON = "_json"
+_PARTS = "_parts"
 
 # Strict JSON: no single quotes, no NaN/Infinity tokens.
 _JSON_OPTIONS = {
@@ -31,6 +34,18 @@ _JSON_OPTIONS = {
 }
 
 
+def _evaluate_once(df: DataFrame, keep: Sequence[str], exprs: dict[str, Column]) -> DataFrame:
+    """Evaluate ``exprs`` once per row behind a generator.
+
+    The optimiser pushes filters through projections by substituting the
+    projected expressions, which would re-run a parse once per reference in
+    the filter.  A filter cannot be pushed below the generator that
+    produces the columns it tests, so the parse runs exactly once.
+    """
+    packed = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def _first_error(checks: Sequence[tuple[Column, str]]) -> Column:
     """The message of the first check that holds, else null."""
     expr = None
@@ -60,7 +75,8 @@ def parse_json(
     schema: T.StructType,
     source: str = "line",
     exact_keys: bool = False,
-    checks: Sequence[tuple[str, str]] = (),
+    derived: dict[str, Column] | None = None,
+    checks: Sequence[tuple[Column, str]] = (),
     lenient: Sequence[str] = (),
 ) -> DataFrame:
     """Parse a column of JSON object text into the fields of ``schema``.
@@ -70,40 +86,70 @@ def parse_json(
     declared type.  Numbers may be sent as JSON numbers or as strings holding
     them.  Absent keys give null and extra keys are ignored, unless
     ``exact_keys`` demands exactly the declared key set (nulls allowed).
-    ``checks`` are extra ``(sql_condition, reason)`` pairs over the typed
-    fields that also reject a record.  Fields named in ``lenient`` become
-    null instead of rejecting the record when their value does not fit.
+    ``derived`` adds columns computed from the typed fields, and ``checks``
+    are further ``(condition, reason)`` pairs over them that also reject a
+    record.  Fields named in ``lenient`` become null instead of rejecting
+    the record when their value does not fit.
+
+    The text is parsed once; values are typed once, in a projection, and the
+    verdict is evaluated once per record behind a generator.
     """
     text_schema = T.StructType(
         [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
         + [T.StructField(_CORRUPT, T.StringType(), True)]
     )
     src = F.col(source)
+    names = [f.name for f in schema.fields]
+    keep = [c for c in df.columns if c not in names and c not in (derived or {})]
     parsed = df.withColumn(_JSON, F.from_json(src, text_schema, _JSON_OPTIONS))
     j = F.col(_JSON)
+    typed = parsed.select(*keep, _JSON, *[_typed(j[f.name], f.dataType)[0].alias(f.name) for f in schema.fields])
+    if derived:
+        typed = typed.withColumns(derived)
     errors: list[tuple[Column, str]] = [
         (j.isNull() | j[_CORRUPT].isNotNull(), "not a JSON object"),
     ]
     if exact_keys:
-        expected = F.array(*[F.lit(n) for n in sorted(f.name for f in schema.fields)])
+        expected = F.array(*[F.lit(n) for n in sorted(names)])
         errors.append(
             (~F.coalesce(F.array_sort(F.json_object_keys(src)) == expected, F.lit(False)),
-             "keys differ from " + ",".join(f.name for f in schema.fields))
+             "keys differ from " + ",".join(names))
         )
-    values = {}
     for f in schema.fields:
-        value, bad = _typed(j[f.name], f.dataType)
-        values[f.name] = value
-        if bad is not None and f.name not in lenient:
-            errors.append((bad, f"{f.name} is not a valid {f.dataType.simpleString()}"))
-    out = parsed.select(
-        *[c for c in df.columns if c not in values],
-        *[v.alias(n) for n, v in values.items()],
-        _first_error(errors).alias(ERROR),
-    )
-    for cond, msg in checks:
-        out = out.withColumn(ERROR, F.coalesce(F.col(ERROR), F.when(F.expr(cond), F.lit(msg))))
-    return out
+        if isinstance(f.dataType, T.StringType) or f.name in lenient:
+            continue
+        errors.append((j[f.name].isNotNull() & F.col(f.name).isNull(),
+                       f"{f.name} is not a valid {f.dataType.simpleString()}"))
+    errors += list(checks)
+    outputs = {n: F.col(n) for n in names + list(derived or {})}
+    return _evaluate_once(typed, keep, {**outputs, ERROR: _first_error(errors)})
+
+
+def _field_pattern(dtype: T.DataType, sep: str) -> str:
+    """Regular expression of one delimited field of ``dtype``, empty allowed."""
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        body = INTEGER_PATTERN.strip("^$")
+    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+        body = DECIMAL_PATTERN.strip("^$")
+    elif isinstance(dtype, T.TimestampType):
+        body = ISO_INSTANT_PATTERN.strip("^$")
+    else:
+        return f"[^{re.escape(sep)}]*"
+    return f"(?:{body})?"
+
+
+def line_pattern(schema: T.StructType, sep: str = ",") -> str:
+    """Regular expression of a whole line: each present field fits its type.
+
+    Trailing fields may be missing; anything after the last declared field
+    is ignored.
+    """
+    s = re.escape(sep)
+    fields = [_field_pattern(f.dataType, sep) for f in schema.fields]
+    tail = f"(?:{s}.*)?"
+    for f in reversed(fields[1:]):
+        tail = f"(?:{s}{f}{tail})?"
+    return f"^{fields[0]}{tail}$"
 
 
 def parse_delimited(
@@ -118,33 +164,43 @@ def parse_delimited(
     fields.  Missing and empty fields are null; extra fields are ignored.  A
     line is rejected when it is empty or a non-empty field fails its type
     (integers; plain decimals, so NaN and n/a fail; ISO-8601 times with a
-    zone).
+    zone).  One regular expression checks the whole line; the per-field
+    reason is worked out only for rejected lines.
     """
     src = F.col(source)
-    parts = F.split(src, _regex_literal(sep), -1)
-    errors: list[tuple[Column, str]] = [(src.isNull() | (src == ""), "empty line")]
-    values = {}
+    split = df.withColumn(_PARTS, F.split(src, re.escape(sep), -1))
+    parts = F.col(_PARTS)
+    texts = {f.name: F.nullif(F.get(parts, i), F.lit("")) for i, f in enumerate(schema.fields)}
+    values, reasons, overflow = {}, [], []
     for i, f in enumerate(schema.fields):
-        text = F.nullif(F.get(parts, i), F.lit(""))
+        text = texts[f.name]
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             value = read_decimal(text).cast(f.dataType)
             bad = text.isNotNull() & value.isNull()
         else:
             value, bad = _typed(text, f.dataType)
-        values[f.name] = value
-        if bad is not None:
-            errors.append((bad, f"field {i + 1} ({f.name}) is not a valid {f.dataType.simpleString()}"))
-    return df.select(
-        *[c for c in df.columns if c not in values],
-        *[v.alias(n) for n, v in values.items()],
-        _first_error(errors).alias(ERROR),
+        if isinstance(f.dataType, (T.StringType,)):
+            values[f.name] = text
+            continue
+        values[f.name] = text.try_cast(f.dataType)
+        reasons.append((bad, f"field {i + 1} ({f.name}) is not a valid {f.dataType.simpleString()}"))
+        # a well-formed value can still fail: an impossible date, an integer beyond 64 bits
+        overflow.append(text.isNotNull() & F.col(f.name).isNull())
+    shape_ok = src.rlike(line_pattern(schema, sep))
+    fits = shape_ok & ~reduce(lambda a, b: a | b, overflow) if overflow else shape_ok
+    error = (
+        F.when(src.isNull() | (src == ""), F.lit("empty line"))
+        .when(~fits, _first_error(reasons))
     )
+    keep = [c for c in df.columns if c not in values]
+    typed = split.select(*keep, _PARTS, *[v.alias(n) for n, v in values.items()])
+    return _evaluate_once(typed, keep, {**{n: F.col(n) for n in values}, ERROR: error})
 
 
 def split_fields(source: str | Column, names: Sequence[str], sep: str = ",") -> list[tuple[str, Column]]:
     """The first ``len(names)`` fields of a delimited line as raw text, by name."""
     src = F.col(source) if isinstance(source, str) else source
-    parts = F.split(src, _regex_literal(sep), -1)
+    parts = F.split(src, re.escape(sep), -1)
     return [(n, F.get(parts, i)) for i, n in enumerate(names)]
 
 
@@ -177,9 +233,3 @@ def accepted(df: DataFrame) -> DataFrame:
 def rejected(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rejected records: the given original columns plus ``error``."""
     return df.where(F.col(ERROR).isNotNull()).select(*columns, F.col(ERROR).alias("error"))
-
-
-def _regex_literal(sep: str) -> str:
-    import re
-
-    return re.escape(sep)

@@ -59,13 +59,13 @@ def parse_logs(lines: DataFrame, strict: bool = False, with_time: bool = False,
     ``event_time`` (UTC, whole seconds) and rejects lines whose timestamp
     does not read as ISO-8601 with a zone.
     """
-    parsed = parse_json(lines, ACCESS_LOG, source=source, exact_keys=strict, lenient=("lat", "lng"))
-    if with_time:
-        parsed = parsed.withColumn("event_time", parse_iso_time("timestamp")).withColumn(
-            ERROR,
-            F.coalesce(F.col(ERROR), F.when(F.col("event_time").isNull(), F.lit("timestamp is not ISO-8601"))),
-        )
-    return parsed
+    if not with_time:
+        return parse_json(lines, ACCESS_LOG, source=source, exact_keys=strict, lenient=("lat", "lng"))
+    return parse_json(
+        lines, ACCESS_LOG, source=source, exact_keys=strict, lenient=("lat", "lng"),
+        derived={"event_time": parse_iso_time("timestamp")},
+        checks=[(F.col("event_time").isNull(), "timestamp is not ISO-8601")],
+    )
 
 
 def access_records(lines: DataFrame, strict: bool = False, with_time: bool = False) -> DataFrame:

@@ -38,23 +38,21 @@ def parse_messages(payloads: DataFrame, source: str = "payload") -> DataFrame:
     ``tweep_id`` when absent.
     """
     decoded = payloads.withColumn("_text", decode_text(source))
-    parsed = parse_json(decoded, MESSAGE, source="_text")
-    created = parse_log_time("created_at")
+    parsed = parse_json(
+        decoded, MESSAGE, source="_text",
+        derived={"_created": parse_log_time("created_at")},
+        checks=[
+            (F.col("created_at").isNull(), "created_at is absent"),
+            (F.col("_created").isNull(), "created_at is not d/MMM/yyyy:H:m:s"),
+        ],
+    )
     return parsed.select(
-        *[c for c in payloads.columns],
-        created.alias("created_at"),
+        *payloads.columns,
+        F.col("_created").alias("created_at"),
         F.coalesce("tweet_id", "tweep_id").alias("tweet_id"),
         "text",
         "user",
-        F.when(utf8_error(source), F.lit("payload is not valid UTF-8"))
-        .otherwise(
-            F.coalesce(
-                F.col(ERROR),
-                F.when(F.col("created_at").isNull(), F.lit("created_at is absent")),
-                F.when(created.isNull(), F.lit("created_at is not d/MMM/yyyy:H:m:s")),
-            )
-        )
-        .alias(ERROR),
+        F.when(utf8_error(source), F.lit("payload is not valid UTF-8")).otherwise(F.col(ERROR)).alias(ERROR),
     )
 
 
