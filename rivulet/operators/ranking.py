@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import shared_dir
+
 _BLOCK = "_blk"
 _ORDER = "_ord"
 _KEY = "_key"
@@ -47,6 +49,7 @@ def rank_with_running_stats(
     avg_of: str | Column | None = None,
     names: tuple[str, str, str] = ("running_min", "running_max", "running_avg"),
     blocks: int = 4096,
+    materialize: bool = True,
 ) -> DataFrame:
     """Rank rows within ``by`` by ``order`` descending, nulls last.
 
@@ -56,6 +59,8 @@ def rank_with_running_stats(
     the row's own, ties included.  A row with a null order value covers the
     whole group.  Aggregates ignore nulls.  Null group keys form one group.
     ``blocks`` bounds how many pieces one (group, value) is cut into.
+    With ``materialize`` the prepared rows are checkpointed once, so an
+    expensive input is computed once for the three branches that read it.
     """
     by = list(by)
     content = F.xxhash64(*[F.col(c) for c in df.columns])
@@ -65,6 +70,12 @@ def rank_with_running_stats(
         if expr is not None:
             x = x.withColumn(name, _c(expr))
     x = x.withColumn(_KEY, F.struct(*[F.col(b) for b in by], F.col(_ORDER)))
+    if materialize:
+        # the rows feed the numbering and two summaries; write them once to
+        # the shared checkpoint folder instead of recomputing the input
+        # (e.g. parsing text) for every branch
+        shared_dir(df.sparkSession)
+        x = x.checkpoint(eager=True)
 
     # number rows inside each (group, value, block)
     numbered = x.withColumn(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.session import run_dir, table_path, use_utc
+from rivulet.sources.readers import read_parquet
 
 
 def start(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -17,9 +18,9 @@ def start(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def read_table_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` from a folder of Parquet tables."""
+    """Table ``name`` from a folder of Parquet tables, spread over the cores."""
     use_utc(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), spread=True)
 
 
 def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
