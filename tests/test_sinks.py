@@ -95,7 +95,7 @@ def test_trip_samples(spark, sf001):
     trips_df = spark.read.parquet(f"{sf001}/bike_trips.parquet")
     s = trips.trip_sample_job(spark, sf001)
     assert s.count() == 100 and s.select("trip_id").distinct().count() == 100
-    assert s.join(trips_df, s.columns).count() == 100
+    assert s.exceptAll(trips_df).count() == 0
     o = trips.trip_sample_ordered_job(spark, sf001)
     smallest = [r.trip_id for r in trips_df.orderBy("trip_id").limit(100).collect()]
     assert sorted(r.trip_id for r in o.collect()) == smallest
