@@ -121,23 +121,22 @@ def branch_logs(lines: DataFrame, archive: str, table: str, location: str | None
                 quarantine: str | None = None, limit: int = SMALL_RESPONSE_LIMIT) -> LoadResult:
     """Archive every raw line, then append small responses without user_agent.
 
-    The archive is written first, from the raw lines, so that it holds every
-    line (rejected and empty ones included) even if a later step fails.
-    Appending has no key: a rerun adds the same rows again.
+    The archive is written first, straight from the input and before any
+    parsing, so it holds every line (rejected and empty ones included) even
+    if a later step fails.  The parse then runs once for the append and the
+    quarantine.  Appending has no key: a rerun adds the same rows again.
     """
     cols = [c for c in RAW_COLUMNS if c in lines.columns]
-
-    def archive_raw(p: DataFrame) -> None:
-        write_lines(p, archive, "line")
+    write_lines(lines, archive, "line")
 
     def append_small(p: DataFrame) -> LoadResult:
         small = filter_below(accepted(p), "num_bytes", limit).drop("user_agent")
         return write_table(small, table, SMALL_RESPONSE_LOG, "append", location)
 
-    branches: list[Callable[[DataFrame], object]] = [archive_raw, append_small]
+    branches: list[Callable[[DataFrame], object]] = [append_small]
     if quarantine:
         branches.append(lambda p: write_files(rejected(p, cols), quarantine))
-    return fan_out(parse_logs(lines), branches)[1]
+    return fan_out(parse_logs(lines), branches)[0]
 
 
 # --------------------------------------------------------------------------

@@ -101,3 +101,16 @@ def test_trip_samples(spark, sf001):
     assert sorted(r.trip_id for r in o.collect()) == smallest
     r = trips.query_result_reuse_job(spark, sf001).first()
     assert r.result_table.startswith("station_trips_")
+
+
+def test_shards_with_disagreeing_headers_fail(spark, tmp_path):
+    from rivulet.sources.readers import read_csv
+
+    (tmp_path / "s").mkdir()
+    (tmp_path / "s" / "attrs_1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "s" / "attrs_2.csv").write_text("b,a\n3,4\n")
+    with pytest.raises(Exception):
+        read_csv(spark, str(tmp_path / "s" / "attrs_*.csv")).collect()
+    (tmp_path / "s" / "attrs_2.csv").write_text("a,b\n3,4\n")
+    assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "s" / "attrs_*.csv")).collect()) == [
+        ("1", "2"), ("3", "4")]
