@@ -143,19 +143,15 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of every group by ``order`` descending, nulls last.
 
-    Two stages, so a hot group is not ranked in one task: a top-k inside
-    every (group, input partition) block, then a top-k over the at most
-    ``k`` survivors of each block.  ``rank`` numbers the kept rows from 1.
+    Written as ``row_number() <= k`` over the group, which Spark plans as a
+    group limit inside every input partition before the shuffle and a final
+    one after it: at most ``k`` rows per group and input partition move, so
+    a hot group is not gathered in one task.  ``rank`` numbers the kept rows
+    from 1.
     """
-    by = list(by)
     ordering = [_c(order).desc_nulls_last(), *[_c(t) for t in tiebreak]]
-    local = (
-        df.withColumn(_BLOCK, F.spark_partition_id())
-        .withColumn("_lr", F.row_number().over(Window.partitionBy(*by, _BLOCK).orderBy(*ordering)))
-        .where(F.col("_lr") <= k)
-    )
-    ranked = local.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*ordering)))
-    return ranked.where(F.col(rank) <= k).drop(_BLOCK, "_lr")
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*ordering)))
+    return ranked.where(F.col(rank) <= F.lit(k))
 
 
 def limit_rows(df: DataFrame, n: int = 100, order_by: Sequence[str | Column] = ()) -> DataFrame:
