@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import parse_iso_instant, parse_iso_time, window_label
@@ -208,6 +208,61 @@ def user_bytes_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     return approx_quantiles(recs, ["user_id"], "num_bytes", {"median_bytes": 0.5, "p95_bytes": 0.95}, accuracy)
 
 
+# --------------------------------------------------------------------------
+# delivery quality
+
+
+# Arrival file of a log line: logs/YYYY/MM/DD/<node>/access-HH.jsonl
+ARRIVAL_FILE_PATTERN = r"logs/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+/access-([0-9]{2})[.]jsonl$"
+
+
+def arrival_hour(file_name: str = "file_name"):
+    """Start of the UTC hour a log file arrived in, from its name; null if the name does not say."""
+    parts = [F.regexp_extract(F.col(file_name), ARRIVAL_FILE_PATTERN, i) for i in range(1, 5)]
+    return F.when(
+        F.col(file_name).rlike(ARRIVAL_FILE_PATTERN),
+        F.try_to_timestamp(F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2], F.lit(" "), parts[3]),
+                           F.lit("yyyy-MM-dd HH")),
+    )
+
+
+def arrival_lateness(lines: DataFrame) -> DataFrame:
+    """Per arrival day: lines with an event time, those that arrived in a later
+    hour than their event hour, and the largest such delay in minutes.
+
+    The figures size a streaming watermark: a watermark shorter than the
+    largest delay would drop late lines.
+    """
+    recs = access_records(lines).select("file_name", parse_iso_time("timestamp").alias("event_time"))
+    recs = recs.where(F.col("event_time").isNotNull()).withColumn("_arrival", arrival_hour())
+    late = F.col("event_time") < F.col("_arrival")
+    delay = (F.unix_seconds(F.col("_arrival")) - F.unix_seconds(F.col("event_time"))) / 60.0
+    return recs.groupBy(F.to_date("_arrival").alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(late).alias("late_lines"),
+        F.max(F.when(late, delay)).alias("max_late_minutes"),
+    )
+
+
+def duplicate_deliveries(lines: DataFrame) -> DataFrame:
+    """Per arrival day: non-empty lines, and lines repeating the text of an
+    earlier-delivered line (a redelivery under a new line_id).
+
+    Counted with aggregates only: copies of one text are first combined per
+    (text, day) on the map side, so a text delivered very many times is never
+    gathered in one task.
+    """
+    rows = lines.where(F.col("line") != "").select("line", "line_id", F.to_date(arrival_hour()).alias("arrival_date"))
+    per_day = rows.groupBy("line", "arrival_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_id")
+    )
+    first = F.min("first_id").over(Window.partitionBy("line"))
+    per_day = per_day.withColumn("dups", F.col("n") - F.when(F.col("first_id") == first, 1).otherwise(0))
+    return per_day.groupBy("arrival_date").agg(
+        F.sum("n").alias("lines"), F.sum("dups").cast("bigint").alias("duplicate_lines")
+    )
+
+
 # --------------------------------------------------------------------------
 # caller-supplied logic
 
@@ -351,6 +406,14 @@ def user_bytes_callable_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_bytes_with(_lines(spark, data_dir))
 
 
+def log_arrival_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_lateness(_lines(spark, data_dir))
+
+
+def log_duplicate_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicate_deliveries(_lines(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements of what the jobs return, over a view ``web_log_lines``.
 # They restate the reading rules independently of the Spark code and are

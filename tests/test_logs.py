@@ -95,3 +95,66 @@ def test_approximate_statistics(spark, sf001):
             target = math.ceil(p * len(v))
             positions = [i + 1 for i, x in enumerate(v) if x == got]
             assert positions and min(abs(pos - target) for pos in positions) <= tol
+
+
+def _brute_lines(data_dir):
+    import json
+    import re
+
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(f"{data_dir}/web_log_lines.parquet").to_pylist()
+    pat = re.compile(r"logs/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+/access-([0-9]{2})[.]jsonl$")
+    for r in t:
+        m = pat.search(r["file_name"])
+        r["arrival"] = None
+        if m:
+            import datetime as dt
+            r["arrival"] = dt.datetime(int(m[1]), int(m[2]), int(m[3]), int(m[4]))
+    return t
+
+
+def test_duplicate_deliveries_brute_force(spark, sf001, odd):
+    for d in (sf001, odd):
+        rows = [r for r in _brute_lines(d) if r["line"] != ""]
+        first = {}
+        for r in sorted(rows, key=lambda r: r["line_id"]):
+            first.setdefault(r["line"], r["line_id"])
+        import collections
+        expect = collections.defaultdict(lambda: [0, 0])
+        for r in rows:
+            day = r["arrival"].date() if r["arrival"] else None
+            expect[day][0] += 1
+            expect[day][1] += r["line_id"] != first[r["line"]]
+        got = {r.arrival_date: [r.lines, r.duplicate_lines] for r in logs.log_duplicate_deliveries_job(spark, d).collect()}
+        assert got == dict(expect)
+
+
+def test_arrival_lateness(spark, sf001):
+    from tests.oracle import duck
+
+    _, recs = duck(sf001, logs.LOG_RECORDS_SQL + "SELECT line_id, event_epoch FROM loaded WHERE event_epoch IS NOT NULL",
+                   ["web_log_lines"])
+    epoch = dict(recs)
+    import collections
+    import datetime as dt
+    expect = collections.defaultdict(lambda: [0, 0, None])
+    for r in _brute_lines(sf001):
+        if r["line_id"] not in epoch:
+            continue
+        a = r["arrival"]
+        day = a.date() if a else None
+        e = expect[day]
+        e[0] += 1
+        if a is not None:
+            arr = int(a.replace(tzinfo=dt.timezone.utc).timestamp())
+            if epoch[r["line_id"]] < arr:
+                e[1] += 1
+                m = (arr - epoch[r["line_id"]]) / 60.0
+                e[2] = m if e[2] is None else max(e[2], m)
+    got = {r.arrival_date: [r.lines, r.late_lines, r.max_late_minutes] for r in logs.log_arrival_lateness_job(spark, sf001).collect()}
+    assert got.keys() == expect.keys()
+    for k, v in expect.items():
+        assert got[k][:2] == v[:2] and (v[2] is None) == (got[k][2] is None)
+        assert v[2] is None or abs(got[k][2] - v[2]) < 1e-6
+    assert sum(v[1] for v in expect.values()) > 0
