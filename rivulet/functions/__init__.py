@@ -18,6 +18,8 @@ from rivulet.functions.time import (
     parse_log_time,
     window_label,
     window_start,
+    with_event_time,
+    with_window,
 )
 from rivulet.functions.records import records_to_json, weighted_sum
 
@@ -36,6 +38,8 @@ __all__ = [
     "parse_log_time",
     "window_label",
     "window_start",
+    "with_event_time",
+    "with_window",
     "records_to_json",
     "weighted_sum",
 ]

@@ -47,3 +47,13 @@ def window_start(time: str | Column, seconds: int = 60) -> Column:
 def window_label(start: str | Column) -> Column:
     """A window start as UTC text ``yyyy-MM-ddTHH:mm:ss`` without zone suffix."""
     return F.date_format(_col(start), WINDOW_LABEL_FORMAT)
+
+
+def with_event_time(df, text_col: str, out: str = "event_time"):
+    """Stamp each record with its event time read from an ISO text field."""
+    return df.withColumn(out, parse_iso_time(text_col))
+
+
+def with_window(df, time_col: str, seconds: int = 60, out: str = "window"):
+    """Put each record in its epoch-aligned tumbling window (``struct<start, end>``)."""
+    return df.withColumn(out, F.window(F.col(time_col), f"{int(seconds)} seconds"))

@@ -65,6 +65,8 @@ def write_table(
     elif mode == "truncate":
         data.write.insertInto(name, overwrite=True)
     elif mode == "replace_days":
+        # insertInto takes the overwrite mode from the session only; it is
+        # switched for this write and restored afterwards
         key = "spark.sql.sources.partitionOverwriteMode"
         before = spark.conf.get(key, "static")
         spark.conf.set(key, "dynamic")
@@ -123,12 +125,19 @@ def fan_out(df: DataFrame, branches: Sequence[Callable[[DataFrame], object]]) ->
 def write_stream(df: DataFrame, name: str, checkpoint: str, schema: T.StructType | None = None,
                  location: str | None = None, partition_by: Sequence[str] = (),
                  available_now: bool = False, trigger_seconds: int | None = None) -> StreamingQuery:
-    """Append a stream to a catalog table until stopped; resumes from ``checkpoint``."""
+    """Append a stream to a catalog table until stopped; resumes from ``checkpoint``.
+
+    With ``schema`` the table is created if missing and the stream is fitted
+    to it by name.  The file sink commits each micro-batch exactly once, so
+    a restart neither loses nor repeats rows.
+    """
     spark = df.sparkSession
     if schema is not None:
         create_table(spark, name, schema, location, partition_by)
         df = _fit(df, schema)
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:

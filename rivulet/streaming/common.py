@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.sinks.tables import create_table, write_table
+from rivulet.sinks.tables import create_table, write_stream, write_table
 from rivulet.sources.readers import stream_parquet
 
 
@@ -21,18 +21,7 @@ def stream_table_files(spark: SparkSession, data_dir: str, name: str, schema: T.
 def append_stream(df: DataFrame, table: str, schema: T.StructType, checkpoint: str, location: str,
                   partition_by: Sequence[str] = (), available_now: bool = True) -> StreamingQuery:
     """Append a stream to a Parquet table (created if missing) through the file sink."""
-    spark = df.sparkSession
-    create_table(spark, table, schema, location, partition_by)
-    writer = (
-        df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.toTable(table)
+    return write_stream(df, table, checkpoint, schema, location, partition_by, available_now=available_now)
 
 
 def append_files(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -118,3 +118,17 @@ def test_json_reading_rules(spark):
     assert [i for i in sorted(strict) if strict[i]._error] == [1, 2, 3, 4, 5, 6, 7]
     assert lenient[0].num_bytes == 87 and lenient[0].http_response == 200 and lenient[0].lat is None
     assert lenient[2].user_agent is None
+
+
+def test_event_time_and_window_helpers(spark):
+    from rivulet.functions.time import with_event_time, with_window
+    from rivulet.operators.aggregate import count_per_window
+
+    # event times at the edges of minutes, one unreadable
+    df = spark.createDataFrame([("2021-03-04T10:00:59.999999Z",), ("2021-03-04T10:01:00Z",),
+                                ("2021-03-04T10:03:00+00:00",), ("not-a-time",)], "ts string")
+    stamped = with_window(with_event_time(df, "ts"), "event_time")
+    # a record without an event time falls in no window
+    assert stamped.count() == 3
+    counts = sorted((str(r.window.start), r.page_views) for r in count_per_window(stamped, "event_time").collect())
+    assert counts == [("2021-03-04 10:00:00", 1), ("2021-03-04 10:01:00", 1), ("2021-03-04 10:03:00", 1)]
