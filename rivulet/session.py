@@ -36,7 +36,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = tempfile.mkdtemp(prefix="rivulet-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set(_CHECKPOINT_KEY, path)
     return path.rstrip("/")
 
 
