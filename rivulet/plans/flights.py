@@ -1,8 +1,8 @@
 """Flight and carrier jobs.
 
-Flights arrive as CSV text.  ``flight_load`` reads them with Spark's type
-inference, as the original load did: dates become dates and zero-padded
-clock times become integers (0854 -> 854).  The statistics jobs apply the
+Flights arrive as CSV text.  ``load_csv_tables`` reads them with Spark's
+type inference: dates become dates and zero-padded clock times become
+integers (0854 -> 854).  The statistics jobs apply the
 same typing to text columns directly (``typed_flights``), which gives the
 same values without an inference pass over the data.
 """

@@ -3,8 +3,8 @@
 Products arrive as CSV text (product, category, price).  A price reads as a
 number when its text, trimmed of surrounding spaces, is a plain decimal
 (null, ``N/A`` and ``1,299`` do not).  The ranking orders by that number by
-default; ``text_order`` keeps the original job's behaviour of ordering the
-price text itself, where ``80`` ranks above ``1200``.
+default; ``text_order`` orders the price text itself, for lists whose
+prices are meant as text, where ``80`` ranks above ``1200``.
 """
 
 from __future__ import annotations
