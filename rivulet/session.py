@@ -21,6 +21,24 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Settings these jobs are designed for on a large cluster; pass them to the
+# session builder (``SparkSession.builder.config(map=CLUSTER_SETTINGS)``).
+# Adaptive execution sizes shuffle partitions from measured data, splits
+# skewed join partitions and turns joins into broadcasts once a side is
+# measured small; RocksDB keeps streaming state off the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC (idempotent)."""
