@@ -12,7 +12,7 @@ from rivulet.functions.time import parse_iso_time, parse_log_time, window_label
 from rivulet.operators.hooks import aggregate_with, map_column
 from rivulet.operators.ranking import rank_with_running_stats, top_k, top_k_per_group
 from rivulet.operators.records import parse_json
-from rivulet.schemas import ACCESS_LOG
+from rivulet.schemas import ACCESS_LOG, struct
 
 
 def _frame(spark, parts=7):
@@ -132,3 +132,44 @@ def test_event_time_and_window_helpers(spark):
     assert stamped.count() == 3
     counts = sorted((str(r.window.start), r.page_views) for r in count_per_window(stamped, "event_time").collect())
     assert counts == [("2021-03-04 10:00:00", 1), ("2021-03-04 10:01:00", 1), ("2021-03-04 10:03:00", 1)]
+
+
+def test_filter_below_drops_limit_and_nulls(spark):
+    from rivulet.operators.filters import filter_below, filter_year
+
+    df = spark.createDataFrame([(119,), (120,), (None,), (-5,)], "num_bytes bigint")
+    assert sorted(r.num_bytes for r in filter_below(df, "num_bytes").collect()) == [-5, 119]
+    dates = spark.createDataFrame([("2016-01-02",), ("2016/03/18",), (None,), ("2015-12-31",), ("x-2016",)], "d string")
+    assert [r.d for r in filter_year(dates, "d", 2016).collect()] == ["2016-01-02"]
+
+
+def test_conform_flags_values_that_do_not_fit(spark):
+    from rivulet.operators.records import conform
+
+    df = spark.createDataFrame([("1", "2.5", "a"), ("x", None, "b")], "n string, v string, s string")
+    out = {r.s: r for r in conform(df, struct(("n", T.LongType()), ("v", T.DoubleType())), keep=["s"]).collect()}
+    assert out["a"].n == 1 and out["a"].v == 2.5 and out["a"]._error is None
+    assert out["b"].n is None and "n" in out["b"]._error
+
+
+def test_expand_records_runs_a_generator(spark):
+    from rivulet.operators.hooks import expand_records
+
+    class Repeat:
+        def eval(self, word, times):
+            for i in range(times):
+                yield word, i
+
+    df = spark.createDataFrame([("a", 2), ("b", 0), ("c", 1)], "w string, n int")
+    got = sorted(tuple(r) for r in expand_records(df, Repeat, "word string, i int", ["w", "n"]).collect())
+    assert got == [("a", 0), ("a", 1), ("c", 0)]
+
+
+def test_map_records_drops_and_keeps_exact_integers(spark):
+    from rivulet.operators.hooks import map_records
+
+    big = 2 ** 62 + 1
+    df = spark.createDataFrame([(big, "x"), (5, None), (None, "z")], "n bigint, s string")
+    out = map_records(df, lambda r: None if r["n"] is None else {"n": r["n"], "s": r["s"]},
+                      struct(("n", T.LongType()), ("s", T.StringType())))
+    assert sorted((r.n, r.s) for r in out.collect()) == [(5, None), (big, "x")]
