@@ -534,3 +534,37 @@ FROM loaded
 WINDOW w AS (PARTITION BY user_id ORDER BY num_bytes DESC NULLS LAST
              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+# Per arrival day: lines with an event time, late lines and the largest delay.
+ARRIVAL_LATENESS_SQL = LOG_RECORDS_SQL + r"""
+, arrival_parts AS (
+  SELECT event_epoch,
+         regexp_extract(file_name, 'logs/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+/access-([0-9]{2})[.]jsonl$',
+                        ['y', 'm', 'd', 'h']) AS a
+  FROM loaded WHERE event_epoch IS NOT NULL
+), arrivals AS (
+  SELECT event_epoch,
+         CASE WHEN a.y <> '' THEN epoch(make_timestamp(a.y::BIGINT, a.m::BIGINT, a.d::BIGINT, a.h::BIGINT, 0, 0))
+         END AS arrival_epoch
+  FROM arrival_parts
+)
+SELECT CAST(make_timestamp(CAST(arrival_epoch AS BIGINT) * 1000000) AS DATE) AS arrival_date,
+       COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE event_epoch < arrival_epoch) AS late_lines,
+       MAX((arrival_epoch - event_epoch) / 60.0) FILTER (WHERE event_epoch < arrival_epoch) AS max_late_minutes
+FROM arrivals GROUP BY 1
+"""
+
+# Per arrival day: non-empty lines and redeliveries of an earlier line's text.
+DUPLICATE_DELIVERIES_SQL = r"""
+WITH rows AS (
+  SELECT line, line_id,
+         CAST(strptime(regexp_extract(file_name, 'logs/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+/access-[0-9]{2}[.]jsonl$', 1),
+                       '%Y/%m/%d') AS DATE) AS arrival_date
+  FROM web_log_lines WHERE line <> ''
+), firsts AS (
+  SELECT line, MIN(line_id) AS first_id FROM rows GROUP BY line
+)
+SELECT r.arrival_date, COUNT(*) AS lines, COUNT(*) FILTER (WHERE r.line_id <> f.first_id) AS duplicate_lines
+FROM rows r JOIN firsts f USING (line) GROUP BY r.arrival_date
+"""

@@ -23,6 +23,8 @@ CASES = [
     (logs.record_map_small_responses_job, logs.SMALL_RESPONSES_SQL),
     (logs.window_label_generator_job, logs.MINUTE_TRAFFIC_SQL),
     (logs.user_bytes_callable_job, logs.USER_TOTAL_BYTES_SQL),
+    (logs.log_arrival_lateness_job, logs.ARRIVAL_LATENESS_SQL),
+    (logs.log_duplicate_deliveries_job, logs.DUPLICATE_DELIVERIES_SQL),
 ]
 
 
