@@ -112,7 +112,7 @@ def parse_json(
     if exact_keys:
         expected = F.array(*[F.lit(n) for n in sorted(names)])
         errors.append(
-            (~F.coalesce(F.array_sort(F.json_object_keys(src)) == expected, F.lit(False)),
+            (~F.coalesce(F.sort_array(F.json_object_keys(src)) == expected, F.lit(False)),
              "keys differ from " + ",".join(names))
         )
     for f in schema.fields:
