@@ -93,26 +93,61 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], col: str, fn: Callable, o
                    dtype: str | T.DataType = "bigint") -> DataFrame:
     """Per key, ``fn`` over the key's non-null values of ``col``.
 
-    ``fn`` receives a pandas Series and returns one value.  It is applied
-    first to each (key, input partition) chunk and then to the partial
-    results, so it must give the same answer when re-applied to its own
-    partial results (sum, min, max, count-of-partials patterns).  A key
-    whose values are all null receives ``fn`` of an empty series.
+    ``fn`` receives a pandas Series and returns one value.  It runs first
+    inside every input partition, on each key's values there (no shuffle of
+    the rows), and then once more per key on those partial results, so it
+    must give the same answer when re-applied to its own partial results
+    (sum, min, max and the like).  Only one partial row per key and
+    partition crosses the network, so a key holding a large share of all
+    rows is never gathered in one task.  A key whose values are all null
+    receives ``fn`` of an empty series.
     """
     keys = list(keys)
     dtype_name = dtype if isinstance(dtype, str) else dtype.simpleString()
+    value_type = df.schema[col].dataType
+    empty = fn(pd.Series([], dtype="int64"))
+    placeholder = empty if empty is not None else ("" if dtype_name == "string" else 0)
+    part_schema = T.StructType(
+        [df.schema[k] for k in keys]
+        + [T.StructField("_p", T.DataType.fromDDL(dtype_name) if isinstance(dtype, str) else dtype, True),
+           T.StructField("_has", T.BooleanType(), False)]
+    )
+    target = arrow_schema(part_schema)
+
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # one call of fn per key and partition: the partition's (key, value)
+        # pairs are gathered first; their size is bounded by the input split
+        frames = [b.to_pandas(integer_object_nulls=True) for b in batches]
+        if not frames:
+            return
+        frame = pd.concat(frames, ignore_index=True)
+        present = frame[frame[col].notna()]
+        present = present.assign(**{col: present[col].astype(_PANDAS_DTYPES.get(type(value_type), object))})
+        done = present.groupby(keys, dropna=False, sort=False)[col].agg(fn)
+        results = {_plain_key(k): v for k, v in done.items()}
+        rows = []
+        for key in frame[keys].drop_duplicates().itertuples(index=False, name=None):
+            key = _plain_key(key)
+            row = dict(zip(keys, key))
+            # a key without values gets a placeholder, never a null: a null
+            # would turn the whole integer column into floats on the way back
+            row["_p"], row["_has"] = (results[key], True) if key in results else (placeholder, False)
+            rows.append(row)
+        yield pa.RecordBatch.from_pylist(rows, schema=target)
 
     @F.pandas_udf(dtype_name)
-    def call(values: pd.Series) -> int:
-        return fn(values)
+    def combine(p: pd.Series, has: pd.Series) -> int:
+        present = p[has.astype(bool)]
+        return fn(present) if len(present) else empty
 
-    empty = fn(pd.Series([], dtype="int64"))
-    values = df.where(F.col(col).isNotNull())
-    partial = values.groupBy(*keys, F.spark_partition_id().alias("_blk")).agg(call(col).alias("_p"))
-    final = partial.groupBy(*keys).agg(call("_p").alias(out))
-    every_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
-    cond = [every_key[k].eqNullSafe(final[k]) for k in keys]
-    joined = every_key.join(final, cond, "left").select(*[every_key[k] for k in keys], final[out])
-    if empty is None:
-        return joined
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(empty).cast(dtype_name)))
+    per_partition = df.select(*keys, col).mapInArrow(partials, part_schema)
+    return per_partition.groupBy(*keys).agg(combine("_p", "_has").alias(out))
+
+
+def _plain_key(key) -> tuple:
+    """A group key as a tuple with missing parts as None (pandas may give NaN)."""
+    key = key if isinstance(key, tuple) else (key,)
+    return tuple(None if pd.isna(k) else k for k in key)
+
+
+_PANDAS_DTYPES = {T.LongType: "int64", T.IntegerType: "int64", T.DoubleType: "float64"}
