@@ -16,7 +16,7 @@ quarantine folder with a reason.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +32,7 @@ from rivulet.operators.aggregate import (
 from rivulet.operators.filters import filter_below
 from rivulet.operators.hooks import aggregate_with, expand_records, map_records
 from rivulet.operators.ranking import rank_with_running_stats, top_k
-from rivulet.operators.records import ERROR, accepted, parse_json, rejected
+from rivulet.operators.records import accepted, parse_json, rejected
 from rivulet.plans.common import read_table_file, start
 from rivulet.schemas import (
     ACCESS_LOG,

@@ -100,7 +100,6 @@ def test_approximate_statistics(spark, sf001):
 
 
 def _brute_lines(data_dir):
-    import json
     import re
 
     import pyarrow.parquet as pq

@@ -1,7 +1,6 @@
 """Streaming jobs: equal to their batch forms, and restartable from the
 checkpoint without loss or repeats."""
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rivulet.plans import logs, messages, rides
