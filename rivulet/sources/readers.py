@@ -99,12 +99,22 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
     return reader.load(path)
 
 
-def read_messages(spark: SparkSession, format: str = "kafka", **options: str) -> DataFrame:
-    """An unbounded subscription of byte payloads as ``value: binary``.
+def read_messages(spark: SparkSession, format: str = "kafka", schema: T.StructType | None = None,
+                  **options: str) -> DataFrame:
+    """An unbounded subscription of byte messages with a ``payload: binary`` column.
 
     Any streaming source works: ``kafka`` (with ``subscribe`` and
-    ``kafka.bootstrap.servers`` options) when deployed, or a folder of
-    Parquet message files (``format="parquet"``, ``path=..``) locally.
+    ``kafka.bootstrap.servers`` options) when deployed, whose ``value``
+    becomes ``payload`` and broker ``timestamp`` becomes ``publish_time``;
+    or a folder of Parquet message files (``format="parquet"``,
+    ``path=...`` and a ``schema``) locally.
     """
     reader = spark.readStream.format(format).options(**options)
-    return reader.load()
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load()
+    if "payload" not in df.columns and "value" in df.columns:
+        df = df.withColumnRenamed("value", "payload")
+        if "timestamp" in df.columns and "publish_time" not in df.columns:
+            df = df.withColumnRenamed("timestamp", "publish_time")
+    return df

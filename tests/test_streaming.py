@@ -101,3 +101,15 @@ def test_ride_streams(spark, sf001, tmp_path):
     table = spark.table("test_ride_stream")
     assert rows_of(table) == rows_of(rides.ride_points(lines).select(*table.columns))
     assert rows_of(spark.table("test_ride_minute")) == rows_of(rides.ride_status_per_minute(lines))
+
+
+def test_read_messages_from_a_landing_folder(spark, sf001, tmp_path):
+    from rivulet.sources.readers import read_messages
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(pq.read_table(f"{sf001}/message_payloads.parquet"), landing / "part-000.parquet")
+    src = read_messages(spark, "parquet", smsg.PAYLOADS, path=str(landing))
+    run_to_end(*smsg.flag_message_stream(src, "test_msg_landing", str(tmp_path / "t"), str(tmp_path / "ck")))
+    payloads = spark.read.parquet(f"{sf001}/message_payloads.parquet")
+    assert rows_of(spark.table("test_msg_landing")) == rows_of(messages.flag_messages(payloads))
