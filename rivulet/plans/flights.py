@@ -116,6 +116,20 @@ def daily_carrier_flights(flights: DataFrame) -> DataFrame:
     )
 
 
+def carrier_on_time_share(flights: DataFrame, within_minutes: float = 15.0) -> DataFrame:
+    """Per carrier and day: flights, flights with an arrival delay, those
+    arriving at most ``within_minutes`` late, and their share of the
+    flights with a delay (null when there are none)."""
+    typed = typed_flights(flights)
+    on_time = F.col("arrival_delay") <= F.lit(within_minutes)
+    agg = typed.groupBy("airlines", "date").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("arrival_delay").alias("arrived"),
+        F.count_if(on_time).alias("on_time"),
+    )
+    return agg.withColumn("on_time_share", F.when(F.col("arrived") > 0, F.col("on_time") / F.col("arrived")))
+
+
 DECLARED_SCHEMAS = {"flights": FLIGHTS_DECLARED}
 
 
@@ -151,6 +165,10 @@ def daily_carrier_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_carrier_flights(_inputs(spark, data_dir)[0])
 
 
+def carrier_on_time_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carrier_on_time_share(_inputs(spark, data_dir)[0])
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements of what the jobs return, over views ``flights`` and
 # ``airlines`` holding the CSV values as text.
@@ -214,3 +232,11 @@ FROM typed_flights
 WINDOW w AS (PARTITION BY origin ORDER BY departure_delay DESC NULLS LAST
              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+CARRIER_ON_TIME_SHARE_SQL = TYPED_FLIGHTS_SQL + """
+SELECT airlines, "date", COUNT(*) AS flights, COUNT(arrival_delay) AS arrived,
+       COUNT(*) FILTER (WHERE arrival_delay <= 15) AS on_time,
+       CASE WHEN COUNT(arrival_delay) > 0
+            THEN (COUNT(*) FILTER (WHERE arrival_delay <= 15)) / COUNT(arrival_delay) END AS on_time_share
+FROM typed_flights GROUP BY airlines, "date"
+"""

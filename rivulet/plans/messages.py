@@ -106,6 +106,20 @@ def keyword_message_counts(payloads: DataFrame, words: Sequence[str] = DEFAULT_W
     return totals.select(F.inline(pairs))
 
 
+def publish_delays(payloads: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per creation hour: messages, those published more than
+    ``late_after_seconds`` after they were created, and the largest delay in
+    minutes -- what a streaming watermark on creation time must allow for.
+    """
+    msgs = accepted(parse_messages(payloads))
+    delay = F.unix_micros("publish_time") - F.unix_micros("created_at")
+    return msgs.groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(delay > F.lit(late_after_seconds * 1_000_000)).alias("late_messages"),
+        (F.max(delay) / 60e6).alias("max_delay_minutes"),
+    )
+
+
 # --------------------------------------------------------------------------
 # runs over a folder of Parquet tables
 
@@ -144,6 +158,10 @@ def keyword_message_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_message_counts(_payloads(spark, data_dir))
 
 
+def message_publish_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_delays(_payloads(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements of what the jobs return, over a view ``message_payloads``.
 
@@ -208,3 +226,14 @@ SELECT w.keyword, COUNT(a."text") FILTER (WHERE contains(a."text", w.keyword)) A
 FROM (VALUES ('attack'), ('drug'), ('gun')) w(keyword) CROSS JOIN accepted a
 GROUP BY w.keyword
 """
+
+MESSAGE_PUBLISH_DELAY_SQL = MESSAGE_RECORDS_SQL + """
+, delays AS (
+  SELECT date_trunc('hour', created_at) AS hour,
+         epoch_us(publish_time) - epoch_us(created_at) AS delay_us
+  FROM accepted
+)
+SELECT hour, COUNT(*) AS messages, COUNT(*) FILTER (WHERE delay_us > 3600000000) AS late_messages,
+       MAX(delay_us) / 60e6 AS max_delay_minutes
+FROM delays GROUP BY hour
+"""

@@ -98,6 +98,30 @@ def daily_rides(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     return approx_distinct(pts, ["event_date"], "ride_id", "rides", rsd)
 
 
+def ride_fares(lines: DataFrame) -> DataFrame:
+    """Per ride: pickup and dropoff time, minutes between them, and the fare
+    as the dropoff meter reading less the pickup meter reading.
+
+    Conditional minima and maxima only, so partial results combine on the
+    map side however many points a ride has.
+    """
+    pts = ride_points(lines).where(F.col("ride_id").isNotNull())
+    pickup = F.col("ride_status") == "pickup"
+    dropoff = F.col("ride_status") == "dropoff"
+    agg = pts.groupBy("ride_id").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.min(F.when(pickup, F.col("timestamp"))).alias("pickup_time"),
+        F.max(F.when(dropoff, F.col("timestamp"))).alias("dropoff_time"),
+        F.min(F.when(pickup, F.col("meter_reading"))).alias("_meter_start"),
+        F.max(F.when(dropoff, F.col("meter_reading"))).alias("_meter_end"),
+    )
+    return agg.select(
+        "ride_id", "points", "pickup_time", "dropoff_time",
+        ((F.unix_micros("dropoff_time") - F.unix_micros("pickup_time")) / 60e6).alias("duration_minutes"),
+        (F.col("_meter_end") - F.col("_meter_start")).alias("fare"),
+    )
+
+
 # --------------------------------------------------------------------------
 # runs over a folder of Parquet tables
 
@@ -143,6 +167,10 @@ def daily_rides_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_rides(_lines(spark, data_dir))
 
 
+def ride_fares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ride_fares(_lines(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements of what the jobs return, over a view ``ride_point_lines``.
 
@@ -233,3 +261,18 @@ SELECT line_id,
        ], lambda x: x IS NOT NULL), ',') || '}' AS json
 FROM parts
 """
+
+RIDE_FARES_SQL = RIDE_RECORDS_SQL + """
+, per_ride AS (
+  SELECT ride_id, COUNT(*) AS points,
+         MIN("timestamp") FILTER (WHERE ride_status = 'pickup') AS pickup_time,
+         MAX("timestamp") FILTER (WHERE ride_status = 'dropoff') AS dropoff_time,
+         MIN(meter_reading) FILTER (WHERE ride_status = 'pickup') AS meter_start,
+         MAX(meter_reading) FILTER (WHERE ride_status = 'dropoff') AS meter_end
+  FROM points WHERE ride_id IS NOT NULL GROUP BY ride_id
+)
+SELECT ride_id, points, pickup_time, dropoff_time,
+       (epoch_us(dropoff_time) - epoch_us(pickup_time)) / 60e6 AS duration_minutes,
+       meter_end - meter_start AS fare
+FROM per_ride
+"""

@@ -13,6 +13,7 @@ CASES = [
     (flights.route_delay_stats_job, flights.ROUTE_DELAY_STATS_SQL),
     (flights.airline_delay_summary_job, flights.AIRLINE_DELAY_SUMMARY_SQL),
     (flights.daily_carrier_flights_job, flights.DAILY_CARRIER_FLIGHTS_SQL),
+    (flights.carrier_on_time_share_job, flights.CARRIER_ON_TIME_SHARE_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (messages.flagged_per_minute_job, messages.FLAGGED_PER_MINUTE_SQL),
     (messages.flagged_per_user_job, messages.FLAGGED_PER_USER_SQL),
     (messages.keyword_message_counts_job, messages.KEYWORD_MESSAGE_COUNTS_SQL),
+    (messages.message_publish_delay_job, messages.MESSAGE_PUBLISH_DELAY_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (rides.ride_points_per_day_job, rides.RIDE_POINTS_PER_DAY_SQL),
     (rides.ride_status_per_minute_job, rides.RIDE_STATUS_PER_MINUTE_SQL),
     (rides.ride_lines_to_json_job, rides.RIDE_LINES_TO_JSON_SQL),
+    (rides.ride_fares_job, rides.RIDE_FARES_SQL),
 ]
 
 
