@@ -34,6 +34,7 @@ from rivulet.operators.hooks import aggregate_with, expand_records, map_records
 from rivulet.operators.ranking import rank_with_running_stats, top_k
 from rivulet.operators.records import accepted, parse_json, rejected
 from rivulet.plans.common import read_table_file, start
+from rivulet.session import use_utc
 from rivulet.schemas import (
     ACCESS_LOG,
     ACCESS_LOG_BY_DAY,
@@ -59,6 +60,7 @@ def parse_logs(lines: DataFrame, strict: bool = False, with_time: bool = False,
     ``event_time`` (UTC, whole seconds) and rejects lines whose timestamp
     does not read as ISO-8601 with a zone.
     """
+    use_utc(lines.sparkSession)
     if not with_time:
         return parse_json(lines, ACCESS_LOG, source=source, exact_keys=strict, lenient=("lat", "lng"))
     return parse_json(

@@ -24,6 +24,7 @@ from rivulet.functions.time import parse_log_time
 from rivulet.operators.ranking import top_k
 from rivulet.operators.records import ERROR, accepted, parse_json, rejected
 from rivulet.plans.common import read_table_file, start
+from rivulet.session import use_utc
 from rivulet.schemas import MESSAGE
 from rivulet.sinks.tables import write_files
 
@@ -37,6 +38,7 @@ def parse_messages(payloads: DataFrame, source: str = "payload") -> DataFrame:
     ``created_at`` becomes a UTC timestamp and ``tweet_id`` takes
     ``tweep_id`` when absent.
     """
+    use_utc(payloads.sparkSession)
     decoded = payloads.withColumn("_text", decode_text(source))
     parsed = parse_json(
         decoded, MESSAGE, source="_text",

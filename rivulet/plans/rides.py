@@ -18,6 +18,7 @@ from rivulet.functions.records import records_to_json
 from rivulet.operators.aggregate import approx_distinct, count_per_window
 from rivulet.operators.records import accepted, parse_delimited, rejected, split_fields
 from rivulet.plans.common import read_table_file, start
+from rivulet.session import use_utc
 from rivulet.schemas import RIDE_FIELDS, RIDE_POINT, RIDE_POINT_BY_DAY
 from rivulet.sinks.tables import LoadResult, fan_out, write_files, write_table
 
@@ -26,6 +27,7 @@ RAW_COLUMNS = ["line_id", "file_name", "line"]
 
 def parse_rides(lines: DataFrame, source: str = "line") -> DataFrame:
     """Typed ride fields, ``event_date`` and ``_error`` for every line."""
+    use_utc(lines.sparkSession)
     parsed = parse_delimited(lines, RIDE_POINT, source=source)
     return parsed.withColumn("event_date", F.to_date("timestamp"))
 
