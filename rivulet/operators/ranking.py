@@ -13,7 +13,9 @@ would then serialise the job.  Instead:
 3. blocks are counted, the counts are folded per (group, value), and the
    per-value table -- one row per distinct value of a group, however many
    rows carry it -- is scanned in group order for the rank offset and the
-   running statistics of each value;
+   running statistics of each value.  The scan itself is cut into ordered
+   ranges that run in parallel, with the totals of earlier ranges carried
+   in, so even a group with very many distinct values is not one task;
 4. block offsets inside a value come from a scan over at most ``blocks``
    rows per value; the result is joined back to the rows on the block key.
 
@@ -97,21 +99,52 @@ def rank_with_running_stats(
     block_counts = numbered.groupBy(_KEY, _BLOCK).agg(*block_aggs)
     values = block_counts.groupBy(_KEY).agg(*value_aggs)
 
-    # scan each group's distinct values in order
+    # scan each group's distinct values in order: the per-value table is cut
+    # into ordered ranges (a group with very many distinct values spans
+    # several), each range is scanned on its own, and the totals of the
+    # ranges before it are carried in
     groups = [f"_g{i}" for i in range(len(by))]
     values = values.select(
         "*", *[F.col(f"{_KEY}.{b}").alias(g) for b, g in zip(by, groups)], F.col(f"{_KEY}.{_ORDER}").alias(_ORDER)
     )
     desc = F.col(_ORDER).desc_nulls_last()
-    frame = Window.partitionBy(*groups).orderBy(desc).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    stats = [(F.sum("_vn").over(frame) - F.col("_vn")).alias("_voffset")]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = (
+        values.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], desc)
+        .withColumn("_vp", F.spark_partition_id())
+        .withColumn("_gk", F.struct(*groups))
+    )
+    if materialize:
+        # fixes the range cut for the two scans below
+        ranged = ranged.checkpoint(eager=True)
+    local = Window.partitionBy("_gk", "_vp").orderBy(desc).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("_gk").orderBy("_vp").rowsBetween(Window.unboundedPreceding, -1)
+    scans = {"n": ("sum", "_vn")}
+    if min_of is not None:
+        scans["min"] = ("min", "_vmin")
+    if max_of is not None:
+        scans["max"] = ("max", "_vmax")
+    if avg_of is not None:
+        scans["sum"], scans["cnt"] = ("sum", "_vsum"), ("sum", "_vcnt")
+    fns = {"sum": F.sum, "min": F.min, "max": F.max}
+    in_range = ranged.select(_KEY, "_gk", "_vp", "_vn",
+                             *[fns[fn](c).over(local).alias(f"_l{k}") for k, (fn, c) in scans.items()])
+    totals = ranged.groupBy("_gk", "_vp").agg(*[fns[fn](c).alias(f"_t{k}") for k, (fn, c) in scans.items()])
+    carried = totals.select("_gk", "_vp", *[fns[fn](f"_t{k}").over(earlier).alias(f"_c{k}")
+                                             for k, (fn, _) in scans.items()])
+    both = in_range.join(carried, ["_gk", "_vp"])
+
+    def total(k: str):
+        return F.coalesce(F.col(f"_c{k}"), F.lit(0)) + F.coalesce(F.col(f"_l{k}"), F.lit(0))
+
+    stats = [(total("n") - F.col("_vn")).alias("_voffset")]
     if min_of is not None:
-        stats.append(F.min("_vmin").over(frame).alias(names[0]))
+        stats.append(F.least("_cmin", "_lmin").alias(names[0]))
     if max_of is not None:
-        stats.append(F.max("_vmax").over(frame).alias(names[1]))
+        stats.append(F.greatest("_cmax", "_lmax").alias(names[1]))
     if avg_of is not None:
-        stats.append((F.sum("_vsum").over(frame) / F.sum("_vcnt").over(frame)).alias(names[2]))
-    value_stats = values.select(_KEY, *stats)
+        stats.append(F.when(total("cnt") > 0, total("sum") / total("cnt")).alias(names[2]))
+    value_stats = both.select(_KEY, *stats)
 
     # offset of each block inside its value
     before = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)

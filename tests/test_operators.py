@@ -173,3 +173,31 @@ def test_map_records_drops_and_keeps_exact_integers(spark):
     out = map_records(df, lambda r: None if r["n"] is None else {"n": r["n"], "s": r["s"]},
                       struct(("n", T.LongType()), ("s", T.StringType())))
     assert sorted((r.n, r.s) for r in out.collect()) == [(5, None), (big, "x")]
+
+
+def test_running_stats_with_many_distinct_values_in_a_hot_group(spark):
+    rng = random.Random(11)
+    rows = [(i, "hot" if i % 4 else rng.choice(["a", None]), rng.choice([None] + list(range(400))))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, g string, v int").repartition(5)
+    out = rank_with_running_stats(df, ["g"], "v", rank="r", min_of="v", max_of="v", avg_of="v").collect()
+    assert len(out) == len(rows)
+    import bisect
+
+    groups = {}
+    for _, g, v in rows:
+        groups.setdefault(g, []).append(v)
+    ordered = {g: sorted(x for x in vs if x is not None) for g, vs in groups.items()}
+    prefix = {g: [0] + [sum(o[i:]) for i in range(len(o))] for g, o in ordered.items()}
+    seen = {}
+    for r in out:
+        o = ordered[r.g]
+        lo = 0 if r.v is None else bisect.bisect_left(o, r.v)
+        cover = o[lo:]
+        assert (r.running_min, r.running_max) == (cover[0], cover[-1])
+        assert abs(r.running_avg - prefix[r.g][lo + 1] / len(cover)) < 1e-9
+        above = len(o) if r.v is None else len(o) - bisect.bisect_right(o, r.v)
+        ties = groups[r.g].count(r.v) if r.v is not None else groups[r.g].count(None)
+        assert above < r.r <= above + ties
+        seen.setdefault(r.g, set()).add(r.r)
+    assert all(s == set(range(1, len(groups[g]) + 1)) for g, s in seen.items())
