@@ -108,7 +108,9 @@ def rank_with_running_stats(
         "*", *[F.col(f"{_KEY}.{b}").alias(g) for b, g in zip(by, groups)], F.col(f"{_KEY}.{_ORDER}").alias(_ORDER)
     )
     desc = F.col(_ORDER).desc_nulls_last()
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = df.sparkSession
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+                4 * spark.sparkContext.defaultParallelism)
     ranged = (
         values.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], desc)
         .withColumn("_vp", F.spark_partition_id())
