@@ -57,7 +57,7 @@ def _first_error(checks: Sequence[tuple[Column, str]]) -> Column:
 def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
     """(typed value, condition that the non-null text fails the type)."""
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return read_integer(text).cast(dtype), text.isNotNull() & ~is_integer_text(text)
+        return read_integer(text).try_cast(dtype), text.isNotNull() & ~is_integer_text(text)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         value = text.try_cast(dtype)
         return value, text.isNotNull() & value.isNull()
@@ -190,7 +190,7 @@ def parse_delimited(
     fits = shape_ok & ~reduce(lambda a, b: a | b, overflow) if overflow else shape_ok
     error = (
         F.when(src.isNull() | (src == ""), F.lit("empty line"))
-        .when(~fits, _first_error(reasons))
+        .when(~fits, F.coalesce(_first_error(reasons), F.lit("fields do not fit their types")))
     )
     keep = [c for c in df.columns if c not in values]
     typed = split.select(*keep, _PARTS, *[v.alias(n) for n, v in values.items()])
