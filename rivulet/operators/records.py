@@ -225,6 +225,17 @@ def conform(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> Da
     return df.select(*values, *[F.col(k) for k in keep], err.alias(ERROR))
 
 
+def keep_raw_for_rejects(df: DataFrame, raw: Sequence[str]) -> DataFrame:
+    """Null the raw ``raw`` columns of accepted records.
+
+    A parsed frame that feeds both a load and its quarantine is held (cached)
+    between the two writes; only rejected records still need their raw
+    text, so accepted ones do not carry it.
+    """
+    bad = F.col(ERROR).isNotNull()
+    return df.withColumns({c: F.when(bad, F.col(c)) for c in raw if c in df.columns})
+
+
 def accepted(df: DataFrame) -> DataFrame:
     """Records without an error, without the error column."""
     return df.where(F.col(ERROR).isNull()).drop(ERROR)

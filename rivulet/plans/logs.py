@@ -32,7 +32,7 @@ from rivulet.operators.aggregate import (
 from rivulet.operators.filters import filter_below
 from rivulet.operators.hooks import aggregate_with, expand_records, map_records
 from rivulet.operators.ranking import rank_with_running_stats, top_k
-from rivulet.operators.records import accepted, parse_json, rejected
+from rivulet.operators.records import accepted, keep_raw_for_rejects, parse_json, rejected
 from rivulet.plans.common import read_table_file, start
 from rivulet.session import use_utc
 from rivulet.schemas import (
@@ -93,7 +93,7 @@ def load_logs(lines: DataFrame, table: str, location: str | None = None,
     ]
     if quarantine:
         branches.append(lambda p: write_files(rejected(p, cols), quarantine))
-    return fan_out(parsed, branches)[0]
+    return fan_out(keep_raw_for_rejects(parsed, ["line"]), branches)[0]
 
 
 def quarantine_logs(lines: DataFrame, path: str) -> int:
@@ -116,7 +116,7 @@ def load_logs_by_day(lines: DataFrame, table: str, location: str | None = None,
     ]
     if quarantine:
         branches.append(lambda p: write_files(rejected(p, cols), quarantine))
-    return fan_out(parsed, branches)[0]
+    return fan_out(keep_raw_for_rejects(parsed, ["line"]), branches)[0]
 
 
 def branch_logs(lines: DataFrame, archive: str, table: str, location: str | None = None,
@@ -138,7 +138,7 @@ def branch_logs(lines: DataFrame, archive: str, table: str, location: str | None
     branches: list[Callable[[DataFrame], object]] = [append_small]
     if quarantine:
         branches.append(lambda p: write_files(rejected(p, cols), quarantine))
-    return fan_out(parse_logs(lines), branches)[0]
+    return fan_out(keep_raw_for_rejects(parse_logs(lines), ["line"]), branches)[0]
 
 
 # --------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.records import records_to_json
 from rivulet.operators.aggregate import approx_distinct, count_per_window
-from rivulet.operators.records import accepted, parse_delimited, rejected, split_fields
+from rivulet.operators.records import accepted, keep_raw_for_rejects, parse_delimited, rejected, split_fields
 from rivulet.plans.common import read_table_file, start
 from rivulet.session import use_utc
 from rivulet.schemas import RIDE_FIELDS, RIDE_POINT, RIDE_POINT_BY_DAY
@@ -50,7 +50,7 @@ def ingest_rides(lines: DataFrame, table: str, location: str | None = None,
     branches = [lambda p: write_table(accepted(p), table, RIDE_POINT_BY_DAY, "append", location, ["event_date"])]
     if quarantine:
         branches.append(lambda p: write_files(rejected(p, cols), quarantine))
-    return fan_out(parsed, branches)[0]
+    return fan_out(keep_raw_for_rejects(parsed, ["line"]), branches)[0]
 
 
 def ride_rejects(lines: DataFrame) -> DataFrame:
