@@ -252,13 +252,16 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
 
     Counted with aggregates only: copies of one text are first combined per
     (text, day) on the map side, so a text delivered very many times is never
-    gathered in one task.
+    gathered in one task.  Texts are compared by their SHA-256 digest, which
+    shuffles 32 bytes per line instead of the whole text.
     """
-    rows = lines.where(F.col("line") != "").select("line", "line_id", F.to_date(arrival_hour()).alias("arrival_date"))
-    per_day = rows.groupBy("line", "arrival_date").agg(
+    rows = lines.where(F.col("line") != "").select(
+        F.sha2("line", 256).alias("text_key"), "line_id", F.to_date(arrival_hour()).alias("arrival_date")
+    )
+    per_day = rows.groupBy("text_key", "arrival_date").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_id")
     )
-    first = F.min("first_id").over(Window.partitionBy("line"))
+    first = F.min("first_id").over(Window.partitionBy("text_key"))
     per_day = per_day.withColumn("dups", F.col("n") - F.when(F.col("first_id") == first, 1).otherwise(0))
     return per_day.groupBy("arrival_date").agg(
         F.sum("n").alias("lines"), F.sum("dups").cast("bigint").alias("duplicate_lines")
