@@ -25,6 +25,10 @@ _CORRUPT = "_corrupt_record"
 _JSON = "_json"
 _PARTS = "_parts"
 
+
+# The last non-blank character of a JSON object text.
+_ENDS_WITH_OBJECT = r"[}][ \t\r\n]*$"
+
 # Strict JSON: no single quotes, no NaN/Infinity tokens.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -107,7 +111,8 @@ def parse_json(
     if derived:
         typed = typed.withColumns(derived)
     errors: list[tuple[Column, str]] = [
-        (j.isNull() | j[_CORRUPT].isNotNull(), "not a JSON object"),
+        # the reader stops after the first value, so text after it is checked here
+        (j.isNull() | j[_CORRUPT].isNotNull() | ~src.rlike(_ENDS_WITH_OBJECT), "not a JSON object"),
     ]
     if exact_keys:
         expected = F.array(*[F.lit(n) for n in sorted(names)])

@@ -201,3 +201,10 @@ def test_running_stats_with_many_distinct_values_in_a_hot_group(spark):
         assert above < r.r <= above + ties
         seen.setdefault(r.g, set()).add(r.r)
     assert all(s == set(range(1, len(groups[g]) + 1)) for g, s in seen.items())
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # made-up lines: a valid object, one with trailing text, one with trailing blanks
+    df = spark.createDataFrame([(0, '{"ip": "1"}'), (1, '{"ip": "1"} junk'), (2, '{"ip": "1"} \r')], "line_id int, line string")
+    errors = {r.line_id: r._error for r in parse_json(df, ACCESS_LOG).collect()}
+    assert errors[0] is None and errors[1] == "not a JSON object" and errors[2] is None
