@@ -24,8 +24,6 @@ ERROR = "_error"
 _CORRUPT = "_corrupt_record"
 _JSON = "_json"
 _PARTS = "_parts"
-
-
 # The last non-blank character of a JSON object text.
 _ENDS_WITH_OBJECT = r"[}][ \t\r\n]*$"
 
