@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.functions.time import parse_iso_time
 from rivulet.plans import logs, trips
 from rivulet.schemas import struct
 from rivulet.sinks.tables import fan_out, materialize, write_files, write_table
@@ -34,7 +35,9 @@ def test_columns_bind_by_name(spark, tmp_path):
 
 
 def test_replace_days_keeps_other_days(spark, tmp_path):
-    day = lambda s: F.to_date(F.lit(s))
+    def day(text):
+        return F.to_date(F.lit(text))
+
     first = _rows(spark, 4).withColumn("d", F.when(F.col("v") < 2, day("2026-03-01")).otherwise(day("2026-03-02")))
     write_table(first, "t_days", SCHEMA, "replace_days", str(tmp_path / "d"), ["d"])
     second = _rows(spark, 1).withColumn("d", day("2026-03-02"))
@@ -47,14 +50,24 @@ def test_replace_days_keeps_other_days(spark, tmp_path):
     assert os.path.isdir(tmp_path / "d" / "d=2026-03-02")
 
 
-def test_log_load_by_day_rerun_adds_nothing(spark, sf001):
-    a = logs.log_load_by_day_job(spark, sf001).count()
+def test_log_load_by_day_replaces_only_the_days_present(spark, sf001, tmp_path):
     lines = spark.read.parquet(f"{sf001}/web_log_lines.parquet")
-    res = logs.load_logs_by_day(lines.where("line_id % 2 = 0"), "t_logs_by_day", None)
-    name = res.table
-    full = logs.load_logs_by_day(lines, name)
-    again = logs.load_logs_by_day(lines, name)
-    assert full.rows == again.rows == a == spark.table(name).count()
+    everything = logs.load_logs_by_day(lines, "t_logs_by_day", str(tmp_path / "days"))
+    before = {r.event_date: r[1] for r in spark.table("t_logs_by_day").groupBy("event_date").count().collect()}
+    assert sum(before.values()) == everything.rows == logs.log_load_by_day_job(spark, sf001).count()
+
+    arrival_day = F.to_date(F.substring("file_name", 6, 10), "yyyy/MM/dd")
+    first_week = lines.where(arrival_day < F.lit("2026-03-08").cast("date"))
+    again = logs.load_logs_by_day(first_week, "t_logs_by_day")
+    present = {r.event_date: r[1] for r in logs.access_records(first_week)
+               .groupBy(F.to_date(parse_iso_time("timestamp")).alias("event_date")).count().collect()}
+    after = {r.event_date: r[1] for r in spark.table("t_logs_by_day").groupBy("event_date").count().collect()}
+    # days in the input now hold exactly its rows; every other day keeps its rows
+    assert 0 < again.rows < everything.rows
+    assert after == {**before, **present}
+
+    full = logs.load_logs_by_day(lines, "t_logs_by_day")
+    assert spark.table("t_logs_by_day").count() == full.rows == everything.rows
 
 
 def test_branch_archive_holds_every_line(spark, sf001, tmp_path):
