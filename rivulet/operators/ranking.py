@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rivulet.session import shared_dir
@@ -52,6 +52,7 @@ def rank_with_running_stats(
     names: tuple[str, str, str] = ("running_min", "running_max", "running_avg"),
     blocks: int = 4096,
     materialize: bool = True,
+    small_rows: int = 1_000_000,
 ) -> DataFrame:
     """Rank rows within ``by`` by ``order`` descending, nulls last.
 
@@ -62,7 +63,10 @@ def rank_with_running_stats(
     whole group.  Aggregates ignore nulls.  Null group keys form one group.
     ``blocks`` bounds how many pieces one (group, value) is cut into.
     With ``materialize`` the prepared rows are checkpointed once, so an
-    expensive input is computed once for the three branches that read it.
+    expensive input is computed once for the three branches that read it;
+    the checkpoint also counts them, and an input of at most ``small_rows``
+    rows -- small enough for one task whatever its skew -- is ranked with a
+    plain window instead.
     """
     by = list(by)
     content = F.xxhash64(*[F.col(c) for c in df.columns])
@@ -77,7 +81,10 @@ def rank_with_running_stats(
         # the shared checkpoint folder instead of recomputing the input
         # (e.g. parsing text) for every branch
         shared_dir(df.sparkSession)
-        x = x.checkpoint(eager=True)
+        rows = Observation("ranking_input")
+        x = x.observe(rows, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+        if rows.get["n"] <= small_rows:
+            return _rank_in_one_window(x, by, rank, min_of, max_of, avg_of, names)
 
     # number rows inside each (group, value, block)
     numbered = x.withColumn(
@@ -159,6 +166,23 @@ def rank_with_running_stats(
     return out.drop(*[c for c in drop if c in out.columns])
 
 
+def _rank_in_one_window(x: DataFrame, by: list[str], rank: str, min_of, max_of, avg_of,
+                        names: tuple[str, str, str]) -> DataFrame:
+    """The same ranking as one window per group, for inputs of bounded size."""
+    desc = F.col(_ORDER).desc_nulls_last()
+    frame = Window.partitionBy(*by).orderBy(desc).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = [F.row_number().over(Window.partitionBy(*by).orderBy(desc)).alias(rank)]
+    if min_of is not None:
+        cols.append(F.min("_smin").over(frame).alias(names[0]))
+    if max_of is not None:
+        cols.append(F.max("_smax").over(frame).alias(names[1]))
+    if avg_of is not None:
+        cols.append(F.avg("_savg").over(frame).alias(names[2]))
+    out = x.select("*", *cols)
+    drop = [_KEY, _BLOCK, _ORDER, "_smin", "_smax", "_savg"]
+    return out.drop(*[c for c in drop if c in out.columns])
+
+
 def top_k(df: DataFrame, order: str | Column, k: int = 20, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
     """The first ``k`` rows by ``order`` descending, nulls last.
 

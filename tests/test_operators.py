@@ -4,6 +4,8 @@ input partitions."""
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +27,11 @@ def _frame(spark, parts=7):
     return spark.createDataFrame(rows, "id int, g string, v int").repartition(parts), rows
 
 
-def test_rank_with_running_stats_matches_brute_force(spark):
+@pytest.mark.parametrize("small_rows", [0, 10_000], ids=["skew_safe_plan", "one_window_plan"])
+def test_rank_with_running_stats_matches_brute_force(spark, small_rows):
     df, rows = _frame(spark)
-    out = rank_with_running_stats(df, ["g"], "v", rank="r", min_of="v", max_of="v", avg_of="v").collect()
+    out = rank_with_running_stats(df, ["g"], "v", rank="r", min_of="v", max_of="v", avg_of="v",
+                                  small_rows=small_rows).collect()
     assert len(out) == len(rows)
     groups = {}
     for _, g, v in rows:
@@ -176,11 +180,13 @@ def test_map_records_drops_and_keeps_exact_integers(spark):
 
 
 def test_running_stats_with_many_distinct_values_in_a_hot_group(spark):
+    # small_rows=0 forces the skew-safe plan on this small input
     rng = random.Random(11)
     rows = [(i, "hot" if i % 4 else rng.choice(["a", None]), rng.choice([None] + list(range(400))))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "id int, g string, v int").repartition(5)
-    out = rank_with_running_stats(df, ["g"], "v", rank="r", min_of="v", max_of="v", avg_of="v").collect()
+    out = rank_with_running_stats(df, ["g"], "v", rank="r", min_of="v", max_of="v", avg_of="v",
+                                  small_rows=0).collect()
     assert len(out) == len(rows)
     import bisect
 
