@@ -76,3 +76,23 @@ def test_origin_delay_ranking(spark, sf001):
     for r in got.collect():
         got_ranks[(r.origin, r.departure_delay)].append(r.delay_rank)
     assert {k: sorted(v) for k, v in got_ranks.items()} == {k: sorted(v) for k, v in ranks.items()}
+
+
+def test_clock_times_inferred_and_declared(spark, tmp_path):
+    # made-up flight rows: a zero-padded clock time, a cancelled flight, a negative delay
+    src = tmp_path / "flights.csv"
+    src.write_text(
+        "date,airlines,flight_number,origin,destination,departure,departure_delay,arrival,arrival_delay,"
+        "air_time,distance\n"
+        "2026-03-01,19805,1,JFK,LAX,0705,-6.00,1042,-3.00,300.00,2475.00\n"
+        "2026-03-01,19805,2,JFK,SFO,,,,,,2586.00\n"
+    )
+    res = flights.load_csv_tables(spark, {"flights": str(src)}, str(tmp_path / "stage"), {"flights": "t_clock_inferred"},
+                                  {"flights": str(tmp_path / "t1")})
+    assert res["flights"].rows == 2
+    rows = {r.flight_number: r for r in spark.table("t_clock_inferred").collect()}
+    assert rows[1].departure == 705 and rows[1].departure_delay == -6.0 and rows[2].departure is None
+    flights.load_csv_tables(spark, {"flights": str(src)}, str(tmp_path / "stage2"), {"flights": "t_clock_declared"},
+                            {"flights": str(tmp_path / "t2")}, infer=False, schemas={"flights": FLIGHTS_DECLARED})
+    rows = {r.flight_number: r for r in spark.table("t_clock_declared").collect()}
+    assert rows["1"].departure == "0705" and rows["2"].arrival is None
