@@ -34,6 +34,12 @@ def reuse_result(spark: SparkSession, trips: DataFrame, sql: str = STATION_TRIPS
     return spark.createDataFrame([(name, read)], "result_table string, input_bytes bigint")
 
 
+def station_trips(spark: SparkSession, trips: DataFrame, location: str | None = None) -> DataFrame:
+    """Trips and mean duration per start station, from the reusable stored result."""
+    name, _ = materialize(spark, STATION_TRIPS_SQL, "station_trips", location, True, {"bike_trips": trips})
+    return spark.table(name)
+
+
 def trip_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _ = start(spark, "trip_sample")
     return sample_table(spark, read_table_file(spark, data_dir, "bike_trips"), 100, False, out)
@@ -44,6 +50,11 @@ def trip_sample_ordered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_table(spark, read_table_file(spark, data_dir, "bike_trips"), 100, True, out)
 
 
+def station_trip_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, _ = start(spark, "station_trip_stats")
+    return station_trips(spark, read_table_file(spark, data_dir, "bike_trips"), out)
+
+
 def query_result_reuse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _ = start(spark, "query_result_reuse")
     return reuse_result(spark, read_table_file(spark, data_dir, "bike_trips"), location=out)

@@ -127,3 +127,9 @@ def test_shards_with_disagreeing_headers_fail(spark, tmp_path):
     (tmp_path / "s" / "attrs_2.csv").write_text("a,b\n3,4\n")
     assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "s" / "attrs_*.csv")).collect()) == [
         ("1", "2"), ("3", "4")]
+
+
+def test_station_trip_stats(spark, sf001):
+    from tests.oracle import assert_same
+
+    assert_same(trips.station_trip_stats_job(spark, sf001), sf001, trips.STATION_TRIPS_SQL, ["bike_trips"])
