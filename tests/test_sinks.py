@@ -133,3 +133,18 @@ def test_station_trip_stats(spark, sf001):
     from tests.oracle import assert_same
 
     assert_same(trips.station_trip_stats_job(spark, sf001), sf001, trips.STATION_TRIPS_SQL, ["bike_trips"])
+
+
+def test_load_from_text_files(spark, tmp_path):
+    from rivulet.plans.common import lines_from_text
+
+    # made-up log files: one good line, one truncated line, one empty line
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "access-01.jsonl").write_text('{"ip": "1", "user_id": "u", "num_bytes": 5}\n{"ip": "2", "user\n')
+    (folder / "access-02.jsonl").write_text('\n')
+    lines = lines_from_text(spark, str(folder))
+    res = logs.load_logs(lines, "t_text_logs", str(tmp_path / "table"), str(tmp_path / "quarantine"))
+    assert res.rows == 1 and spark.table("t_text_logs").first().num_bytes == 5
+    rejected = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert len(rejected) == 2 and all(r.file_name.endswith(".jsonl") and r.error for r in rejected)
