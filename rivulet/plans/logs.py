@@ -182,6 +182,16 @@ def user_daily_traffic(lines: DataFrame) -> DataFrame:
     return traffic_stats(recs, ["user_id", "day"])
 
 
+def hourly_error_share(lines: DataFrame) -> DataFrame:
+    """Per UTC event hour: page views, those answered with a 5xx status, and their share."""
+    recs = access_records(lines, strict=True, with_time=True)
+    server_error = F.col("http_response").between(500, 599)
+    agg = recs.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("page_views"), F.count_if(server_error).alias("server_errors")
+    )
+    return agg.withColumn("error_share", F.col("server_errors") / F.col("page_views"))
+
+
 def top_users_by_bytes(lines: DataFrame, k: int = 20) -> DataFrame:
     stats = traffic_stats(access_records(lines, strict=True), ["user_id"])
     return top_k(stats, "total_bytes", k).select("user_id", "page_views", "total_bytes")
@@ -411,6 +421,10 @@ def user_bytes_callable_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_bytes_with(_lines(spark, data_dir))
 
 
+def hourly_error_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_error_share(_lines(spark, data_dir))
+
+
 def log_arrival_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lateness(_lines(spark, data_dir))
 
@@ -573,3 +587,11 @@ WITH rows AS (
 SELECT r.arrival_date, COUNT(*) AS lines, COUNT(*) FILTER (WHERE r.line_id <> f.first_id) AS duplicate_lines
 FROM rows r JOIN firsts f USING (line) GROUP BY r.arrival_date
 """
+
+# Per UTC event hour: page views, 5xx answers and their share.
+HOURLY_ERROR_SHARE_SQL = LOG_RECORDS_SQL + """
+SELECT date_trunc('hour', minute) AS hour, COUNT(*) AS page_views,
+       COUNT(*) FILTER (WHERE http_response BETWEEN 500 AND 599) AS server_errors,
+       COUNT(*) FILTER (WHERE http_response BETWEEN 500 AND 599) / COUNT(*) AS error_share
+FROM timed GROUP BY 1
+"""

@@ -25,6 +25,7 @@ CASES = [
     (logs.user_bytes_callable_job, logs.USER_TOTAL_BYTES_SQL),
     (logs.log_arrival_lateness_job, logs.ARRIVAL_LATENESS_SQL),
     (logs.log_duplicate_deliveries_job, logs.DUPLICATE_DELIVERIES_SQL),
+    (logs.hourly_error_share_job, logs.HOURLY_ERROR_SHARE_SQL),
 ]
 
 
