@@ -78,45 +78,70 @@ def summary(text: str | None, flat: bytes, matches: list) -> tuple[int, int, lis
     return len(places), int(hit.sum()), sorted(i for i in items if i is not None), spans
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = 32_000_000) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): what of ``benchmark`` (item_id, text) it repeats.
-
-    Returns n_words, n_hit (words inside any occurrence of a window of
-    ``window`` item words), item_ids (sorted as strings) and spans of hit text
-    in characters of the original.  Null or wordless texts have no words and
-    no hits; wordless items never occur; a null item_id counts as a hit but
-    names no item.
+class BenchmarkScan:
+    """Finds the windows of a benchmark in batches of texts.
 
     The test set goes to the tasks in blocks of at most about ``block_chars``
     characters (a larger item is a block of its own).  A task holds the
     automaton of one block at a time, so a test set of any size fits.
     """
-    context = docs.sparkSession.sparkContext
-    blocks, block, size = [], [], 0
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.trim("text") != "")
-    for row in items.toLocalIterator():
-        if block and size + len(row.text) > block_chars:
-            blocks.append(context.broadcast(block))
-            block, size = [], 0
-        block.append((row.item_id, row.text))
-        size += len(row.text)
-    blocks.append(context.broadcast(block))
-
-    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        only = automaton(blocks[0].value, window) if len(blocks) == 1 else None
-        for batch in batches:
-            flat = [normal(t) for t in batch.text]
+
+    def __init__(self, benchmark: DataFrame, window: int = 10, block_chars: int = 32_000_000):
+        context = benchmark.sparkSession.sparkContext
+        self.window, self.blocks, block, size = window, [], [], 0
+        items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
+        for row in items.toLocalIterator():
+            if block and size + len(row.text) > block_chars:
+                self.blocks.append(context.broadcast(block))
+                block, size = [], 0
+            block.append((row.item_id, row.text))
+            size += len(row.text)
+        self.blocks.append(context.broadcast(block))
+
+    def batches(self, frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple]]]:
+        """Each frame (with a column text) and the summary of each of its texts."""
+        only = automaton(self.blocks[0].value, self.window) if len(self.blocks) == 1 else None
+        for frame in frames:
+            flat = [normal(t) for t in frame.text]
             matches = [[] for _ in flat]
-            for block in blocks:
-                found = only or automaton(block.value, window)
+            for block in self.blocks:
+                found = only or automaton(block.value, self.window)
                 for text, own in zip(flat, matches) if found else ():
                     own += occurrences(text, found)
-            rows = [(d, *summary(t, f, m)) for d, t, f, m in zip(batch.doc_id, batch.text, flat, matches)]
+            yield frame, [summary(t, f, m) for t, f, m in zip(frame.text, flat, matches)]
+
+
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): what of ``benchmark`` (item_id, text) it repeats.
+
+    Returns n_words, n_hit (words inside any occurrence of a window of
+    ``window`` item words), item_ids (sorted as strings) and spans of hit text
+    in characters of the original.  Null or wordless texts have no words and
+    no hits; wordless items never occur; a null item_id counts as a hit but
+    names no item.
+    """
+    scan = BenchmarkScan(benchmark, window)
+
+    def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, found in scan.batches(frames):
+            rows = [(d, *f) for d, f in zip(frame.doc_id, found)]
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_hit", "item_ids", "spans"])
 
     return docs.select("doc_id", "text").mapInPandas(look, FOUND)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` without the rows whose text repeats any window of ``benchmark``, all columns kept."""
+    scan = BenchmarkScan(benchmark, window)
+
+    @F.pandas_udf("boolean")
+    def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for _, found in scan.batches(t.to_frame("text") for t in texts):
+            yield pd.Series([hit == 0 for _, hit, _, _ in found], dtype=bool)
+
+    return docs.where(clean("text"))
+
+
 def find_benchmark_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items and words found in every document, the items as a digest."""
     found = find_benchmark(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
