@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,13 @@ class WordIds(dict):
         self.tokenizer, self.keep = Tokenizer.from_str(tokenizer_json), keep
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        if b"<" not in word and word != (lower := word.lower()):  # the vocabulary is lower case but for its special strings
+            ids = self[lower]
+        elif len(text) > 1 and text[-1] in ".,:;!?" and text[-2].isalpha():  # a mark after a letter is cut off
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < self.keep and len(word) < 40:
             self[word] = ids
         return ids
@@ -49,7 +56,10 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
 
 
-_vocabularies: dict[int, WordIds] = {}  # lives as long as the Python worker
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """One for all tasks of a Python worker, which so remembers the words of earlier ones."""
+    return WordIds(tokenizer_json)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame:
@@ -57,12 +67,10 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame
 
     Each piece also gets its task and its place among that task's pieces of equal length.
     """
-    spec, key = docs.sparkSession.sparkContext.broadcast(tokenizer_json), hash(tokenizer_json)
+    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = _vocabularies.get(key)
-        if vocabulary is None:
-            vocabulary = _vocabularies[key] = WordIds(spec.value)
+        vocabulary = word_ids(spec.value)
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:

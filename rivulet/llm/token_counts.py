@@ -13,6 +13,7 @@ import heapq
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -111,7 +112,10 @@ class TokenCounter:
         return sum(map(self.count_plain, parts)) + len(parts) - 1
 
 
-_counters: dict[int, TokenCounter] = {}  # lives as long as the Python worker
+@lru_cache(maxsize=1)
+def token_counter(tokenizer_json: str) -> TokenCounter:
+    """One for all tasks of a Python worker, which so remembers the pieces of earlier ones."""
+    return TokenCounter(tokenizer_json)
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024) -> DataFrame:
@@ -123,14 +127,11 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024) -> Dat
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = _counters.get(spec_key)
-        if counter is None:
-            counter = _counters[spec_key] = TokenCounter(spec.value)
+        counter = token_counter(spec.value)
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_bytes": batch.n_bytes,
                                 "n_tokens": [counter.count(t) for t in batch.text]})
 
-    spec_key = hash(tokenizer_json)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     counted = rows.withColumn("n_bytes", F.octet_length("text").cast("long")).mapInPandas(
         count, "doc_id long, n_bytes long, n_tokens long")
