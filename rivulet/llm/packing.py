@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -44,7 +45,7 @@ class WordIds(dict):
         text = word.decode()
         if b"<" not in word and word != (lower := word.lower()):  # the vocabulary is lower case but for its special strings
             ids = self[lower]
-        elif len(text) > 1 and text[-1] in ".,:;!?" and text[-2].isalpha():  # a mark after a letter is cut off
+        elif len(text) > 1 and text[-1] in ".,:;!?" and normalize("NFC", text[-2]).lower().isalpha():  # a mark after a letter is cut off
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
