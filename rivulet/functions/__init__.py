@@ -5,7 +5,6 @@ from rivulet.functions.text import (
     DEFAULT_WORDS,
     contains_any,
     decode_text,
-    is_decimal_text,
     is_integer_text,
     read_decimal,
     read_integer,
@@ -17,7 +16,6 @@ from rivulet.functions.time import (
     parse_iso_instant,
     parse_log_time,
     window_label,
-    window_start,
     with_event_time,
     with_window,
 )
@@ -27,7 +25,6 @@ __all__ = [
     "DEFAULT_WORDS",
     "contains_any",
     "decode_text",
-    "is_decimal_text",
     "is_integer_text",
     "read_decimal",
     "read_integer",
@@ -37,7 +34,6 @@ __all__ = [
     "parse_iso_instant",
     "parse_log_time",
     "window_label",
-    "window_start",
     "with_event_time",
     "with_window",
     "records_to_json",

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 DEFAULT_WORDS = ("attack", "drug", "gun")
 
 # An optional sign and digits only: no spaces, no fraction, no exponent.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -61,11 +61,6 @@ def read_integer(text: str | Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
-def is_decimal_text(text: str | Column) -> Column:
-    """Whether the text is a plain decimal number (NaN, n/a, 1,299 are not)."""
-    return _col(text).rlike(DECIMAL_PATTERN)
-
-
 def read_decimal(text: str | Column, trim: bool = False) -> Column:
     """Read a plain decimal number as a double; null for anything else."""
     t = F.trim(_col(text)) if trim else _col(text)

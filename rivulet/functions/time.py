@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time with optional fraction and a Z or +hh:mm offset.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Access-log wall time such as 05/Mar/2026:01:02:03, fields padded or not.
-LOG_TIME_PATTERN = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+LOG_TIME_PATTERN = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 LOG_TIME_FORMAT = "d/MMM/yyyy:H:m:s"
 WINDOW_LABEL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -39,11 +39,6 @@ def parse_log_time(text: str | Column) -> Column:
     return F.when(t.rlike(LOG_TIME_PATTERN), F.try_to_timestamp(t, F.lit(LOG_TIME_FORMAT)))
 
 
-def window_start(time: str | Column, seconds: int = 60) -> Column:
-    """Start of the epoch-aligned tumbling window [w, w + seconds) holding time."""
-    return F.window(_col(time), f"{int(seconds)} seconds").start
-
-
 def window_label(start: str | Column) -> Column:
     """A window start as UTC text ``yyyy-MM-ddTHH:mm:ss`` without zone suffix."""
     return F.date_format(_col(start), WINDOW_LABEL_FORMAT)

@@ -82,25 +82,23 @@ def expand_records(df: DataFrame, generator: type, schema: str | T.StructType,
     ``generator.eval(*args)`` yields zero or more output rows per record;
     ``keep`` columns of the record are carried beside them.
     """
-    tvf = F.udtf(generator, returnType=schema)
+    tvf = F.udtf(generator, returnType=schema, useArrow=True)
     inputs = df.select(*keep, *[(F.col(a) if isinstance(a, str) else a).alias(f"_arg{i}")
                                 for i, a in enumerate(args)])
     out = inputs.lateralJoin(tvf(*[F.col(f"_arg{i}").outer() for i in range(len(args))]))
     return out.drop(*[f"_arg{i}" for i in range(len(args))])
 
 
-def aggregate_with(df: DataFrame, keys: Sequence[str], col: str, fn: Callable, out: str,
+def aggregate_with(df: DataFrame, keys: Sequence[str], col: str, fn: Callable, merge: Callable, out: str,
                    dtype: str | T.DataType = "bigint") -> DataFrame:
     """Per key, ``fn`` over the key's non-null values of ``col``.
 
-    ``fn`` receives a pandas Series and returns one value.  It runs first
-    inside every input partition, on each key's values there (no shuffle of
-    the rows), and then once more per key on those partial results, so it
-    must give the same answer when re-applied to its own partial results
-    (sum, min, max and the like).  Only one partial row per key and
-    partition crosses the network, so a key holding a large share of all
-    rows is never gathered in one task.  A key whose values are all null
-    receives ``fn`` of an empty series.
+    ``fn`` receives a pandas Series and returns one value; ``merge`` receives
+    a Series of such values of one key and returns theirs together.  A count
+    is ``len`` merged by ``sum``.  ``fn`` runs on each Arrow batch where it is
+    read, so only one value per key and batch crosses the network, and no task
+    holds more than a batch.  A key whose values are all null receives ``fn``
+    of an empty series.
     """
     keys = list(keys)
     dtype_name = dtype if isinstance(dtype, str) else dtype.simpleString()
@@ -115,33 +113,25 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], col: str, fn: Callable, o
     target = arrow_schema(part_schema)
 
     def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # one call of fn per key and partition: the partition's (key, value)
-        # pairs are gathered first; their size is bounded by the input split
-        frames = [b.to_pandas(integer_object_nulls=True) for b in batches]
-        if not frames:
-            return
-        frame = pd.concat(frames, ignore_index=True)
-        present = frame[frame[col].notna()]
-        present = present.assign(**{col: present[col].astype(_PANDAS_DTYPES.get(type(value_type), object))})
-        done = present.groupby(keys, dropna=False, sort=False)[col].agg(fn)
-        results = {_plain_key(k): v for k, v in done.items()}
-        rows = []
-        for key in frame[keys].drop_duplicates().itertuples(index=False, name=None):
-            key = _plain_key(key)
-            row = dict(zip(keys, key))
-            # a key without values gets a placeholder, never a null: a null
-            # would turn the whole integer column into floats on the way back
-            row["_p"], row["_has"] = (results[key], True) if key in results else (placeholder, False)
-            rows.append(row)
-        yield pa.RecordBatch.from_pylist(rows, schema=target)
+        for batch in batches:
+            frame = batch.to_pandas(integer_object_nulls=True)
+            present = frame[frame[col].notna()]
+            present = present.assign(**{col: present[col].astype(_PANDAS_DTYPES.get(type(value_type), object))})
+            results = {_plain_key(k): fn(v) for k, v in present.groupby(keys, dropna=False, sort=False)[col]}
+            rows = []
+            for key in map(_plain_key, frame[keys].drop_duplicates().itertuples(index=False, name=None)):
+                # a key without values gets a placeholder, never a null: a null
+                # would turn the whole integer column into floats on the way back
+                value, has = (results[key], True) if key in results else (placeholder, False)
+                rows.append(dict(zip(keys, key)) | {"_p": value, "_has": has})
+            yield pa.RecordBatch.from_pylist(rows, schema=target)
 
     @F.pandas_udf(dtype_name)
     def combine(p: pd.Series, has: pd.Series) -> int:
         present = p[has.astype(bool)]
-        return fn(present) if len(present) else empty
+        return merge(present) if len(present) else empty
 
-    per_partition = df.select(*keys, col).mapInArrow(partials, part_schema)
-    return per_partition.groupBy(*keys).agg(combine("_p", "_has").alias(out))
+    return df.select(*keys, col).mapInArrow(partials, part_schema).groupBy(*keys).agg(combine("_p", "_has").alias(out))
 
 
 def _plain_key(key) -> tuple:

@@ -5,20 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def enrich(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "inner",
-           right_max_rows: int | None = None, broadcast_row_limit: int = 100_000) -> DataFrame:
+def enrich(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
     """Equi-join ``left`` to ``right`` on shared key columns.
 
     Output order is key, left columns, right columns; null keys never match
-    and duplicate keys multiply.  The right side is broadcast only when its
-    size is bounded by construction (``right_max_rows``, e.g. a top-k
-    result) and the bound is small.  Otherwise the join is planned normally
-    and adaptive execution may still broadcast it once the right side's
-    real size is measured at run time.
+    and duplicate keys multiply.  Spark chooses the strategy from measured
+    sizes and broadcasts a side only below its threshold.
     """
-    if right_max_rows is not None and right_max_rows <= broadcast_row_limit:
-        right = F.broadcast(right)
     return left.join(right, on, how)

@@ -6,9 +6,9 @@ the rows at or above it (ties included).  A plain ``Window.partitionBy``
 would put a whole group in one task; a group holding a third of all rows
 would then serialise the job.  Instead:
 
-1. every row gets a block number from a hash of its content, so a hot group
-   -- and a hot value inside it -- is spread over many blocks, and the
-   number never changes when a task is recomputed;
+1. every row gets a block number from its place in the checkpointed input, so
+   a hot group -- and a hot value or repeated row inside it -- is spread over
+   many blocks, and the number never changes when a task is recomputed;
 2. rows are numbered inside each (group, value, block);
 3. blocks are counted, the counts are folded per (group, value), and the
    per-value table -- one row per distinct value of a group, however many
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.session import shared_dir
@@ -52,7 +52,6 @@ def rank_with_running_stats(
     names: tuple[str, str, str] = ("running_min", "running_max", "running_avg"),
     blocks: int = 4096,
     materialize: bool = True,
-    small_rows: int = 1_000_000,
 ) -> DataFrame:
     """Rank rows within ``by`` by ``order`` descending, nulls last.
 
@@ -63,14 +62,10 @@ def rank_with_running_stats(
     whole group.  Aggregates ignore nulls.  Null group keys form one group.
     ``blocks`` bounds how many pieces one (group, value) is cut into.
     With ``materialize`` the prepared rows are checkpointed once, so an
-    expensive input is computed once for the three branches that read it;
-    the checkpoint also counts them, and an input of at most ``small_rows``
-    rows -- small enough for one task whatever its skew -- is ranked with a
-    plain window instead.
+    expensive input is computed once for the three branches that read it.
     """
     by = list(by)
-    content = F.xxhash64(*[F.col(c) for c in df.columns])
-    x = df.withColumn(_ORDER, _c(order)).withColumn(_BLOCK, F.pmod(content, F.lit(blocks)))
+    x = df.withColumn(_ORDER, _c(order))
     stat_inputs = {"_smin": min_of, "_smax": max_of, "_savg": avg_of}
     for name, expr in stat_inputs.items():
         if expr is not None:
@@ -81,10 +76,11 @@ def rank_with_running_stats(
         # the shared checkpoint folder instead of recomputing the input
         # (e.g. parsing text) for every branch
         shared_dir(df.sparkSession)
-        rows = Observation("ranking_input")
-        x = x.observe(rows, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-        if rows.get["n"] <= small_rows:
-            return _rank_in_one_window(x, by, rank, min_of, max_of, avg_of, names)
+        x = x.checkpoint(eager=True)
+    # dealt out by place, so that repeated rows spread as well; the place of a
+    # checkpointed row never changes
+    place = F.xxhash64(F.monotonically_increasing_id()) if materialize else F.xxhash64(*df.columns)
+    x = x.withColumn(_BLOCK, F.pmod(place, F.lit(blocks)))
 
     # number rows inside each (group, value, block)
     numbered = x.withColumn(
@@ -116,8 +112,7 @@ def rank_with_running_stats(
     )
     desc = F.col(_ORDER).desc_nulls_last()
     spark = df.sparkSession
-    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-                4 * spark.sparkContext.defaultParallelism)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (
         values.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], desc)
         .withColumn("_vp", F.spark_partition_id())
@@ -166,23 +161,6 @@ def rank_with_running_stats(
     return out.drop(*[c for c in drop if c in out.columns])
 
 
-def _rank_in_one_window(x: DataFrame, by: list[str], rank: str, min_of, max_of, avg_of,
-                        names: tuple[str, str, str]) -> DataFrame:
-    """The same ranking as one window per group, for inputs of bounded size."""
-    desc = F.col(_ORDER).desc_nulls_last()
-    frame = Window.partitionBy(*by).orderBy(desc).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = [F.row_number().over(Window.partitionBy(*by).orderBy(desc)).alias(rank)]
-    if min_of is not None:
-        cols.append(F.min("_smin").over(frame).alias(names[0]))
-    if max_of is not None:
-        cols.append(F.max("_smax").over(frame).alias(names[1]))
-    if avg_of is not None:
-        cols.append(F.avg("_savg").over(frame).alias(names[2]))
-    out = x.select("*", *cols)
-    drop = [_KEY, _BLOCK, _ORDER, "_smin", "_smax", "_savg"]
-    return out.drop(*[c for c in drop if c in out.columns])
-
-
 def top_k(df: DataFrame, order: str | Column, k: int = 20, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
     """The first ``k`` rows by ``order`` descending, nulls last.
 

@@ -21,16 +21,16 @@ from rivulet.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, is_integer_
 from rivulet.functions.time import ISO_INSTANT_PATTERN, parse_iso_instant
 
 ERROR = "_error"
-_CORRUPT = "_corrupt_record"
 _JSON = "_json"
 _PARTS = "_parts"
 # The last non-blank character of a JSON object text.
-_ENDS_WITH_OBJECT = r"[}][ \t\r\n]*$"
+_ENDS_WITH_OBJECT = r"[}][ \t\r\n]*\z"
+# Follows the line in the array it is parsed as, so that anything after the object shows.
+_AFTER = "_after_the_object"
 
 # Strict JSON: no single quotes, no NaN/Infinity tokens.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -96,21 +96,21 @@ def parse_json(
     The text is parsed once; values are typed once, in a projection, and the
     verdict is evaluated once per record behind a generator.
     """
-    text_schema = T.StructType(
-        [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-        + [T.StructField(_CORRUPT, T.StringType(), True)]
-    )
+    # Read as an array of the line and a marker: a second object in the line
+    # makes it longer, and other text after the first one breaks it.
+    text_schema = T.ArrayType(T.StructType([T.StructField(n, T.StringType(), True) for n in (*schema.fieldNames(), _AFTER)]))
     src = F.col(source)
     names = [f.name for f in schema.fields]
     keep = [c for c in df.columns if c not in names and c not in (derived or {})]
-    parsed = df.withColumn(_JSON, F.from_json(src, text_schema, _JSON_OPTIONS))
-    j = F.col(_JSON)
+    text = F.concat(F.lit("["), src, F.lit(f',{{"{_AFTER}":"1"}}]'))
+    parsed = df.withColumn(_JSON, F.from_json(text, text_schema, _JSON_OPTIONS))
+    j = F.get(_JSON, 0)
     typed = parsed.select(*keep, _JSON, *[_typed(j[f.name], f.dataType)[0].alias(f.name) for f in schema.fields])
     if derived:
         typed = typed.withColumns(derived)
     errors: list[tuple[Column, str]] = [
-        # the reader stops after the first value, so text after it is checked here
-        (j.isNull() | j[_CORRUPT].isNotNull() | ~src.rlike(_ENDS_WITH_OBJECT), "not a JSON object"),
+        (~F.coalesce((F.size(_JSON) == 2) & j.isNotNull() & (F.get(_JSON, 1)[_AFTER] == "1") & src.rlike(_ENDS_WITH_OBJECT),
+                     F.lit(False)), "not a JSON object"),
     ]
     if exact_keys:
         expected = F.array(*[F.lit(n) for n in sorted(names)])
@@ -131,11 +131,11 @@ def parse_json(
 def _field_pattern(dtype: T.DataType, sep: str) -> str:
     """Regular expression of one delimited field of ``dtype``, empty allowed."""
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        body = INTEGER_PATTERN.strip("^$")
+        body = INTEGER_PATTERN.removeprefix("^").removesuffix(r"\z")
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        body = DECIMAL_PATTERN.strip("^$")
+        body = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
     elif isinstance(dtype, T.TimestampType):
-        body = ISO_INSTANT_PATTERN.strip("^$")
+        body = ISO_INSTANT_PATTERN.removeprefix("^").removesuffix(r"\z")
     else:
         return f"[^{re.escape(sep)}]*"
     return f"(?:{body})?"
@@ -152,7 +152,7 @@ def line_pattern(schema: T.StructType, sep: str = ",") -> str:
     tail = f"(?:{s}.*)?"
     for f in reversed(fields[1:]):
         tail = f"(?:{s}{f}{tail})?"
-    return f"^{fields[0]}{tail}$"
+    return rf"(?s)^{fields[0]}{tail}\z"
 
 
 def parse_delimited(

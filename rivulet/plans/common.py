@@ -17,15 +17,10 @@ def start(spark: SparkSession, job: str) -> tuple[str, str]:
     return run_dir(spark, job), uuid.uuid4().hex[:10]
 
 
-# Raw-text tables whose records are parsed one by one; worth spreading over
-# every core even when their files split into few tasks.
-PARSED_TABLES = ("web_log_lines", "message_payloads", "ride_point_lines")
-
-
 def read_table_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` from a folder of Parquet tables (raw-text tables spread over the cores)."""
+    """Table ``name`` from a folder of Parquet tables."""
     use_utc(spark)
-    return read_parquet(spark, table_path(data_dir, name), spread=name in PARSED_TABLES)
+    return read_parquet(spark, table_path(data_dir, name))
 
 
 def lines_from_text(spark: SparkSession, path: str) -> DataFrame:

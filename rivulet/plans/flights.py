@@ -94,7 +94,7 @@ def top_delayed_flights(flights: DataFrame, airlines: DataFrame, k: int = 20) ->
     """The ``k`` most-delayed flights, then joined to carriers (none promoted)."""
     top = top_k(typed_flights(flights), "arrival_delay", k)
     a = typed_airlines(airlines).withColumnRenamed("code", "airlines")
-    joined = enrich(a, top, "airlines", "inner", right_max_rows=k)
+    joined = enrich(a, top, "airlines", "inner")
     return joined.select("date", "airlines", "flight_number", "origin", "destination", "arrival_delay",
                          "description")
 
@@ -130,7 +130,6 @@ def carrier_on_time_share(flights: DataFrame, within_minutes: float = 15.0) -> D
     return agg.withColumn("on_time_share", F.when(F.col("arrived") > 0, F.col("on_time") / F.col("arrived")))
 
 
-DECLARED_SCHEMAS = {"flights": FLIGHTS_DECLARED}
 
 
 # --------------------------------------------------------------------------

@@ -21,6 +21,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.functions.time import parse_iso_instant, parse_iso_time, window_label
 from rivulet.operators.aggregate import (
@@ -32,7 +33,7 @@ from rivulet.operators.aggregate import (
 from rivulet.operators.filters import filter_below
 from rivulet.operators.hooks import aggregate_with, expand_records, map_records
 from rivulet.operators.ranking import rank_with_running_stats, top_k
-from rivulet.operators.records import accepted, keep_raw_for_rejects, parse_json, rejected
+from rivulet.operators.records import ERROR, accepted, keep_raw_for_rejects, parse_json, rejected
 from rivulet.plans.common import read_table_file, start
 from rivulet.session import use_utc
 from rivulet.schemas import (
@@ -84,7 +85,7 @@ def load_logs(lines: DataFrame, table: str, location: str | None = None,
     """Load log lines into the nine-column table, replacing its rows.
 
     Rejected lines go to ``quarantine`` (Parquet) with a reason.  The parse
-    runs once; both writes read the persisted result.
+    runs once; both writes read its staged result.
     """
     parsed = parse_logs(lines)
     cols = [c for c in RAW_COLUMNS if c in lines.columns]
@@ -150,10 +151,39 @@ def user_traffic(lines: DataFrame) -> DataFrame:
     return traffic_stats(access_records(lines, strict=True), ["user_id"])
 
 
+def load_user_traffic(lines: DataFrame, table: str, location: str | None = None,
+                      quarantine: str | None = None) -> LoadResult:
+    """Replace ``table`` by the per-user traffic; rejected lines go to ``quarantine`` with a reason."""
+    return _load_traffic(parse_logs(lines, strict=True), lines, ["user_id", "num_bytes"],
+                         lambda recs: traffic_stats(recs, ["user_id"]), table, USER_TRAFFIC, location, quarantine)
+
+
+def load_minute_traffic(lines: DataFrame, table: str, location: str | None = None, quarantine: str | None = None,
+                        seconds: int = 60) -> LoadResult:
+    """Replace ``table`` by the traffic per window; rejected lines, unreadable times included, go to ``quarantine``."""
+    return _load_traffic(parse_logs(lines, strict=True, with_time=True), lines, ["event_time"],
+                         lambda recs: _labelled_counts(recs, seconds), table, MINUTE_TRAFFIC, location, quarantine)
+
+
+def _load_traffic(parsed: DataFrame, lines: DataFrame, fields: list[str], traffic: Callable[[DataFrame], DataFrame],
+                  table: str, schema: T.StructType, location: str | None, quarantine: str | None) -> LoadResult:
+    raw = [c for c in RAW_COLUMNS if c in lines.columns]
+    branches: list[Callable[[DataFrame], object]] = [
+        lambda p: write_table(traffic(accepted(p)), table, schema, "truncate", location)
+    ]
+    if quarantine:
+        branches.append(lambda p: write_files(rejected(p, raw), quarantine))
+    return fan_out(keep_raw_for_rejects(parsed.select(*raw, *fields, ERROR), raw), branches)[0]
+
+
+def _labelled_counts(recs: DataFrame, seconds: int) -> DataFrame:
+    counts = count_per_window(recs, "event_time", seconds)
+    return counts.select("page_views", window_label(F.col("window.start")).alias("timestamp"))
+
+
 def minute_traffic(lines: DataFrame, seconds: int = 60) -> DataFrame:
     """Page views per epoch-aligned window, labelled by the window's UTC start."""
-    counts = count_per_window(access_records(lines, strict=True, with_time=True), "event_time", seconds)
-    return counts.select("page_views", window_label(F.col("window.start")).alias("timestamp"))
+    return _labelled_counts(access_records(lines, strict=True, with_time=True), seconds)
 
 
 def small_response_user_traffic(lines: DataFrame, limit: int = SMALL_RESPONSE_LIMIT) -> DataFrame:
@@ -242,13 +272,14 @@ def arrival_lateness(lines: DataFrame) -> DataFrame:
     """Per arrival day: lines with an event time, those that arrived in a later
     hour than their event hour, and the largest such delay in minutes.
 
-    The figures size a streaming watermark: a watermark shorter than the
-    largest delay would drop late lines.
+    The figures size a streaming watermark, which drops no line if it is as
+    long as the largest delay: that to the end of the hour of arrival.
     """
     recs = access_records(lines).select("file_name", parse_iso_time("timestamp").alias("event_time"))
     recs = recs.where(F.col("event_time").isNotNull()).withColumn("_arrival", arrival_hour())
     late = F.col("event_time") < F.col("_arrival")
-    delay = (F.unix_seconds(F.col("_arrival")) - F.unix_seconds(F.col("event_time"))) / 60.0
+    # a line may have arrived as late as the end of its file's hour
+    delay = (F.unix_seconds(F.col("_arrival")) + 3600 - F.unix_seconds(F.col("event_time"))) / 60.0
     return recs.groupBy(F.to_date("_arrival").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(late).alias("late_lines"),
@@ -319,10 +350,10 @@ def total_or_null(values: pd.Series):
     return int(values.sum()) if len(values) else None
 
 
-def user_bytes_with(lines: DataFrame, fn: Callable = total_or_null) -> DataFrame:
-    """Per-user total bytes from a caller's function over the user's values."""
+def user_bytes_with(lines: DataFrame, fn: Callable = total_or_null, merge: Callable = total_or_null) -> DataFrame:
+    """Per-user total bytes from a caller's function over the user's values, its partial results merged by ``merge``."""
     recs = access_records(lines, strict=True)
-    return aggregate_with(recs, ["user_id"], "num_bytes", fn, "total_bytes", "bigint")
+    return aggregate_with(recs, ["user_id"], "num_bytes", fn, merge, "total_bytes", "bigint")
 
 
 # --------------------------------------------------------------------------
@@ -361,15 +392,15 @@ def log_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, tag = start(spark, "user_traffic")
-    res = write_table(user_traffic(_lines(spark, data_dir)), f"rivulet_user_traffic_{tag}", USER_TRAFFIC,
-                      "truncate", f"{out}/user_traffic")
+    res = load_user_traffic(_lines(spark, data_dir), f"rivulet_user_traffic_{tag}", f"{out}/user_traffic",
+                            f"{out}/quarantine")
     return spark.table(res.table)
 
 
 def minute_traffic_job(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
     out, tag = start(spark, "minute_traffic")
-    res = write_table(minute_traffic(_lines(spark, data_dir), seconds), f"rivulet_minute_traffic_{tag}",
-                      MINUTE_TRAFFIC, "truncate", f"{out}/minute_traffic")
+    res = load_minute_traffic(_lines(spark, data_dir), f"rivulet_minute_traffic_{tag}", f"{out}/minute_traffic",
+                              f"{out}/quarantine", seconds)
     return spark.table(res.table)
 
 
@@ -570,7 +601,7 @@ ARRIVAL_LATENESS_SQL = LOG_RECORDS_SQL + r"""
 SELECT CAST(make_timestamp(CAST(arrival_epoch AS BIGINT) * 1000000) AS DATE) AS arrival_date,
        COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE event_epoch < arrival_epoch) AS late_lines,
-       MAX((arrival_epoch - event_epoch) / 60.0) FILTER (WHERE event_epoch < arrival_epoch) AS max_late_minutes
+       MAX((arrival_epoch + 3600 - event_epoch) / 60.0) FILTER (WHERE event_epoch < arrival_epoch) AS max_late_minutes
 FROM arrivals GROUP BY 1
 """
 

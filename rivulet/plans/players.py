@@ -59,7 +59,7 @@ def select_top_players(players: DataFrame, attributes: DataFrame, year: int = 20
     """
     scores = yearly_scores(attributes, weights, year).select("player_api_id", "weighted_score")
     best = top_k(scores, "weighted_score", k)
-    return enrich(players, best, "player_api_id", "inner", right_max_rows=k).select(
+    return enrich(players, best, "player_api_id", "inner").select(
         *SELECTED_PLAYERS.fieldNames()
     )
 
@@ -125,9 +125,7 @@ def attribute_years_with(attributes: DataFrame, fn=split_year) -> DataFrame:
     return map_column(attributes.select("id", "date"), "date", fn, "year_text").select("id", "year_text")
 
 
-def attribute_years(attributes: DataFrame) -> DataFrame:
-    """The native form of ``attribute_years_with(split_year)``."""
-    return attributes.select("id", year_text("date").alias("year_text"))
+
 
 
 # --------------------------------------------------------------------------

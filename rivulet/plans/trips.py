@@ -23,20 +23,20 @@ def sample_table(spark: SparkSession, trips: DataFrame, n: int = 100, ordered: b
                  location: str | None = None, reuse: bool = True) -> DataFrame:
     """Materialise ``n`` trips as a result table and return it read back."""
     sql = (TRIP_SAMPLE_ORDERED_SQL if ordered else TRIP_SAMPLE_SQL).format(n=int(n))
-    name, _ = materialize(spark, sql, "trip_sample", location, reuse, {"bike_trips": trips})
+    name, _ = materialize(spark, sql, {"bike_trips": trips}, "trip_sample", location, reuse)
     return spark.table(name)
 
 
 def reuse_result(spark: SparkSession, trips: DataFrame, sql: str = STATION_TRIPS_SQL,
                  location: str | None = None) -> DataFrame:
     """Run ``sql`` with result reuse; one row: the result table and input bytes read."""
-    name, read = materialize(spark, sql, "station_trips", location, True, {"bike_trips": trips})
+    name, read = materialize(spark, sql, {"bike_trips": trips}, "station_trips", location)
     return spark.createDataFrame([(name, read)], "result_table string, input_bytes bigint")
 
 
 def station_trips(spark: SparkSession, trips: DataFrame, location: str | None = None) -> DataFrame:
     """Trips and mean duration per start station, from the reusable stored result."""
-    name, _ = materialize(spark, STATION_TRIPS_SQL, "station_trips", location, True, {"bike_trips": trips})
+    name, _ = materialize(spark, STATION_TRIPS_SQL, {"bike_trips": trips}, "station_trip_stats", location)
     return spark.table(name)
 
 

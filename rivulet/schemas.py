@@ -113,7 +113,6 @@ FLIGHTS_DECLARED = struct(
 
 AIRLINES_INFERRED = struct(("code", I), ("description", S))
 
-PRODUCTS = struct(("product", S), ("category", S), ("price", S))
 
 PLAYERS = struct(
     ("id", S),
@@ -160,8 +159,6 @@ SELECTED_PLAYERS = struct(
     ("weighted_score", D),
 )
 
-QUARANTINE_LINE = struct(("line_id", L), ("file_name", S), ("line", S), ("error", S))
-QUARANTINE_MESSAGE = struct(("message_id", L), ("publish_time", TS), ("payload", BIN), ("error", S))
 
 
 def ddl(schema: T.StructType) -> str:

@@ -6,15 +6,13 @@ Two things are required of it:
 * the session time zone is UTC, because event times are stored and labelled
   in UTC (``use_utc``);
 * a shared folder for job outputs and streaming checkpoints.  It is taken
-  from ``spark.checkpoint.dir`` so that on a cluster everything lands on the
-  shared file system the cluster names.  Only when that setting is missing
-  (a laptop or a unit test) is a private folder created and registered.
+  from ``spark.checkpoint.dir``; when that is unset, it lies in the
+  warehouse folder, which a cluster shares as well.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,12 +46,12 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; created locally only when unset."""
+    """The cluster's shared checkpoint folder; below the warehouse when unset."""
     path = spark.conf.get(_CHECKPOINT_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="rivulet-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

@@ -14,17 +14,26 @@ rows written, not a second scan.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
-import json
+import io
+import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.schemas import ddl
+from rivulet.session import run_dir
+
+
+# Write modes of ``write_table`` and the overwrite mode of each.
+_OVERWRITE = {"append": None, "truncate": "static", "replace_days": "dynamic"}
 
 
 @dataclass
@@ -58,27 +67,32 @@ def write_table(
     """Create the table if missing, then write ``df`` into it; returns rows written."""
     spark = df.sparkSession
     create_table(spark, name, schema, location, partition_by)
+    if mode not in _OVERWRITE:
+        raise ValueError(f"unknown write mode {mode!r}")
     obs = Observation(f"rows_{abs(hash(name))}")
-    data = _fit(df, schema).observe(obs, F.count(F.lit(1)).alias("rows"))
+    data = _fit(df, schema)
+    partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if partition_by:
+        # gathers each partition's rows in few files, a large partition's in several tasks
+        data = data.hint("rebalance", *partition_by)
+    data = data.observe(obs, F.count(F.lit(1)).alias("rows"))
     if mode == "append":
         data.write.insertInto(name, overwrite=False)
-    elif mode == "truncate":
-        data.write.insertInto(name, overwrite=True)
-    elif mode == "replace_days":
-        # insertInto takes the overwrite mode from the session only; it is
-        # switched for this write and restored afterwards
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(key, "static")
-        spark.conf.set(key, "dynamic")
-        try:
-            data.write.insertInto(name, overwrite=True)
-        finally:
-            spark.conf.set(key, before)
     else:
-        raise ValueError(f"unknown write mode {mode!r}")
+        # written to the table's own folder, where the overwrite mode is an option of this write alone
+        (data.write.mode("overwrite").option("partitionOverwriteMode", _OVERWRITE[mode])
+         .partitionBy(*partition_by).parquet(table_location(spark, name)))
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
     return LoadResult(name, int(obs.get["rows"]))
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder of a catalog table."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+
+
 def write_files(df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = (),
                 **options: str) -> int:
     """Replace a folder of Parquet or CSV files (CSV with a header); returns rows written."""
@@ -110,16 +124,15 @@ def load_files(spark: SparkSession, path: str, name: str, schema: T.StructType |
 def fan_out(df: DataFrame, branches: Sequence[Callable[[DataFrame], object]]) -> list[object]:
     """Feed one input to several write branches; every branch sees every row.
 
-    The input is persisted (memory, spilling to disk) so it is read and
-    parsed once, and released when the branches finish or fail.  Branches
+    The input is written once as Parquet to the shared folder, so it is read
+    and parsed once whatever executors are lost meanwhile.  Branches
     run in the order given; put the raw archive first so that a failing
     later branch still leaves it written.
     """
-    cached = df.persist()
-    try:
-        return [branch(cached) for branch in branches]
-    finally:
-        cached.unpersist()
+    path = run_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    return [branch(staged) for branch in branches]
 
 
 def write_stream(df: DataFrame, name: str, checkpoint: str, schema: T.StructType | None = None,
@@ -145,49 +158,54 @@ def write_stream(df: DataFrame, name: str, checkpoint: str, schema: T.StructType
     return writer.toTable(name)
 
 
-def _input_signature(df: DataFrame, sql: str) -> tuple[str, int] | None:
-    """Hash of the query text and its input files' names, sizes and times.
+# What makes the same statement over the same files give another result.
+_UNREPEATABLE = re.compile(r"current_|now\(|rand|uuid|shuffle\(|LogicalRDD|LocalRelation|JDBCRelation", re.I)
+
+
+def _plan_text(df: DataFrame) -> str:
+    """The analysed plan, without the numbers that differ between equal plans."""
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        df.explain("extended")
+    plan = shown.getvalue().split("== Analyzed Logical Plan ==")[1].split("== Optimized Logical Plan ==")[0]
+    return re.sub(r"#\d+L?|\[id=\d+\]|plan_id=\d+", "", plan)
+
 
-    File metadata is read with the ``binaryFile`` source (content is not
-    read) and folded with an order-free XOR of row hashes, so only one row
-    reaches the driver however many files there are.
+def _input_files(views: Mapping[str, DataFrame]) -> tuple[int, int] | None:
+    """Digest of the files that ``views`` read (names, sizes, times) and their bytes; None if one does not read files.
+
+    Found by a scan of the files' metadata alone, so no list of files reaches the driver.
     """
-    files = df.inputFiles()
-    if not files:
-        return None
-    meta = (
-        df.sparkSession.read.format("binaryFile").load(files)
-        .agg(
-            F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum("length").alias("bytes"),
-        )
-        .first()
-    )
-    digest = hashlib.sha256(json.dumps([sql, meta["h"], meta["n"]]).encode()).hexdigest()[:16]
-    return digest, int(meta["bytes"] or 0)
-
-
-def materialize(spark: SparkSession, sql: str, prefix: str = "result", location: str | None = None,
-                reuse: bool = True, views: Mapping[str, DataFrame] | None = None) -> tuple[str, int]:
-    """Run ``sql`` into a result table; returns ``(table name, input bytes)``.
-
-    The table is named from a hash of the SQL text and its input files
-    (names, sizes, modification times).  While those are unchanged a rerun
-    finds the table and reuses it, reporting 0 input bytes; any change of
-    input gives a new name, so a stale result is never served.  Queries over
-    non-file sources are always recomputed under a fresh name.
+    digest = total = 0
+    for name in sorted(views):
+        try:
+            files = views[name].select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        except AnalysisException:
+            return None
+        row = files.distinct().agg(F.bit_xor(F.xxhash64(F.lit(name), *files.columns)), F.sum("file_size")).first()
+        digest, total = digest ^ (row[0] or 0), total + (row[1] or 0)
+    return digest, total
+
+
+def materialize(spark: SparkSession, sql: str, views: Mapping[str, DataFrame], prefix: str = "result",
+                location: str | None = None, reuse: bool = True) -> tuple[str, int]:
+    """Run ``sql`` over ``views`` into a result table; returns ``(table name, input bytes)``.
+
+    The table is named from a hash of the statement's plan, that of the views
+    included, and of the files the views read (names, sizes, modification
+    times).  While those are unchanged a rerun finds the table and reuses it,
+    reporting 0 input bytes.  A statement that also depends on the time, on
+    chance or on other sources is always run, under a fresh name.
     """
-    for view, frame in (views or {}).items():
+    for view, frame in views.items():
         frame.createOrReplaceTempView(view)
     df = spark.sql(sql)
-    sig = _input_signature(df, sql)
-    if sig is None:
-        import uuid
-
-        name, reuse, total = f"{prefix}_{uuid.uuid4().hex[:16]}", False, 0
+    plan, files = _plan_text(df), _input_files(views)
+    if files is None or _UNREPEATABLE.search(plan) or _UNREPEATABLE.search(sql):
+        name, total, reuse = f"{prefix}_{uuid.uuid4().hex[:16]}", files[1] if files else 0, False
     else:
-        name, total = f"{prefix}_{sig[0]}", sig[1]
+        name = f"{prefix}_{hashlib.sha256(f'{plan} {files[0]}'.encode()).hexdigest()[:16]}"
+        total = files[1]
     if reuse and spark.catalog.tableExists(name):
         return name, 0
     writer = df.write.mode("overwrite").format("parquet")

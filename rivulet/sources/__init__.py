@@ -6,7 +6,6 @@ from rivulet.sources.readers import (
     read_messages,
     read_parquet,
     read_table,
-    stream_csv,
     stream_lines,
     stream_parquet,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "read_messages",
     "read_parquet",
     "read_table",
-    "stream_csv",
     "stream_lines",
     "stream_parquet",
 ]

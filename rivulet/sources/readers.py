@@ -42,25 +42,9 @@ def read_csv(
     return reader.csv(path)
 
 
-def read_parquet(spark: SparkSession, path: str | list[str], spread: bool = False) -> DataFrame:
-    """Parquet files; with ``spread``, see ``spread_small_input``."""
-    df = spark.read.parquet(*([path] if isinstance(path, str) else path))
-    return spread_small_input(df) if spread else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that splits into fewer tasks than the cluster has cores.
-
-    A table stored as one or two large row groups is read by one or two
-    tasks, which then parse every record alone.  Such inputs are dealt out
-    round-robin over all cores first.  A large input already splits into
-    more tasks than there are cores and is left as it is, so this never adds
-    a shuffle to a big job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def read_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Parquet files."""
+    return spark.read.parquet(*([path] if isinstance(path, str) else path))
 
 
 def read_table(spark: SparkSession, name: str, format: str | None = None, **options: str) -> DataFrame:
@@ -82,14 +66,6 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.load(path)
 
 
-def stream_csv(spark: SparkSession, path: str, schema: T.StructType,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.format("csv").schema(schema).option("header", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files under ``path`` as a stream."""

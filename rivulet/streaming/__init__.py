@@ -7,6 +7,6 @@ the file sinks commit exactly once, so no file's rows are lost or repeated.
 
 Appending jobs write to a catalog table through the file sink.  Running
 aggregates (per minute, per user) keep their counts in the state store with
-no watermark, so late records still count; the current result replaces the
-target table after each micro-batch.
+no watermark, so late records still count; each micro-batch appends the rows
+it changed, and a view shows the latest row of every key.
 """

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.sinks.tables import create_table, write_stream, write_table
+from rivulet.sinks.tables import create_table, table_location, write_stream
 from rivulet.sources.readers import stream_parquet
 
 
@@ -32,23 +32,40 @@ def append_files(df: DataFrame, path: str, checkpoint: str, available_now: bool
     return writer.start(path)
 
 
-def current_result_stream(agg: DataFrame, table: str, schema: T.StructType, checkpoint: str, location: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep ``table`` equal to a running aggregate's current result.
+def batches_table(spark: SparkSession, view: str, schema: T.StructType, location: str, select: str) -> str:
+    """Create the table ``<view>_batches``, partitioned by micro-batch, and ``view`` as ``select`` over it."""
+    table = f"{view}_batches"
+    create_table(spark, table, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]), location, ["batch_id"])
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {select.format(table=table)}")
+    return table
 
-    The aggregate runs in complete mode from the state store; after every
-    micro-batch its result replaces the table's rows.
-    """
-    spark = agg.sparkSession
-    create_table(spark, table, schema, location)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, table, schema, "truncate")
+def write_batch(rows: DataFrame, table: str, schema: T.StructType, batch_id: int) -> None:
+    """Write a micro-batch as its own partition; a retry replaces it, so nothing is added twice."""
+    spark = rows.sparkSession
+    rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{table_location(spark, table)}/batch_id={batch_id}")
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
+    spark.catalog.refreshTable(table)
 
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+
+def run_batches(df: DataFrame, mode: str, checkpoint: str, write: Callable[[DataFrame, int], None],
+                available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def current_result_stream(agg: DataFrame, keys: Sequence[str], view: str, schema: T.StructType, checkpoint: str,
+                          location: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``view`` equal to a running aggregate's current result.
+
+    Each micro-batch appends the rows it changed; the view shows the latest
+    row of every key.  Readers never see a half-written result.
+    """
+    rows = ", ".join(f"`{c}`" for c in schema.fieldNames())
+    table = batches_table(agg.sparkSession, view, schema, location, (
+        f"SELECT latest.* FROM (SELECT max_by(struct({rows}), batch_id) AS latest FROM {{table}} "
+        f"GROUP BY {', '.join(f'`{k}`' for k in keys)})"))
+    return run_batches(agg, "update", checkpoint, lambda rows, i: write_batch(rows, table, schema, i), available_now)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

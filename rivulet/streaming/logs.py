@@ -44,14 +44,14 @@ def minute_traffic_stream(lines: DataFrame, table: str, location: str, checkpoin
         F.count(F.lit(1)).alias("page_views")
     )
     out = agg.select("page_views", window_label(F.col("window.start")).alias("timestamp"))
-    return current_result_stream(out, table, MINUTE_TRAFFIC, checkpoint, location, available_now)
+    return current_result_stream(out, ["timestamp"], table, MINUTE_TRAFFIC, checkpoint, location, available_now)
 
 
 def user_traffic_stream(lines: DataFrame, table: str, location: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep the per-user table current."""
     agg = traffic_stats(access_records(lines, strict=True), ["user_id"])
-    return current_result_stream(agg, table, USER_TRAFFIC, checkpoint, location, available_now)
+    return current_result_stream(agg, ["user_id"], table, USER_TRAFFIC, checkpoint, location, available_now)
 
 
 # --------------------------------------------------------------------------

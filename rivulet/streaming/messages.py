@@ -17,9 +17,12 @@ from rivulet.schemas import FLAGGED_MESSAGE, struct
 from rivulet.streaming.common import (
     append_files,
     append_stream,
+    batches_table,
     current_result_stream,
+    run_batches,
     run_to_end,
     stream_table_files,
+    write_batch,
 )
 
 PAYLOADS = struct(("message_id", T.LongType()), ("publish_time", T.TimestampType()), ("payload", T.BinaryType()))
@@ -30,30 +33,40 @@ FLAGGED_PER_MINUTE = struct(("minute", T.TimestampType()), ("messages", T.LongTy
 
 def flag_message_stream(payloads: DataFrame, table: str, location: str, checkpoint: str,
                         quarantine: str | None = None, words: Sequence[str] = DEFAULT_WORDS,
-                        dedup_horizon: str | None = None, available_now: bool = True) -> list[StreamingQuery]:
-    """Decode, parse, flag and append every accepted message; quarantine the rest.
-
-    With ``dedup_horizon`` (e.g. ``"14 days"``) a redelivered message id is
-    appended once: redeliveries repeat the original publish time, so ids are
-    remembered until the publish-time watermark passes them by the horizon,
-    which bounds the state.
-    """
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Decode, parse, flag and append every accepted message; quarantine the rest."""
     parsed = parse_messages(payloads)
-    if dedup_horizon:
-        msgs = flag(
-            parsed.withWatermark("publish_time", dedup_horizon).dropDuplicatesWithinWatermark(["message_id"]),
-            words, keep=["message_id"],
-        )
-        schema = DEDUP_MESSAGE
-    else:
-        msgs, schema = flag(parsed, words), FLAGGED_MESSAGE
-    queries = [append_stream(msgs, table, schema, f"{checkpoint}/table", location, available_now=available_now)]
+    queries = [append_stream(flag(parsed, words), table, FLAGGED_MESSAGE, f"{checkpoint}/table", location,
+                             available_now=available_now)]
     if quarantine:
         queries.append(append_files(rejected(parsed, RAW_COLUMNS), quarantine, f"{checkpoint}/quarantine",
                                     available_now))
     return queries
 
 
+def flag_message_once_stream(payloads: DataFrame, view: str, location: str, checkpoint: str,
+                             words: Sequence[str] = DEFAULT_WORDS, available_now: bool = True) -> StreamingQuery:
+    """As ``flag_message_stream``, with each message_id appended once however often and late it is redelivered.
+
+    Redeliveries repeat the publish time, so a micro-batch is compared only
+    with stored messages of the same span of publish times; these are found
+    by the statistics of the stored files.
+    """
+    msgs = flag(parse_messages(payloads), words, keep=["message_id", "publish_time"])
+    columns = ", ".join(f"`{c}`" for c in DEDUP_MESSAGE.fieldNames())
+    schema = struct(*[(f.name, f.dataType) for f in DEDUP_MESSAGE.fields], ("publish_time", T.TimestampType()))
+    table = batches_table(payloads.sparkSession, view, schema, location, f"SELECT {columns} FROM {{table}}")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min("publish_time").alias("low"), F.max("publish_time").alias("high")).first()
+        stored = batch.sparkSession.table(table).where(
+            (F.col("batch_id") != batch_id) & F.col("publish_time").between(F.lit(span.low), F.lit(span.high)))
+        new = batch.dropDuplicates(["message_id"]).join(stored.select("message_id"), "message_id", "left_anti")
+        write_batch(new, table, schema, batch_id)
+
+    return run_batches(msgs, "append", checkpoint, append_new, available_now)
+
+
 def flagged_per_minute_stream(payloads: DataFrame, table: str, location: str, checkpoint: str,
                               words: Sequence[str] = DEFAULT_WORDS, available_now: bool = True) -> StreamingQuery:
     """Keep per-minute message and flagged counts current; late messages count."""
@@ -62,7 +75,7 @@ def flagged_per_minute_stream(payloads: DataFrame, table: str, location: str, ch
         F.count(F.lit(1)).alias("messages"), F.count_if("flagged").alias("flagged_messages")
     )
     out = agg.select(F.col("w.start").alias("minute"), "messages", "flagged_messages")
-    return current_result_stream(out, table, FLAGGED_PER_MINUTE, checkpoint, location, available_now)
+    return current_result_stream(out, ["minute"], table, FLAGGED_PER_MINUTE, checkpoint, location, available_now)
 
 
 # --------------------------------------------------------------------------
@@ -84,8 +97,7 @@ def message_flagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_flagging_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, tag = start(spark, "message_flagging_dedup")
     table = f"rivulet_flagged_messages_dedup_{tag}"
-    run_to_end(*flag_message_stream(_source(spark, data_dir), table, f"{out}/table", f"{out}/checkpoint",
-                                    dedup_horizon="14 days"))
+    run_to_end(flag_message_once_stream(_source(spark, data_dir), table, f"{out}/table", f"{out}/checkpoint"))
     return spark.table(table)
 
 

@@ -43,7 +43,7 @@ def status_per_minute_stream(lines: DataFrame, table: str, location: str, checkp
         F.count(F.lit(1)).alias("points")
     )
     out = agg.select(F.col("w.start").alias("minute"), "ride_status", "points")
-    return current_result_stream(out, table, STATUS_PER_MINUTE, checkpoint, location, available_now)
+    return current_result_stream(out, ["minute", "ride_status"], table, STATUS_PER_MINUTE, checkpoint, location, available_now)
 
 
 # --------------------------------------------------------------------------

@@ -152,7 +152,7 @@ def test_arrival_lateness(spark, sf001):
             arr = int(a.replace(tzinfo=dt.timezone.utc).timestamp())
             if epoch[r["line_id"]] < arr:
                 e[1] += 1
-                m = (arr - epoch[r["line_id"]]) / 60.0
+                m = (arr + 3600 - epoch[r["line_id"]]) / 60.0
                 e[2] = m if e[2] is None else max(e[2], m)
     got = {r.arrival_date: [r.lines, r.late_lines, r.max_late_minutes] for r in logs.log_arrival_lateness_job(spark, sf001).collect()}
     assert got.keys() == expect.keys()
@@ -160,3 +160,31 @@ def test_arrival_lateness(spark, sf001):
         assert got[k][:2] == v[:2] and (v[2] is None) == (got[k][2] is None)
         assert v[2] is None or abs(got[k][2] - v[2]) < 1e-6
     assert sum(v[1] for v in expect.values()) > 0
+
+
+def test_traffic_loads_account_for_every_line(spark, odd, tmp_path):
+    lines = spark.read.parquet(f"{odd}/web_log_lines.parquet")
+    for load in (logs.load_user_traffic, logs.load_minute_traffic):
+        name = load.__name__
+        load(lines, f"t_{name}", str(tmp_path / name), str(tmp_path / f"{name}_rejected"))
+        rejected = spark.read.parquet(str(tmp_path / f"{name}_rejected"))
+        views = spark.table(f"t_{name}").agg(F.sum("page_views")).first()[0]
+        assert views + rejected.count() == lines.count() and rejected.where("error IS NULL OR line IS NULL").count() == 0
+
+
+def test_traffic_by_hand(spark):
+    # made-up log lines of two users, one of them without bytes, and a line without all keys
+    line = ('{{"ip":null,"user_id":"{}","lat":null,"lng":null,"timestamp":"{}","http_request":null,'
+            '"http_response":200,"num_bytes":{},"user_agent":null}}')
+    rows = [line.format("a", "2026-03-01T00:00:59.9Z", 5), line.format("a", "2026-03-01T02:01:00+02:00", '"7"'),
+            line.format("b", "2026-03-01T00:01:59Z", "null"), '{"user_id":"a","num_bytes":9}']
+    df = spark.createDataFrame([(x,) for x in rows], "line string")
+    assert sorted(tuple(r) for r in logs.user_traffic(df).collect()) == [("a", 2, 12, 7, 5), ("b", 1, None, None, None)]
+    assert sorted(tuple(r) for r in logs.minute_traffic(df).collect()) == [(1, "2026-03-01T00:00:00"), (2, "2026-03-01T00:01:00")]
+
+
+def test_lateness_covers_the_whole_hour_of_arrival(spark):
+    # made-up: written at 01:50, arrived between 03:00 and 04:00, so up to 130 minutes late
+    df = spark.createDataFrame([(1, "logs/2026/03/01/node-1/access-03.jsonl", '{"timestamp":"2026-03-01T01:50:00Z"}')],
+                               "line_id long, file_name string, line string")
+    assert logs.arrival_lateness(df).first().max_late_minutes == 130

@@ -27,11 +27,9 @@ def _frame(spark, parts=7):
     return spark.createDataFrame(rows, "id int, g string, v int").repartition(parts), rows
 
 
-@pytest.mark.parametrize("small_rows", [0, 10_000], ids=["skew_safe_plan", "one_window_plan"])
-def test_rank_with_running_stats_matches_brute_force(spark, small_rows):
+def test_rank_with_running_stats_matches_brute_force(spark):
     df, rows = _frame(spark)
-    out = rank_with_running_stats(df, ["g"], "v", rank="r", min_of="v", max_of="v", avg_of="v",
-                                  small_rows=small_rows).collect()
+    out = rank_with_running_stats(df, ["g"], "v", rank="r", min_of="v", max_of="v", avg_of="v").collect()
     assert len(out) == len(rows)
     groups = {}
     for _, g, v in rows:
@@ -71,11 +69,17 @@ def test_aggregate_with_is_exact_above_2_53(spark):
     big = 2 ** 60
     df = spark.createDataFrame([("u", big), ("u", 3), ("u", None), ("w", None), (None, 1)],
                                "k string, x bigint").repartition(3)
-    got = {r.k: r.t for r in aggregate_with(df, ["k"], "x", lambda s: int(s.sum()) if len(s) else None, "t")
-           .collect()}
+    total = lambda s: int(s.sum()) if len(s) else None
+    got = {r.k: r.t for r in aggregate_with(df, ["k"], "x", total, total, "t").collect()}
     assert got == {"u": big + 3, "w": None, None: 1}
 
 
+def test_aggregate_with_counts_over_partitions(spark):
+    df = spark.range(500).selectExpr("id % 2 AS k", "id AS x").repartition(7)
+    got = {r.k: r.n for r in aggregate_with(df, ["k"], "x", len, lambda s: int(s.sum()), "n").collect()}
+    assert got == {0: 250, 1: 250}
+
+
 def test_map_column(spark):
     df = spark.createDataFrame([("2016-02-01",), (None,), ("2016/03/18",)], "d string")
     got = [r.y for r in map_column(df, "d", lambda d: None if d is None else d.split("-")[0], "y").collect()]
@@ -180,13 +184,11 @@ def test_map_records_drops_and_keeps_exact_integers(spark):
 
 
 def test_running_stats_with_many_distinct_values_in_a_hot_group(spark):
-    # small_rows=0 forces the skew-safe plan on this small input
     rng = random.Random(11)
     rows = [(i, "hot" if i % 4 else rng.choice(["a", None]), rng.choice([None] + list(range(400))))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "id int, g string, v int").repartition(5)
-    out = rank_with_running_stats(df, ["g"], "v", rank="r", min_of="v", max_of="v", avg_of="v",
-                                  small_rows=0).collect()
+    out = rank_with_running_stats(df, ["g"], "v", rank="r", min_of="v", max_of="v", avg_of="v").collect()
     assert len(out) == len(rows)
     import bisect
 
@@ -209,8 +211,22 @@ def test_running_stats_with_many_distinct_values_in_a_hot_group(spark):
     assert all(s == set(range(1, len(groups[g]) + 1)) for g, s in seen.items())
 
 
-def test_text_after_the_object_is_rejected(spark):
-    # made-up lines: a valid object, one with trailing text, one with trailing blanks
-    df = spark.createDataFrame([(0, '{"ip": "1"}'), (1, '{"ip": "1"} junk'), (2, '{"ip": "1"} \r')], "line_id int, line string")
-    errors = {r.line_id: r._error for r in parse_json(df, ACCESS_LOG).collect()}
-    assert errors[0] is None and errors[1] == "not a JSON object" and errors[2] is None
+def test_only_one_whole_object_with_whole_numbers_is_accepted(spark):
+    # made-up lines
+    lines = {'{"ip": "1"}': None, '{"ip": "1"} \r': None, '{"ip": "1", "num_bytes": "87"}': None, "{}": None,
+             '{"ip": "1"} junk': "not a JSON object", '{"ip": "1"} {"ip": "2"}': "not a JSON object",
+             '{"ip": "1"},{"ip": "2"}': "not a JSON object", "": "not a JSON object", "[1]": "not a JSON object",
+             "null": "not a JSON object", "7": "not a JSON object", '{"ip": "1"': "not a JSON object",
+             '[{"ip": "1"}]': "not a JSON object",
+             '{"num_bytes": "87\\n"}': "num_bytes is not a valid bigint"}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r.line: r._error for r in parse_json(df, ACCESS_LOG).collect()} == lines
+
+
+def test_line_break_in_a_number_field_is_rejected(spark):
+    from rivulet.operators.records import parse_delimited
+
+    # made-up lines: the second ends in a carriage return, the third has a line break in an extra field
+    df = spark.createDataFrame([("1,2",), ("1,2\r",), ("1,2,x\ny",)], "line string")
+    errors = [r._error for r in parse_delimited(df, struct(("a", T.LongType()), ("b", T.LongType()))).collect()]
+    assert errors[0] is None and errors[1] and errors[2] is None

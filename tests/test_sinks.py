@@ -94,14 +94,38 @@ def test_result_reuse_and_invalidation(spark, tmp_path):
     spark.range(50).selectExpr("id AS trip_id", "id % 5 AS start_station_id").write.parquet(src)
     df = spark.read.parquet(src)
     sql = "SELECT start_station_id, COUNT(*) AS n FROM bike_trips GROUP BY start_station_id"
-    n1, b1 = materialize(spark, sql, "reuse_test", str(tmp_path / "results"), views={"bike_trips": df})
-    n2, b2 = materialize(spark, sql, "reuse_test", str(tmp_path / "results"), views={"bike_trips": df})
+    n1, b1 = materialize(spark, sql, {"bike_trips": df}, "reuse_test", str(tmp_path / "results"))
+    n2, b2 = materialize(spark, sql, {"bike_trips": df}, "reuse_test", str(tmp_path / "results"))
     assert n1 == n2 and b1 > 0 and b2 == 0
     spark.range(10).selectExpr("id AS trip_id", "id % 5 AS start_station_id").write.mode("append").parquet(src)
     df = spark.read.parquet(src)
-    n3, b3 = materialize(spark, sql, "reuse_test", str(tmp_path / "results"), views={"bike_trips": df})
+    n3, b3 = materialize(spark, sql, {"bike_trips": df}, "reuse_test", str(tmp_path / "results"))
     assert n3 != n1 and b3 > b1
     assert spark.table(n3).agg(F.sum("n")).first()[0] == 60
+    # the same statement and files behind a filtered view are another result
+    n4, _ = materialize(spark, sql, {"bike_trips": df.where("trip_id < 5")}, "reuse_test", str(tmp_path / "results"))
+    assert n4 != n3 and spark.table(n4).agg(F.sum("n")).first()[0] == 10
+    n5, b5 = materialize(spark, sql + " HAVING current_date() IS NOT NULL", {"bike_trips": df}, "reuse_test",
+                         str(tmp_path / "results"))
+    n6, b6 = materialize(spark, sql + " HAVING current_date() IS NOT NULL", {"bike_trips": df}, "reuse_test",
+                         str(tmp_path / "results"))
+    assert n5 != n6 and b5 == b6 > 0
+
+
+def test_truncate_clears_all_partitions_in_a_dynamic_session(spark, tmp_path):
+    schema = T.StructType([T.StructField("v", T.LongType()), T.StructField("day", T.StringType())])
+    rows = lambda *r: spark.createDataFrame(r, schema)
+    write = lambda df, mode: write_table(df, "t_modes", schema, mode, str(tmp_path / "modes"), ["day"])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write(rows((1, "a"), (2, "b")), "truncate")
+        write(rows((3, "c")), "truncate")
+        assert [tuple(r) for r in spark.table("t_modes").collect()] == [(3, "c")]
+        write(rows((4, "d")), "append")
+        write(rows((5, "c")), "replace_days")
+        assert sorted(tuple(r) for r in spark.table("t_modes").collect()) == [(4, "d"), (5, "c")]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
 def test_trip_samples(spark, sf001):

@@ -72,8 +72,7 @@ def test_message_restart_and_dedup(spark, sf001, tmp_path):
         run_to_end(*smsg.flag_message_stream(src, "test_msg_stream", str(tmp_path / "t"), str(tmp_path / "ck"),
                                              str(tmp_path / "q")))
         src = spark.readStream.schema(smsg.PAYLOADS).parquet(str(landing))
-        run_to_end(*smsg.flag_message_stream(src, "test_msg_dedup", str(tmp_path / "d"), str(tmp_path / "dck"),
-                                             dedup_horizon="14 days"))
+        run_to_end(smsg.flag_message_once_stream(src, "test_msg_dedup", str(tmp_path / "d"), str(tmp_path / "dck")))
         src = spark.readStream.schema(smsg.PAYLOADS).parquet(str(landing))
         run_to_end(smsg.flagged_per_minute_stream(src, "test_msg_minute", str(tmp_path / "m"), str(tmp_path / "mck")))
     payloads = spark.read.parquet(f"{sf001}/message_payloads.parquet")
@@ -113,3 +112,33 @@ def test_read_messages_from_a_landing_folder(spark, sf001, tmp_path):
     run_to_end(*smsg.flag_message_stream(src, "test_msg_landing", str(tmp_path / "t"), str(tmp_path / "ck")))
     payloads = spark.read.parquet(f"{sf001}/message_payloads.parquet")
     assert rows_of(spark.table("test_msg_landing")) == rows_of(messages.flag_messages(payloads))
+
+
+def test_every_message_once_whatever_the_order(spark, odd, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table = pq.read_table(f"{odd}/message_payloads.parquet")
+    size = -(-table.num_rows // 4)
+    for i in range(4):  # one file for each micro-batch, with a restart after the second
+        pq.write_table(table.slice(i * size, size), landing / f"part-{i}.parquet")
+        if i % 2:
+            src = spark.readStream.schema(smsg.PAYLOADS).option("maxFilesPerTrigger", "1").parquet(str(landing))
+            run_to_end(smsg.flag_message_once_stream(src, "test_msg_once", str(tmp_path / "t"), str(tmp_path / "ck")))
+    payloads = spark.read.parquet(f"{odd}/message_payloads.parquet")
+    ids = messages.flag(messages.parse_messages(payloads), keep=["message_id"]).select("message_id").distinct()
+    assert rows_of(spark.table("test_msg_once").select("message_id")) == rows_of(ids)
+
+
+def test_small_batch_changes_only_its_keys(spark, tmp_path):
+    # made-up log lines: the second file touches one user of three
+    line = ('{{"ip":null,"user_id":"{}","lat":null,"lng":null,"timestamp":null,"http_request":null,'
+            '"http_response":null,"num_bytes":{},"user_agent":null}}')
+    landing = str(tmp_path / "landing")
+    for users in (("a", "b", "c"), ("b",)):
+        rows = [(i, "f", line.format(u, 5)) for i, u in enumerate(users)]
+        spark.createDataFrame(rows, LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        src = spark.readStream.schema(LINES_SCHEMA).parquet(landing)
+        run_to_end(slogs.user_traffic_stream(src, "test_user_changes", str(tmp_path / "t"), str(tmp_path / "ck")))
+    assert sorted((r.user_id, r.page_views, r.total_bytes) for r in spark.table("test_user_changes").collect()) == [
+        ("a", 1, 5), ("b", 2, 10), ("c", 1, 5)]
+    assert spark.table("test_user_changes_batches").groupBy("batch_id").count().orderBy("batch_id").collect()[-1]["count"] == 1
