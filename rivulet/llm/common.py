@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,18 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(LOWER).split() if text else []
 
 
+def remembered(key: str, make: Callable[[], object]) -> object:
+    """What ``make`` gives, kept for all later tasks of the same Python worker.
+
+    It hangs on the interpreter because functions may reach workers by value,
+    each task then getting its own copy of a module's variables.
+    """
+    memory = sys.__dict__.setdefault("_rivulet_memory", {})
+    if key not in memory:
+        memory[key] = make()
+    return memory[key]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer's file; tasks receive the content, so only the driver needs the folder.
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rivulet.llm.common import stored, table, tokenizer_file
+from rivulet.llm.common import remembered, stored, table, tokenizer_file
 
 END_ID = 1  # closes every document
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
@@ -57,21 +56,15 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
 
 
-@lru_cache(maxsize=1)
-def word_ids(tokenizer_json: str) -> WordIds:
-    """One for all tasks of a Python worker, which so remembers the words of earlier ones."""
-    return WordIds(tokenizer_json)
-
-
 def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut them into pieces of at most ``capacity`` tokens.
 
     Each piece also gets its task and its place among that task's pieces of equal length.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    spec, digest = docs.sparkSession.sparkContext.broadcast(tokenizer_json), zlib.crc32(tokenizer_json.encode())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = word_ids(spec.value)
+        vocabulary = remembered(f"word ids {digest}", lambda: WordIds(spec.value))
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:

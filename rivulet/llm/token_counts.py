@@ -12,15 +12,15 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import table, tokenizer_file
+from rivulet.llm.common import remembered, table, tokenizer_file
 
 # How byte-level BPE vocabularies of this family cut a text before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -112,22 +112,16 @@ class TokenCounter:
         return sum(map(self.count_plain, parts)) + len(parts) - 1
 
 
-@lru_cache(maxsize=1)
-def token_counter(tokenizer_json: str) -> TokenCounter:
-    """One for all tasks of a Python worker, which so remembers the pieces of earlier ones."""
-    return TokenCounter(tokenizer_json)
-
-
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): UTF-8 bytes, tokens, and whether tokens exceed ``limit``.
 
     A null text counts as empty: no bytes, no tokens.  Repeated rows are
     counted each; other columns are ignored.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    spec, digest = docs.sparkSession.sparkContext.broadcast(tokenizer_json), zlib.crc32(tokenizer_json.encode())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = token_counter(spec.value)
+        counter = remembered(f"token counter {digest}", lambda: TokenCounter(spec.value))
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_bytes": batch.n_bytes,
                                 "n_tokens": [counter.count(t) for t in batch.text]})
