@@ -138,15 +138,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
 
     Rows equal in doc_id and text count as one row; a null doc_id comes last in its class.
     """
-    key = F.xxhash64("text").alias("_text")
-    fps = stored(with_fingerprint(docs.withColumn("_text", key), shingle, ("doc_id", "_text")), "simhash", "fingerprints")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_text")).alias("first")
+    key = F.xxhash64("text").alias("_text_hash_")
+    fps = stored(with_fingerprint(docs.withColumn("_text_hash_", key), shingle, ("doc_id", "_text_hash_")), "simhash", "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_text_hash_")).alias("first")
     classes = near_duplicates(fps, distance)
     kept = (fps.groupBy("fp").agg(first).join(classes, "fp").groupBy("root").agg(F.min("first").alias("first"))
-            .select(F.col("first.doc_id").alias("_id"), F.col("first._text").alias("_kept_text")))
-    rows = docs.withColumn("_text", key)
-    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_kept_text")), "left_semi")
-            .dropDuplicates(["doc_id", "_text"]).select(*[docs[c] for c in docs.columns]))
+            .select(F.col("first.doc_id").alias("_kept_id_"), F.col("first._text_hash_").alias("_kept_text_hash_")))
+    rows = docs.withColumn("_text_hash_", key)
+    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id_")) & (F.col("_text_hash_") == F.col("_kept_text_hash_")), "left_semi")
+            .dropDuplicates(["doc_id", "_text_hash_"]).select(*[docs[c] for c in docs.columns]))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
