@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import stored, table
 
 PROJECTIONS = 32
-COLLISIONS = 22  # windows that must hold a vector before it is verified
+COLLISIONS = 24  # windows that must hold a vector before it is verified
 WINDOW = 1.4  # half a window's width, in radii
-WIDEN = 1.3  # from one radius to the next
+WIDEN = 1.4  # from one radius to the next
 NEAR = 1.2  # radii within which a window's vectors are found nearly always
-FIRST_RADIUS = 0.05
+FIRST_RADIUS = 0.3
 
 
 class Block:
@@ -34,6 +34,7 @@ class Block:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, seed: int = 7):
         self.ids, self.vectors, self.longest = ids, vectors, longest
         scaled = vectors / longest
+        self.rough = scaled.astype(np.float32)  # tells which vectors are worth an exact product
         rest = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, PROJECTIONS))
         places = (np.column_stack([scaled, rest]) @ self.lines).T
@@ -43,22 +44,28 @@ class Block:
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best k ids found and their inner products, best first."""
         norm = np.linalg.norm(query)
-        centre = (query / norm) @ self.lines[:-1]
+        unit = query / norm
+        centre, rough_unit = unit @ self.lines[:-1], unit.astype(np.float32)
+        slack = 4e-7 * len(query)  # more than single precision can be wrong by
         size = len(self.ids)
-        hits = np.zeros(size, np.uint8)
+        hits = np.zeros(size, np.int64)
         done = self.ids == query_id  # verified, or the query's own row
         low = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre)])
         high, radius = low.copy(), FIRST_RADIUS
         ids, scores = np.empty(0, np.int64), np.empty(0)
         while True:
+            opened = []
             for j in range(PROJECTIONS):
                 a, b = np.searchsorted(self.places[j], (centre[j] - WINDOW * radius, centre[j] + WINDOW * radius))
-                hits[self.order[j, a:low[j]]] += 1
-                hits[self.order[j, high[j]:b]] += 1
+                opened += [self.order[j, a:low[j]], self.order[j, high[j]:b]]
                 low[j], high[j] = a, b
+            hits += np.bincount(np.concatenate(opened), minlength=size)
             new = np.flatnonzero((hits >= COLLISIONS) & ~done)
             if len(new):
                 done[new] = True
+                if len(new) > k:
+                    rough = self.rough[new] @ rough_unit
+                    new = new[rough >= np.partition(rough, -k)[-k] - slack]
                 ids = np.concatenate([ids, self.ids[new]])
                 scores = np.concatenate([scores, self.vectors[new] @ query])
                 best = np.lexsort((ids, -scores))[:k]
