@@ -238,6 +238,34 @@ def user_request_ranking(lines: DataFrame) -> DataFrame:
     return ranked.select("line_id", "user_id", "num_bytes", "request_rank", "min_bytes", "max_bytes", "avg_bytes")
 
 
+def user_sessions(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per user: sessions of page views, a new one after ``gap_seconds`` without a view.
+
+    Views are joined into sessions within each day first and these across
+    days after, so a user with a large share of all lines is spread over days
+    and leaves only a few rows of each.
+    """
+    recs = access_records(lines, strict=True, with_time=True).withColumn("day", F.to_date("event_time"))
+    seconds = recs.groupBy("user_id", "day", F.col("event_time").alias("start"), F.col("event_time").alias("end")).agg(
+        F.count(F.lit(1)).alias("views"), F.sum("num_bytes").alias("bytes"))
+    within_days = _join_close(seconds, ["user_id", "day"], gap_seconds)
+    return _join_close(within_days, ["user_id"], gap_seconds).select(
+        "user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
+        (F.unix_seconds("end") - F.unix_seconds("start")).alias("duration_seconds"),
+        F.col("views").alias("page_views"), F.col("bytes").alias("total_bytes"))
+
+
+def _join_close(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join the spans (start, end, views, bytes) of each key that are less than ``gap_seconds`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    pause = F.unix_seconds("start") - F.unix_seconds(F.lag("end").over(in_order))
+    numbered = spans.withColumn("_new", F.when(pause >= gap_seconds, 1).otherwise(0)).withColumn(
+        "_session", F.sum("_new").over(in_order))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("views").alias("views"),
+        F.sum("bytes").alias("bytes")).drop("_session")
+
+
 def minute_unique_users(lines: DataFrame, seconds: int = 60, rsd: float = 0.02) -> DataFrame:
     recs = access_records(lines, strict=True, with_time=True).withColumn(
         "minute", F.window("event_time", f"{seconds} seconds").start
@@ -432,6 +460,10 @@ def user_request_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_request_ranking(_lines(spark, data_dir))
 
 
+def user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_sessions(_lines(spark, data_dir))
+
+
 def minute_unique_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return minute_unique_users(_lines(spark, data_dir))
 

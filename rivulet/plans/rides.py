@@ -11,7 +11,7 @@ next UTC day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import records_to_json
@@ -23,6 +23,7 @@ from rivulet.schemas import RIDE_FIELDS, RIDE_POINT, RIDE_POINT_BY_DAY
 from rivulet.sinks.tables import LoadResult, fan_out, write_files, write_table
 
 RAW_COLUMNS = ["line_id", "file_name", "line"]
+EARTH_RADIUS_KM = 6371.0
 
 
 def parse_rides(lines: DataFrame, source: str = "line") -> DataFrame:
@@ -100,6 +101,34 @@ def daily_rides(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     return approx_distinct(pts, ["event_date"], "ride_id", "rides", rsd)
 
 
+def ride_speed_outliers(lines: DataFrame, limit_kmh: float = 100.0) -> DataFrame:
+    """Points that are farther from their ride's previous point than ``limit_kmh`` allows in the time between.
+
+    Lines equal in ride, index, place and time are one point.  A ride's points
+    are compared within each day, the first of a day with the last of the day
+    before, so a very long ride is not one task.
+    """
+    order = ["timestamp", "point_idx", "latitude", "longitude"]
+    points = (accepted(parse_rides(lines)).dropna(subset=["ride_id", *order])
+              .where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+              .groupBy("ride_id", *order).agg(F.min("line_id").alias("line_id")).withColumn("_day", F.to_date("timestamp")))
+    point = F.struct(*order)
+    last = points.groupBy("ride_id", "_day").agg(F.max(point).alias("_last"))
+    before = last.select("ride_id", "_day", F.lag("_last").over(Window.partitionBy("ride_id").orderBy("_day")).alias("_before"))
+    previous = F.lag(point).over(Window.partitionBy("ride_id", "_day").orderBy(*order))
+    pairs = (points.withColumn("_previous", previous).join(before, ["ride_id", "_day"])
+             .withColumn("_previous", F.coalesce("_previous", "_before")).where("_previous IS NOT NULL"))
+    micros = F.unix_micros("timestamp") - F.unix_micros("_previous.timestamp")
+    a, b = F.radians("_previous.latitude"), F.radians("latitude")
+    half = (F.pow(F.sin((b - a) / 2), 2)
+            + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(F.col("longitude") - F.col("_previous.longitude")) / 2), 2))
+    moved = pairs.withColumns({"distance_km": 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half))),
+                               "seconds": micros / 1e6})
+    return moved.where(F.col("distance_km") > limit_kmh * F.col("seconds") / 3600).select(
+        "line_id", "ride_id", "point_idx", "timestamp", "distance_km", "seconds",
+        F.when(F.col("seconds") > 0, F.col("distance_km") * 3600 / F.col("seconds")).alias("speed_kmh"))
+
+
 def ride_fares(lines: DataFrame) -> DataFrame:
     """Per ride: pickup and dropoff time, minutes between them, and the fare
     as the dropoff meter reading less the pickup meter reading.
@@ -169,6 +198,10 @@ def daily_rides_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_rides(_lines(spark, data_dir))
 
 
+def ride_speed_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ride_speed_outliers(read_table_file(spark, data_dir, "ride_point_lines"))
+
+
 def ride_fares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_fares(_lines(spark, data_dir))
 

@@ -188,3 +188,22 @@ def test_lateness_covers_the_whole_hour_of_arrival(spark):
     df = spark.createDataFrame([(1, "logs/2026/03/01/node-1/access-03.jsonl", '{"timestamp":"2026-03-01T01:50:00Z"}')],
                                "line_id long, file_name string, line string")
     assert logs.arrival_lateness(df).first().max_late_minutes == 130
+
+
+def test_sessions_by_hand(spark):
+    # made-up log lines: a pause of exactly half an hour, a session over midnight, a repeated line, a user without id
+    line = ('{{"ip":null,"user_id":{},"lat":null,"lng":null,"timestamp":"{}","http_request":null,'
+            '"http_response":200,"num_bytes":{},"user_agent":null}}')
+    rows = [('"a"', "2026-03-01T23:50:00Z", 1), ('"a"', "2026-03-02T00:10:00.5Z", 2), ('"a"', "2026-03-02T00:10:00Z", 4),
+            ('"a"', "2026-03-02T00:40:00Z", 8), ("null", "2026-03-01T10:00:00Z", "null")]
+    df = spark.createDataFrame([(line.format(*r),) for r in rows], "line string")
+    got = sorted((r.user_id or "", str(r.session_start), r.duration_seconds, r.page_views, r.total_bytes)
+                 for r in logs.user_sessions(df).collect())
+    assert got == [("", "2026-03-01 10:00:00", 0, 1, None), ("a", "2026-03-01 23:50:00", 1200, 3, 7),
+                   ("a", "2026-03-02 00:40:00", 0, 1, 8)]
+
+
+def test_sessions_hold_every_view(spark, odd):
+    lines = spark.read.parquet(f"{odd}/web_log_lines.parquet")
+    views = logs.user_sessions(lines).agg(F.sum("page_views")).first()[0]
+    assert views == logs.access_records(lines, strict=True, with_time=True).count()

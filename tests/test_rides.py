@@ -85,3 +85,15 @@ def test_parsing_rules(spark):
     assert list(json.loads(js[1])) == ["ride_id", "point_idx", "latitude", "longitude", "timestamp",
                                        "meter_reading", "meter_increment", "ride_status"]
     assert json.loads(js[8])["ride_status"] == ""
+
+
+def test_speed_outliers_by_hand(spark):
+    # made-up points: one degree of latitude is 111.195 km
+    points = [(1, "r,1,40.0,-73.0,2026-03-01T23:00:00Z"), (2, "r,2,41.0,-73.0,2026-03-02T00:00:00Z"),  # an hour, over midnight
+              (3, "r,3,41.0,-73.0,2026-03-02T00:00:00Z"), (4, "r,4,41.1,-73.0,2026-03-02T00:00:00Z"),  # no time: still, moved
+              (5, "r,4,41.1,-73.0,2026-03-02T00:00:00Z"), (6, "r,5,41.2,-73.0,2026-03-02T01:00:00Z"),  # repeated, slow
+              (7, "s,1,40.0,-73.0,2026-03-01T23:00:00Z"), (8, "s,2,91.0,-73.0,2026-03-01T23:00:01Z")]  # impossible place
+    df = spark.createDataFrame([(i, "f", f"{p},1.0,0.1,enroute,1") for i, p in points], "line_id long, file_name string, line string")
+    got = sorted((r.line_id, round(r.distance_km, 2), r.seconds, r.speed_kmh and round(r.speed_kmh, 2))
+                 for r in rides.ride_speed_outliers(df).collect())
+    assert got == [(2, 111.19, 3600.0, 111.19), (4, 11.12, 0.0, None)]
