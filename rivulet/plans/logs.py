@@ -34,7 +34,7 @@ from rivulet.operators.filters import filter_below
 from rivulet.operators.hooks import aggregate_with, expand_records, map_records
 from rivulet.operators.ranking import rank_with_running_stats, top_k
 from rivulet.operators.records import ERROR, accepted, keep_raw_for_rejects, parse_json, rejected
-from rivulet.plans.common import read_table_file, start
+from rivulet.plans.common import lines_from_text, read_table_file, start
 from rivulet.session import use_utc
 from rivulet.schemas import (
     ACCESS_LOG,
@@ -97,6 +97,23 @@ def load_logs(lines: DataFrame, table: str, location: str | None = None,
     return fan_out(keep_raw_for_rejects(parsed, ["line"]), branches)[0]
 
 
+def load_log_files(spark: SparkSession, folder: str, table: str, quarantine: str,
+                   location: str | None = None) -> DataFrame:
+    """Load the text files below ``folder`` into ``table`` and reconcile them: per file, lines, loaded and rejected.
+
+    Replaces the table's rows; rejected lines go to ``quarantine`` with file
+    name and reason.  A file without any line gives no row.
+    """
+    lines = lines_from_text(spark, folder).drop("line_id")
+    return fan_out(keep_raw_for_rejects(parse_logs(lines), ["line"]), [
+        lambda p: write_table(accepted(p), table, ACCESS_LOG, "truncate", location),
+        lambda p: write_files(rejected(p, ["file_name", "line"]), quarantine),
+        lambda p: p.groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(F.col(ERROR).isNull()).alias("loaded"),
+            F.count_if(F.col(ERROR).isNotNull()).alias("rejected")),
+    ])[2]
+
+
 def quarantine_logs(lines: DataFrame, path: str) -> int:
     """Write only the rejected side of the log load; returns rows written."""
     cols = [c for c in RAW_COLUMNS if c in lines.columns]
@@ -266,6 +283,20 @@ def _join_close(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFram
         F.sum("bytes").alias("bytes")).drop("_session")
 
 
+def user_retention(lines: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many view pages again on each later day, and their share.
+
+    Lines shrink to one row per user and day before users are compared over days.
+    """
+    recs = access_records(lines, strict=True, with_time=True).where(F.col("user_id").isNotNull())
+    active = recs.select("user_id", F.to_date("event_time").alias("day")).distinct()
+    seen = active.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    users = seen.groupBy("first_day", F.date_diff("day", "first_day").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("users"))
+    newcomers = F.first("users").over(Window.partitionBy("first_day").orderBy("days_after"))
+    return users.withColumn("share", F.col("users") / newcomers)
+
+
 def minute_unique_users(lines: DataFrame, seconds: int = 60, rsd: float = 0.02) -> DataFrame:
     recs = access_records(lines, strict=True, with_time=True).withColumn(
         "minute", F.window("event_time", f"{seconds} seconds").start
@@ -456,6 +487,10 @@ def user_daily_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_daily_traffic(_lines(spark, data_dir))
 
 
+def user_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_retention(_lines(spark, data_dir))
+
+
 def user_request_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_request_ranking(_lines(spark, data_dir))
 
@@ -658,3 +693,24 @@ SELECT date_trunc('hour', minute) AS hour, COUNT(*) AS page_views,
        COUNT(*) FILTER (WHERE http_response BETWEEN 500 AND 599) / COUNT(*) AS error_share
 FROM timed GROUP BY 1
 """
+
+# Per first day and days since: users active then, and their share of the day's new users.
+USER_RETENTION_SQL = LOG_RECORDS_SQL + """
+, active AS (
+  SELECT DISTINCT user_id, CAST(minute AS DATE) AS day FROM timed WHERE user_id IS NOT NULL
+), firsts AS (
+  SELECT user_id, MIN(day) AS first_day FROM active GROUP BY user_id
+), newcomers AS (
+  SELECT first_day, COUNT(*) AS n FROM firsts GROUP BY first_day
+)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, COUNT(*) AS users, COUNT(*) / ANY_VALUE(n) AS share
+FROM active JOIN firsts USING (user_id) JOIN newcomers USING (first_day) GROUP BY 1, 2
+"""
+
+# Per log file: its lines, those that load and those that do not.
+LOG_FILE_COUNTS_SQL = LOG_RECORDS_SQL + """
+, good AS (SELECT file_name, COUNT(*) AS loaded FROM loaded GROUP BY file_name)
+SELECT file_name, COUNT(*) AS lines, COALESCE(ANY_VALUE(loaded), 0) AS loaded,
+       COUNT(*) - COALESCE(ANY_VALUE(loaded), 0) AS rejected
+FROM web_log_lines LEFT JOIN good USING (file_name) GROUP BY file_name
+"""

@@ -311,3 +311,15 @@ SELECT ride_id, points, pickup_time, dropoff_time,
        meter_end - meter_start AS fare
 FROM per_ride
 """
+
+# Rides picked up per UTC hour and cell of a hundredth of a degree.
+PICKUP_DEMAND_SQL = RIDE_RECORDS_SQL + """
+SELECT date_trunc('hour', "timestamp") AS hour,
+       CAST(floor(CAST(latitude_t AS DECIMAL(30, 20)) * 100) AS BIGINT) AS lat_cell,
+       CAST(floor(CAST(longitude_t AS DECIMAL(30, 20)) * 100) AS BIGINT) AS lng_cell,
+       COUNT(DISTINCT ride_id) AS pickups
+FROM points
+WHERE ride_status = 'pickup' AND ride_id IS NOT NULL AND "timestamp" IS NOT NULL
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+GROUP BY 1, 2, 3
+"""

@@ -1,9 +1,10 @@
-"""Bike-trip jobs: materialised query results that are reused while their
-input is unchanged."""
+"""Bike-trip jobs: the balance of bikes at stations, and materialised query
+results that are reused while their input is unchanged."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rivulet.plans.common import read_table_file, start
 from rivulet.sinks.tables import materialize
@@ -18,6 +19,19 @@ SELECT start_station_id, start_station_name, COUNT(*) AS trips, AVG(duration_min
 FROM bike_trips GROUP BY start_station_id, start_station_name
 """
 
+# Bikes taken and returned per station and hour, and the running balance.
+STATION_BALANCE_SQL = """
+WITH moves AS (
+  SELECT start_station_id AS station_id, date_trunc('hour', start_time) AS hour, 1 AS taken, 0 AS returned FROM bike_trips
+  UNION ALL
+  SELECT end_station_id, date_trunc('hour', start_time + to_minutes(duration_minutes)), 0, 1
+  FROM bike_trips WHERE end_station_id IS NOT NULL
+), hours AS (
+  SELECT station_id, hour, SUM(taken)::BIGINT AS taken, SUM(returned)::BIGINT AS returned FROM moves GROUP BY ALL
+)
+SELECT *, (SUM(returned - taken) OVER (PARTITION BY station_id ORDER BY hour))::BIGINT AS balance FROM hours
+"""
+
 
 def sample_table(spark: SparkSession, trips: DataFrame, n: int = 100, ordered: bool = False,
                  location: str | None = None, reuse: bool = True) -> DataFrame:
@@ -40,6 +54,28 @@ def station_trips(spark: SparkSession, trips: DataFrame, location: str | None =
     return spark.table(name)
 
 
+def station_balance(trips: DataFrame) -> DataFrame:
+    """Per station and hour with traffic: bikes taken, bikes returned, and the running balance of the two.
+
+    Trips are counted per station and hour first; the running sum sees only those counts.
+    """
+    end = F.timestamp_micros(F.unix_micros("start_time") + F.col("duration_minutes") * 60_000_000)
+
+    def move(station: str, time: Column, taken: int, returned: int) -> Column:
+        return F.struct(F.col(station).alias("station_id"), F.date_trunc("hour", time).alias("hour"),
+                        F.lit(taken).alias("taken"), F.lit(returned).alias("returned"))
+
+    moves = trips.select(F.inline(F.array(move("start_station_id", F.col("start_time"), 1, 0),
+                                          move("end_station_id", end, 0, 1)))).where("station_id IS NOT NULL")
+    hours = moves.groupBy("station_id", "hour").agg(F.sum("taken").alias("taken"), F.sum("returned").alias("returned"))
+    so_far = Window.partitionBy("station_id").orderBy("hour")
+    return hours.withColumn("balance", F.sum(F.col("returned") - F.col("taken")).over(so_far))
+
+
+def station_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_balance(read_table_file(spark, data_dir, "bike_trips"))
+
+
 def trip_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _ = start(spark, "trip_sample")
     return sample_table(spark, read_table_file(spark, data_dir, "bike_trips"), 100, False, out)

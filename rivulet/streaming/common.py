@@ -18,7 +18,7 @@ def stream_table_files(spark: SparkSession, data_dir: str, name: str, schema: T.
     return stream_parquet(spark, f"{data_dir.rstrip('/')}/{name}*.parquet", schema, max_files_per_trigger)
 
 
-def append_stream(df: DataFrame, table: str, schema: T.StructType, checkpoint: str, location: str,
+def append_stream(df: DataFrame, table: str, schema: T.StructType, checkpoint: str, location: str | None,
                   partition_by: Sequence[str] = (), available_now: bool = True) -> StreamingQuery:
     """Append a stream to a Parquet table (created if missing) through the file sink."""
     return write_stream(df, table, checkpoint, schema, location, partition_by, available_now=available_now)
@@ -68,6 +68,17 @@ def current_result_stream(agg: DataFrame, keys: Sequence[str], view: str, schema
     return run_batches(agg, "update", checkpoint, lambda rows, i: write_batch(rows, table, schema, i), available_now)
 
 
+def added_counts_stream(new: DataFrame, count: Callable[[DataFrame], DataFrame], view: str, schema: T.StructType,
+                        checkpoint: str, location: str, select: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``view`` current by adding up what ``count`` gives for the new rows of each micro-batch.
+
+    ``new`` holds every row that counts exactly once, for example after
+    ``dropDuplicates``; ``select`` sums the counts of the table ``{table}``.
+    """
+    table = batches_table(new.sparkSession, view, schema, location, select)
+    return run_batches(new, "append", checkpoint, lambda rows, i: write_batch(count(rows), table, schema, i), available_now)
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for available-now queries to finish; re-raise a failure."""
     for q in queries:

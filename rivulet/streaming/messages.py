@@ -12,16 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.functions.text import DEFAULT_WORDS
 from rivulet.plans.common import start
 from rivulet.plans.messages import RAW_COLUMNS, flag, parse_messages
-from rivulet.operators.records import rejected
+from rivulet.operators.records import accepted, rejected
 from rivulet.schemas import FLAGGED_MESSAGE, struct
+from rivulet.sources.readers import read_messages
 from rivulet.streaming.common import (
+    added_counts_stream,
     append_files,
     append_stream,
     batches_table,
     current_result_stream,
     run_batches,
     run_to_end,
-    stream_table_files,
     write_batch,
 )
 
@@ -30,8 +31,22 @@ DEDUP_MESSAGE = struct(("message_id", T.LongType()), *[(f.name, f.dataType) for
 FLAGGED_PER_MINUTE = struct(("minute", T.TimestampType()), ("messages", T.LongType()),
                             ("flagged_messages", T.LongType()))
 
+WORDS_PER_DAY = struct(("day", T.DateType()), ("word", T.StringType()), ("messages", T.LongType()))
+# The words of each day whose messages rose most over the calendar day before.
+TRENDING_WORDS = """
+WITH daily AS (
+  SELECT day, word, sum(messages) AS messages FROM {table} GROUP BY day, word
+), changes AS (
+  SELECT day, word, messages, messages - IF(lag(day) OVER days = date_sub(day, 1), lag(messages) OVER days, 0) AS rise
+  FROM daily WINDOW days AS (PARTITION BY word ORDER BY day)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC) AS trend_rank FROM changes
+)
+SELECT day, trend_rank, word, messages, rise FROM ranked WHERE trend_rank <= {top}
+"""
+
 
-def flag_message_stream(payloads: DataFrame, table: str, location: str, checkpoint: str,
+def flag_message_stream(payloads: DataFrame, table: str, location: str | None, checkpoint: str,
                         quarantine: str | None = None, words: Sequence[str] = DEFAULT_WORDS,
                         available_now: bool = True) -> list[StreamingQuery]:
     """Decode, parse, flag and append every accepted message; quarantine the rest."""
@@ -39,8 +54,8 @@ def flag_message_stream(payloads: DataFrame, table: str, location: str, checkpoi
     queries = [append_stream(flag(parsed, words), table, FLAGGED_MESSAGE, f"{checkpoint}/table", location,
                              available_now=available_now)]
     if quarantine:
-        queries.append(append_files(rejected(parsed, RAW_COLUMNS), quarantine, f"{checkpoint}/quarantine",
-                                    available_now))
+        raw = [c for c in RAW_COLUMNS if c in payloads.columns]
+        queries.append(append_files(rejected(parsed, raw), quarantine, f"{checkpoint}/quarantine", available_now))
     return queries
 
 
@@ -78,12 +93,32 @@ def flagged_per_minute_stream(payloads: DataFrame, table: str, location: str, ch
     return current_result_stream(out, ["minute"], table, FLAGGED_PER_MINUTE, checkpoint, location, available_now)
 
 
+def trending_words_stream(payloads: DataFrame, view: str, location: str, checkpoint: str, top: int = 20,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep current, for each day, the ``top`` words whose use rose most over the day before.
+
+    Words are the lower-cased parts of a text between Unicode white space.  A
+    message counts once for each of its words, on the day it was created,
+    however often it is delivered and however late.
+    """
+    once = accepted(parse_messages(payloads)).select(
+        "message_id", F.to_date("created_at").alias("day"), "text").dropDuplicates(["message_id"])
+
+    def count(messages: DataFrame) -> DataFrame:
+        words = F.array_distinct(F.split(F.lower("text"), r"\p{IsWhite_Space}+"))
+        return (messages.select("day", F.explode(words).alias("word")).where("word <> ''")
+                .groupBy("day", "word").agg(F.count(F.lit(1)).alias("messages")))
+
+    return added_counts_stream(once, count, view, WORDS_PER_DAY, checkpoint, location,
+                               TRENDING_WORDS.replace("{top}", str(int(top))), available_now)
+
+
 # --------------------------------------------------------------------------
 # runs over a folder of Parquet tables
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table_files(spark, data_dir, "message_payloads", PAYLOADS)
+    return read_messages(spark, "parquet", PAYLOADS, path=f"{data_dir.rstrip('/')}/message_payloads*.parquet")
 
 
 def message_flagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +141,10 @@ def flagged_per_minute_stream_job(spark: SparkSession, data_dir: str) -> DataFra
     table = f"rivulet_flagged_per_minute_{tag}"
     run_to_end(flagged_per_minute_stream(_source(spark, data_dir), table, f"{out}/table", f"{out}/checkpoint"))
     return spark.table(table)
+
+
+def trending_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, tag = start(spark, "trending_words")
+    view = f"rivulet_trending_words_{tag}"
+    run_to_end(trending_words_stream(_source(spark, data_dir), view, f"{out}/table", f"{out}/checkpoint"))
+    return spark.table(view)

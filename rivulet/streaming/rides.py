@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.operators.records import accepted, rejected
 from rivulet.plans.common import start
 from rivulet.plans.rides import RAW_COLUMNS, parse_rides
-from rivulet.schemas import RIDE_POINT_BY_DAY, struct
+from rivulet.schemas import RIDE_FIELDS, RIDE_POINT_BY_DAY, struct
 from rivulet.streaming.common import (
+    added_counts_stream,
     append_files,
     append_stream,
     current_result_stream,
@@ -22,6 +23,9 @@ from rivulet.streaming.common import (
 LINES = struct(("line_id", T.LongType()), ("file_name", T.StringType()), ("line", T.StringType()))
 STATUS_PER_MINUTE = struct(("minute", T.TimestampType()), ("ride_status", T.StringType()), ("points", T.LongType()))
 
+PICKUP_DEMAND = struct(("hour", T.TimestampType()), ("lat_cell", T.LongType()), ("lng_cell", T.LongType()),
+                       ("pickups", T.LongType()))
+
 
 def ingest_ride_stream(lines: DataFrame, table: str, location: str, checkpoint: str,
                        quarantine: str | None = None, available_now: bool = True) -> list[StreamingQuery]:
@@ -46,6 +50,28 @@ def status_per_minute_stream(lines: DataFrame, table: str, location: str, checkp
     return current_result_stream(out, ["minute", "ride_status"], table, STATUS_PER_MINUTE, checkpoint, location, available_now)
 
 
+def pickup_demand_stream(lines: DataFrame, view: str, location: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep current the rides picked up per UTC hour and map cell of a hundredth of a degree.
+
+    A ride counts once in an hour and cell, however often and late its lines arrive.
+    """
+    def cell(field: str) -> Column:
+        # from the written decimals: as a double, 40.58 times 100 would fall below 4058
+        text = F.get(F.split("line", ","), RIDE_FIELDS.index(field))
+        return (F.floor(text.cast("decimal(38,30)"), F.lit(2)) * 100).cast("bigint")
+
+    keys = ["hour", "lat_cell", "lng_cell"]
+    pickups = (accepted(parse_rides(lines)).where("ride_status = 'pickup' AND ride_id IS NOT NULL AND timestamp IS NOT NULL")
+               .where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+               .select("ride_id", F.date_trunc("hour", "timestamp").alias("hour"), cell("latitude").alias("lat_cell"),
+                       cell("longitude").alias("lng_cell")))
+    return added_counts_stream(
+        pickups.dropDuplicates(), lambda rows: rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("pickups")),
+        view, PICKUP_DEMAND, checkpoint, location,
+        f"SELECT {', '.join(keys)}, sum(pickups) AS pickups FROM {{table}} GROUP BY {', '.join(keys)}", available_now)
+
+
 # --------------------------------------------------------------------------
 # runs over a folder of Parquet tables
 

@@ -207,3 +207,33 @@ def test_sessions_hold_every_view(spark, odd):
     lines = spark.read.parquet(f"{odd}/web_log_lines.parquet")
     views = logs.user_sessions(lines).agg(F.sum("page_views")).first()[0]
     assert views == logs.access_records(lines, strict=True, with_time=True).count()
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_retention_matches_statement(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(logs.user_retention_job(spark, folder), folder, logs.USER_RETENTION_SQL, ["web_log_lines"])
+
+
+def test_log_files_are_reconciled(spark, tmp_path):
+    # made-up log files: a good line, one with a carriage return inside, a broken one and an empty one
+    folder = tmp_path / "in put+"
+    for name, text in {"a/x 1.jsonl": '{"ip":"1"}\n{"ip":\r"2"}\n{"ip"\n\n', "b.jsonl": "[1]\n", "c%41.jsonl": '{"num_bytes":"5"}\n'}.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    for _ in range(2):  # a rerun replaces the rows
+        got = logs.load_log_files(spark, str(folder), "test_log_files", str(tmp_path / "rejected"), str(tmp_path / "table"))
+        assert sorted(map(tuple, got.collect())) == [("a/x 1.jsonl", 4, 2, 2), ("b.jsonl", 1, 0, 1), ("c%41.jsonl", 1, 1, 0)]
+        assert spark.table("test_log_files").count() == 3
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert rejected.where("error IS NOT NULL AND file_name IS NOT NULL").count() == 3
+
+
+def test_command_line_loads_log_files(spark, tmp_path, capsys):
+    from rivulet.__main__ import main
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.jsonl").write_text('{"ip":"1"}\nno record\n')
+    main(["load_log_files", str(tmp_path / "in"), "--table", "test_command_line_logs"])
+    assert spark.table("test_command_line_logs").count() == 1
+    assert "1 rows" in capsys.readouterr().out

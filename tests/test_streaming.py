@@ -1,9 +1,15 @@
 """Streaming jobs: equal to their batch forms, and restartable from the
 checkpoint without loss or repeats."""
 
+import collections
+import datetime as dt
+import re
+
 import pyarrow.parquet as pq
 
 from rivulet.plans import logs, messages, rides
+from rivulet.plans.common import lines_from_text
+from rivulet.sources.readers import read_messages
 from rivulet.streaming import logs as slogs
 from rivulet.streaming import messages as smsg
 from rivulet.streaming import rides as srides
@@ -103,8 +109,6 @@ def test_ride_streams(spark, sf001, tmp_path):
 
 
 def test_read_messages_from_a_landing_folder(spark, sf001, tmp_path):
-    from rivulet.sources.readers import read_messages
-
     landing = tmp_path / "landing"
     landing.mkdir()
     pq.write_table(pq.read_table(f"{sf001}/message_payloads.parquet"), landing / "part-000.parquet")
@@ -142,3 +146,56 @@ def test_small_batch_changes_only_its_keys(spark, tmp_path):
     assert sorted((r.user_id, r.page_views, r.total_bytes) for r in spark.table("test_user_changes").collect()) == [
         ("a", 1, 5), ("b", 2, 10), ("c", 1, 5)]
     assert spark.table("test_user_changes_batches").groupBy("batch_id").count().orderBy("batch_id").collect()[-1]["count"] == 1
+
+
+def test_trending_words_after_a_restart(spark, odd, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for path, piece in _split_table(f"{odd}/message_payloads.parquet", landing, 2):
+        pq.write_table(piece, path)
+        src = read_messages(spark, "parquet", smsg.PAYLOADS, path=str(landing))
+        run_to_end(smsg.trending_words_stream(src, "test_trending", str(tmp_path / "t"), str(tmp_path / "ck")))
+    used = collections.Counter()
+    payloads = spark.read.parquet(f"{odd}/message_payloads.parquet").dropDuplicates(["message_id"])
+    for r in messages.flag_messages(payloads).collect():
+        used.update((r.created_at.date(), w) for w in set(re.split(r"\s+", (r.text or "").lower())) - {""})
+    rises = collections.defaultdict(list)
+    for (day, word), n in used.items():
+        rises[day].append(n - used.get((day - dt.timedelta(days=1), word), 0))
+    got = collections.defaultdict(list)
+    for r in spark.table("test_trending").orderBy("day", "trend_rank").collect():
+        got[r.day].append(r.rise)
+        assert r.messages == used[r.day, r.word] and r.trend_rank == len(got[r.day])
+        assert r.rise == r.messages - used.get((r.day - dt.timedelta(days=1), r.word), 0)
+    assert got == {day: sorted(all_rises, reverse=True)[:20] for day, all_rises in rises.items()}
+
+
+def test_pickup_demand_from_text_files(spark, tmp_path):
+    # made-up ride lines: the second file repeats a pickup of the first and adds one in the same cell, late
+    line = "{},1,{},{},2026-03-01T{}:10:00-05:00,1.5,0.1,{},1"
+    files = [
+        [line.format("r1", "40.58", "-73.981", "23", "pickup"), line.format("r2", "40.58", "-73.98", "23", "pickup"),
+         line.format("r3", "40.58", "-73.981", "23", "enroute"), line.format("r4", "90.01", "0", "23", "pickup"), "", "ride_id,x"],
+        [line.format("r1", "40.58", "-73.981", "23", "pickup"), line.format("r5", "40.589", "-73.9801", "23", "pickup")],
+    ]
+    landing = tmp_path / "landing"
+    (landing / "day").mkdir(parents=True)
+    for i, lines in enumerate(files):  # the stream stops after the first file
+        (landing / "day" / f"{i}.csv").write_text("\n".join(lines) + "\n")
+        src = lines_from_text(spark, str(landing), stream=True)
+        run_to_end(srides.pickup_demand_stream(src, "test_demand", str(tmp_path / "t"), str(tmp_path / "ck")))
+    got = sorted((str(r.hour), r.lat_cell, r.lng_cell, r.pickups) for r in spark.table("test_demand").collect())
+    assert got == [("2026-03-02 04:00:00", 4058, -7399, 2), ("2026-03-02 04:00:00", 4058, -7398, 1)]
+
+
+def test_command_line_takes_new_messages_only(spark, sf001, tmp_path):
+    from rivulet.__main__ import main
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for path, piece in _split_table(f"{sf001}/message_payloads.parquet", landing, 2):
+        pq.write_table(piece, path)
+        main(["flag_messages", "parquet", "--option", f"path={landing}", "--table", "test_command_line_messages",
+              "--checkpoint", str(tmp_path / "ck")])
+    batch = messages.flag_messages(spark.read.parquet(f"{sf001}/message_payloads.parquet"))
+    assert spark.table("test_command_line_messages").count() == batch.count()
