@@ -78,8 +78,8 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def link(fingerprints: DataFrame, distance: int = 4, prefix_bits: int | None = None) -> DataFrame:
     """Links (u, v) that connect all distinct values of ``fp`` at most ``distance`` bits apart, directly or by steps.
 
-    ``prefix_bits`` leading bits make the ranges of variants.  By default
-    there are as many as keep a range at about four million variants.
+    ``prefix_bits`` (3 or more) leading bits make the ranges of variants.  By
+    default there are as many as keep a range at about four million variants.
     """
     radius = (distance + 1) // 2
     if prefix_bits is None:
@@ -97,13 +97,18 @@ def link(fingerprints: DataFrame, distance: int = 4, prefix_bits: int | None = N
         variants, owners = [], []
         for n, flip in enumerate(inside):
             own = fps[flips == n]
-            variants.append((own[:, None] ^ flip).ravel() & np.uint64((1 << low) - 1))
+            # three more bits hold how far the variant is from its owner, so that the nearest owner comes first
+            variant = (own[:, None] ^ flip) & np.uint64((1 << low) - 1)
+            variants.append((variant << np.uint64(3) | (np.bitwise_count(flip) + np.uint64(n))).ravel())
             owners.append(np.repeat(own, len(flip)))
         variant, owner = np.concatenate(variants), np.concatenate(owners)
         order = np.argsort(variant)
-        variant, owner = variant[order], owner[order]
-        same = variant[1:] == variant[:-1]  # all that meet on a variant are linked in a chain
-        a, b = owner[:-1][same], owner[1:][same]
+        variant, owner = variant[order] >> np.uint64(3), owner[order]
+        same = np.flatnonzero(variant[1:] == variant[:-1]) + 1
+        # all that meet on a variant are linked to its nearest owner.  Two fingerprints that are near
+        # enough share a variant in the inner half of one; its nearest owner is near enough to both
+        first = np.flatnonzero(np.concatenate([[True], variant[1:] != variant[:-1]]))
+        a, b = owner[first[np.searchsorted(first, same, "right") - 1]], owner[same]
         near = np.bitwise_count(a ^ b) <= distance
         nodes, roots = local_roots(a[near].astype(np.int64), b[near].astype(np.int64))
         return pd.DataFrame({"u": nodes, "v": roots})[nodes != roots]

@@ -98,6 +98,32 @@ def test_near_duplicate_classes_equal_brute_force(spark, docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in rows if (r.doc_id or 0) < 1000})
 
 
+@pytest.mark.parametrize("distance", [0, 1, 3, 4, 5])
+def test_links_connect_all_that_are_near(spark, distance):
+    rng = random.Random(distance)
+    prints = {0, 2**64 - 1}
+    for _ in range(6):  # made-up fingerprints around a few centres
+        centre = rng.getrandbits(64)
+        for _ in range(25):
+            prints.add(centre ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(distance + 2))))
+    signed = {p - 2**64 if p >= 2**63 else p: p for p in prints}
+    links = simhash.link(spark.createDataFrame([(s,) for s in signed], "fp long"), distance).collect()
+    assert all(u != v for u, v in links)
+    root = {p: p for p in prints}
+
+    def top(p):
+        while root[p] != p:
+            p = root[p]
+        return p
+
+    for u, v in links:
+        root[top(signed[u])] = top(signed[v])
+    exact = {p: p for p in prints}
+    while (new := {p: min(exact[q] for q in prints if (p ^ q).bit_count() <= distance) for p in prints}) != exact:
+        exact = new
+    assert len({(top(p), exact[p]) for p in prints}) == len({top(p) for p in prints}) == len(set(exact.values()))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "u long, v long")).collect()}
