@@ -24,7 +24,7 @@ PROJECTIONS = 32
 COLLISIONS = 24  # windows that must hold a vector before it is verified
 WINDOW = 1.4  # half a window's width, in radii
 WIDEN = 1.4  # from one radius to the next
-NEAR = 1.2  # radii within which a window's vectors are found nearly always
+NEAR = 0.9  # radii within which a vector is found 99 times in 100: there a window holds it with a chance of 0.88
 FIRST_RADIUS = 0.3
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from rivulet.llm import chat, extraction, neighbours, url_reputation
 
@@ -92,3 +93,19 @@ def test_nearest_neighbours(spark):
     few = frame.where("vec_id < 3")
     assert len(neighbours.nearest(few, few).collect()) == 6
     assert neighbours.nearest(frame.limit(0), frame).collect() == []
+
+
+@pytest.mark.parametrize("apart", [0.3, 0.35, 0.42, 0.5, 0.6, 0.7, 0.85])
+def test_neighbours_inside_clusters_are_found(apart):
+    """Whatever the distance between members of a cluster, the search goes on until it finds nearly all of them."""
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((50, 384))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    vectors = np.repeat(centres, 60, axis=0) + rng.standard_normal((3000, 384)) * apart / np.sqrt(2 * 384)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    block, hits = neighbours.Block(np.arange(3000), vectors, 1.0), 0
+    for q in range(0, 3000, 30):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(set(block.search(q, vectors[q], 20)[0].tolist()) & set(np.argsort(-scores)[:20].tolist()))
+    assert hits / 2000 >= 0.95
