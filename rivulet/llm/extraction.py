@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import table
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+>|[^>]*>)""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORDS = re.compile(r"[a-z]+")
 
 # Elements that are part of a line of text; all others begin a block.
@@ -41,15 +41,33 @@ CLOSES = {**{t: {t} for t in ("p", "li", "option", "tr")}, "dt": {"dt", "dd"}, "
 PLAIN = frozenset("body div p ul ol li dl dt dd h1 h2 h3 h4 h5 h6 table thead tbody tfoot tr td th section blockquote "
                   "pre figure figcaption caption details summary center".split())
 
-# What the names of elements, classes and ids say before any page is seen.
-USUALLY_CONTENT = "article main post entry story articlebody".split()
-USUALLY_OTHER = ("nav menu header footer aside sidebar ad ads advert advertisement sponsor banner cookie consent notice alert "
-                 "popup modal form button select textarea comment comments reply respond share social related "
-                 "recommended newsletter subscribe breadcrumb breadcrumbs pagination login search promo widget "
-                 "head title navigation contentinfo complementary disclaimer toolbar").split()
+# A header inside these is theirs, with their headline, not the page's.
+OWN_HEADER = frozenset("article main section".split())
+# A heading's class and id tell of its rank or its wording, and those of the others of what the page has;
+# neither tells which part of the page this is.
+UNNAMED = frozenset("h1 h2 h3 h4 h5 h6 body main".split())
+
+# What elements and roles say before any page is seen.
+CONTENT_ELEMENTS = frozenset("article main".split())
+OTHER_ELEMENTS = frozenset("nav menu header footer aside form button select textarea head title dialog search banner navigation "
+                           "contentinfo complementary toolbar".split())
+
+# What words of classes and ids say.  An article's element may enclose such parts, so its mark says nothing about them.
+OTHER_PARTS = frozenset("nav menu footer aside sidebar ad ads advert advertisement sponsor cookie consent popup comment comments "
+                        "reply respond share social related recommended newsletter subscribe breadcrumb breadcrumbs pagination "
+                        "login promo navigation disclaimer toolbar".split())
+CONTENT_PARTS = frozenset("article main post entry story articlebody".split())
+# These are names of an article's own parts as well.
+OTHER_HINTS = frozenset("header banner notice alert modal form button search widget".split())
+
+CONTENT_NAMES = {f"<{e}>" for e in CONTENT_ELEMENTS}
+OTHER_NAMES = OTHER_PARTS | {f"<{e}>" for e in OTHER_ELEMENTS}
 
 OTHER, CONTENT, AROUND = range(3)
-NAMED = 1e6  # how much likelier such a name is in its own kind of node than in the others
+NAMED = 1e6  # how much likelier such an element is in its own kind of node than in the others
+PART = 100.0  # the same for words that name a part
+HINT = 5.0  # and for those that only hint at one
+SEEN_BEFORE = 20  # labelled nodes that what is known of a word counts as much as
 LEARNT = 5.0  # the most that any single learnt feature may say
 # Least probability of a child's kind (column) under each kind of parent: pages to come may be built
 # otherwise than the labelled ones, with notices inside articles or articles without an element of their own.
@@ -63,6 +81,21 @@ class Node:
         self.tag, self.parent, self.names, self.text, self.links = tag, parent, names, 0, 0
 
 
+def look_names(tag: str, attributes: str) -> list[str]:
+    """What a node is called: its element and roles in angle brackets, the words of its class and id as they are."""
+    own, words = [] if tag in PLAIN else [f"<{tag}>"], []
+    for kind, value in NAMES.findall(attributes):
+        if kind.lower() == "role":
+            own += [f"<{w}>" for w in WORDS.findall(value.lower())]
+        elif tag not in UNNAMED:
+            words += WORDS.findall(value.lower())
+    if tag == "article" and not OTHER_PARTS.isdisjoint(words):
+        if CONTENT_PARTS.isdisjoint(words):
+            return words  # a comment or a teaser that is an article of its own
+        words = [w for w in words if w not in OTHER_PARTS]  # an article that has comments
+    return own + words
+
+
 def parse(page: str | None) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements in page order, parents first, and the stretches of text with the node each is in.
 
@@ -111,8 +144,8 @@ def parse(page: str | None) -> tuple[list[Node], list[tuple[int, str]]]:
             stack.pop()
         if tag == "html":
             continue
-        names = [w for value in NAMES.findall(found[3]) for w in WORDS.findall(value.lower())]
-        nodes.append(Node(tag, stack[-1], names))
+        own_header = tag == "header" and any(nodes[i].tag in OWN_HEADER for i in stack)
+        nodes.append(Node(tag, stack[-1], look_names("div" if own_header else tag, found[3])))
         stack.append(len(nodes) - 1)
     return nodes, pieces
 
@@ -120,8 +153,7 @@ def parse(page: str | None) -> tuple[list[Node], list[tuple[int, str]]]:
 def features(node: Node) -> list[str]:
     """What a node looks like."""
     size = "none" if not node.text else "short" if node.text < 25 else "some" if node.text < 100 else "long"
-    own = [] if node.tag in PLAIN else [node.tag]
-    return [f"{size} {'linked' if node.links * 2 > node.text else 'plain'}", *dict.fromkeys(own + node.names)]
+    return [f"{size} {'linked' if node.links * 2 > node.text else 'plain'}", *dict.fromkeys(node.names)]
 
 
 def marked(nodes: list[Node]) -> list[int] | None:
@@ -129,8 +161,9 @@ def marked(nodes: list[Node]) -> list[int] | None:
     labels = []
     for node in nodes:
         above = labels[node.parent] if node.parent >= 0 else OTHER
-        other = not set(USUALLY_OTHER).isdisjoint([node.tag, *node.names])
-        labels.append(OTHER if other else CONTENT if node.tag in ("article", "main") else above)
+        article = not CONTENT_NAMES.isdisjoint(node.names)
+        other = not OTHER_NAMES.isdisjoint(node.names)
+        labels.append(CONTENT if article else OTHER if other else above)
     for i in range(len(nodes) - 1, 0, -1):
         if labels[i] != OTHER and labels[nodes[i].parent] == OTHER:
             labels[nodes[i].parent] = AROUND
@@ -155,12 +188,16 @@ class TreeModel:
     def __init__(self, counts: dict[tuple[str, int], float]):
         kinds = (OTHER, CONTENT, AROUND)
         total = [counts.get(("", k), 0) + 10 for k in kinds]
+        known = {w: (kind, factor) for words, kind, factor in (
+            (OTHER_PARTS, OTHER, PART), (OTHER_HINTS, OTHER, HINT), (CONTENT_PARTS, CONTENT, PART)) for w in words}
         self.looks = {}
-        for name in {f for f, _ in counts}:
-            shares = np.array([(counts.get((name, k), 0) + 1) / total[k] for k in kinds])
-            self.looks[name] = np.maximum(shares / shares.max(), 1 / LEARNT)
-        for names, kind in ((USUALLY_OTHER, OTHER), (USUALLY_CONTENT, CONTENT)):
-            self.looks |= {name: np.where(np.arange(3) == kind, 1, 1 / NAMED) for name in names}
+        for name in {f for f, _ in counts} | known.keys():
+            kind, factor = known.get(name, (None, LEARNT))
+            before = [SEEN_BEFORE * t / sum(total) / (1 if k == kind else factor) if name in known else 1 for k, t in zip(kinds, total)]
+            shares = np.array([(counts.get((name, k), 0) + before[k]) / total[k] for k in kinds])
+            self.looks[name] = np.maximum(shares / shares.max(), 1 / factor)
+        for elements, kind in ((OTHER_ELEMENTS, OTHER), (CONTENT_ELEMENTS, CONTENT)):
+            self.looks |= {f"<{e}>": np.where(np.arange(3) == kind, 1, 1 / NAMED) for e in elements}
         self.looks = {name: tuple(map(float, v)) for name, v in self.looks.items()}
         rows = np.array([[counts.get((f"{p}>", k), 0) + 1 + 8 * (p == k) for k in kinds] for p in kinds], float)
         rows = np.maximum(rows / rows.sum(axis=1, keepdims=True), LEAST)

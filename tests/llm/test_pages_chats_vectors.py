@@ -1,6 +1,7 @@
 """Page extraction, URL reputation, chat formatting and nearest neighbours.  All inputs are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -30,6 +31,23 @@ def test_extraction_from_pages_with_and_without_an_article(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+@pytest.mark.parametrize("page, want", [
+    (f"<body><nav>Menu</nav><article><h1 class='title'>Head</h1><p>{PROSE}</p></article>", f"Head {PROSE}"),
+    (f"<body><article><div class='title'>Head</div><p>{PROSE}</p><p class='notice'>{PROSE}</p></article>", f"Head {PROSE} {PROSE}"),
+    (f"<body><article><p>{PROSE}</p><h2 id='related-comments'>Head</h2><p>{PROSE}</p></article>", f"{PROSE} Head {PROSE}"),
+    (f"<body class='has-sidebar'><header><p>Site</p></header><article class='post has-comments'><header class='entry-header'>"
+     f"<h1>Head</h1></header><p>{PROSE}</p><div class='share'><p>Share it</p></div></article>", f"Head {PROSE}"),
+    (f"<body><main><h1>Head</h1><p>{PROSE}</p><div id='comments'><article class='comment'><p>{PROSE}</p></article></div></main>",
+     f"Head {PROSE}"),
+    (f"<body><div id='header'><p>Site</p></div><div class='post'><h1 class='title'>Head</h1><p>{PROSE}</p></div>", f"Head {PROSE}"),
+])
+def test_names_of_headlines_and_parts(page, want):
+    seen = Counter()
+    for labelled in [ARTICLE] * 30:
+        seen.update(extraction.observe(labelled))
+    assert extraction.TreeModel(seen).extract(page) == want
+
+
 def test_rules_and_reputation(spark):
     urls = {
         "https://WWW.Example.org/es/1": ("www.example.org", "example.org/es/", "block"),
