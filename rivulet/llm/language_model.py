@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import lower_words, stored, table
-from rivulet.llm.ngram_trie import PROBABILITIES, Trie
+from rivulet.llm.ngram_trie import Trie, codes_per_decade, probabilities
 
 START, END = 0, 1  # stand for hashes of words: before a text's first word, and after its last
 DISCOUNT = 0.8
@@ -163,7 +163,7 @@ class Pairs:
         self.pair_shard = pair_home[self.order]
 
 
-def look_up_pairs(batches: DataFrame, word_counts: DataFrame, tokens: int, shards: int) -> DataFrame:
+def look_up_pairs(batches: DataFrame, word_counts: DataFrame, tokens: int, shards: int, per_decade: float) -> DataFrame:
     """For every batch and shard, probability codes of the batch's contexts and pairs there, in the order of ``Pairs``."""
     def ask(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         own = Pairs(batch.iloc[0], answers, tokens, shards)
@@ -188,7 +188,8 @@ def look_up_pairs(batches: DataFrame, word_counts: DataFrame, tokens: int, shard
         sizes = [n[:, 1] for n in numbers]
         repeat = lambda values: np.concatenate([np.repeat(v, s) for v, s in zip(values, sizes)])[seen]
         with tempfile.TemporaryDirectory() as folder:
-            trie = Trie(repeat(contexts), np.concatenate(words)[seen], counts[seen], repeat([n[:, 0] for n in numbers]), DISCOUNT, folder)
+            trie = Trie(repeat(contexts), np.concatenate(words)[seen], counts[seen], repeat([n[:, 0] for n in numbers]),
+                        DISCOUNT, per_decade, folder)
             found = [trie.look_up(c, s, w) for c, s, w in zip(contexts, sizes, words)]
         return pd.DataFrame({"batch": asked.batch, "shard": asked["shard"], "first": [pack(f, "u1") for f, _ in found],
                              "second": [pack(s, "u1") for _, s in found], "n": 0, "distinct": 0})
@@ -210,18 +211,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
     word_counts = stored(count_words(batches, shards), "language_model", "words")
     total = word_counts.agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).first()
     tokens, distinct = total.n or 0, total.distinct or 0
-    pair_codes = look_up_pairs(batches, word_counts, tokens, shards)
+    # No pair is less likely than one seen once after a word that makes up the whole corpus.
+    per_decade = codes_per_decade((1 - DISCOUNT) / max(1, tokens))
+    pair_codes = look_up_pairs(batches, word_counts, tokens, shards, per_decade)
     answers = word_counts.withColumn("pairs", F.lit(False)).unionByName(pair_codes.withColumn("pairs", F.lit(True)))
 
     def score(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         own = Pairs(batch.iloc[0], answers[~answers.pairs], tokens, shards)
         replies = answers[answers.pairs].sort_values("shard")
-        left = PROBABILITIES[np.concatenate([unpack(f, "u1") for f in replies["first"]])]
+        meaning = probabilities(per_decade)
+        left = meaning[np.concatenate([unpack(f, "u1") for f in replies["first"]])]
         codes = np.concatenate([unpack(s, "u1") for s in replies["second"]])
         rest = np.bincount(own.context, left, len(own.words))
         rest[own.totals == 0] = 1.0  # nothing is known after such a word
         seen = np.zeros(len(own.first))
-        seen[own.order] = PROBABILITIES[codes]
+        seen[own.order] = meaning[codes]
         frequency = (own.totals + 0.5) / (tokens + 0.5 * (distinct + 1))
         pair_score = np.log10(seen + rest[own.first] * frequency[own.second])
         starts = np.cumsum(own.sizes) - own.sizes

@@ -10,19 +10,26 @@ Probabilities are kept as one byte on a logarithmic scale.
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
 
-CODES_PER_DECADE = 32  # codes 1 to 255 span eight decades below 1; code 0 is an unseen word
 WORD_BITS = np.uint64(32)
 
 
-def encode_probability(p: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(255 + CODES_PER_DECADE * np.log10(np.maximum(p, 1e-30))), 1, 255).astype(np.uint8)
+def codes_per_decade(least: float) -> float:
+    """A scale, at most 32, on which codes 255 to 1 reach from 1 down to the probability ``least``."""
+    return min(32.0, -254 / math.log10(least))
 
 
-PROBABILITIES = np.where(np.arange(256) == 0, 0.0, 10.0 ** ((np.arange(256) - 255.0) / CODES_PER_DECADE))
+def encode_probability(p: np.ndarray, per_decade: float) -> np.ndarray:
+    return np.clip(np.rint(255 + per_decade * np.log10(np.maximum(p, 1e-30))), 1, 255).astype(np.uint8)
+
+
+def probabilities(per_decade: float) -> np.ndarray:
+    """What each code stands for; code 0 is an unseen word."""
+    return np.where(np.arange(256) == 0, 0.0, 10.0 ** ((np.arange(256) - 255.0) / per_decade))
 
 
 def mapped(values: np.ndarray, folder: str, name: str) -> np.ndarray:
@@ -103,7 +110,7 @@ class Trie:
     """Words that follow contexts, with discounted probabilities and what each context leaves to unseen words."""
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, totals: np.ndarray,
-                 discount: float, folder: str):
+                 discount: float, per_decade: float, folder: str):
         """One entry per seen pair, repeated pairs adding up: context hash, word's 32 bits, count, context's total."""
         known, first, place = np.unique(contexts, return_index=True, return_inverse=True)
         keys, pair = np.unique((place.astype(np.uint64) << WORD_BITS) | words.astype(np.uint64), return_inverse=True)
@@ -113,8 +120,8 @@ class Trie:
         starts = np.searchsorted(owner, np.arange(len(known) + 1)).astype(np.uint64)
         self.contexts = EliasFano(known, folder, "contexts")
         self.words = EliasFano(keys, folder, "words")
-        self.codes = mapped(encode_probability((count - discount) / total[owner]), folder, "codes")
-        self.left = mapped(encode_probability(discount * np.diff(starts) / total), folder, "left")
+        self.codes = mapped(encode_probability((count - discount) / total[owner], per_decade), folder, "codes")
+        self.left = mapped(encode_probability(discount * np.diff(starts) / total, per_decade), folder, "left")
 
     def look_up(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of what each context leaves, and of the words asked for, ``sizes`` of them per context in order."""

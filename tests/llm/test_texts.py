@@ -14,7 +14,7 @@ import corpus_pipeline
 from rivulet.llm import decontamination, language_model, packing, quality, simhash, token_counts
 from rivulet.llm.common import tokenizer_file
 from rivulet.llm.components import components
-from rivulet.llm.ngram_trie import PROBABILITIES, EliasFano, Trie
+from rivulet.llm.ngram_trie import EliasFano, Trie, codes_per_decade, probabilities
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "the of and a river stone Tree house, runs slowly. over under blue green old new it's 42 über Straße naïve".split()
@@ -180,11 +180,19 @@ def test_probabilities_after_each_context_sum_to_one(tmp_path):
     contexts = np.sort(rng.choice(rng.integers(0, 2 ** 63, 30), 2000)).astype(np.uint64)
     words = rng.integers(0, 50, 2000).astype(np.uint32)
     known, place, sizes = np.unique(contexts, return_inverse=True, return_counts=True)
-    trie = Trie(contexts, words, np.ones(2000), sizes[place], 0.8, str(tmp_path))
+    trie = Trie(contexts, words, np.ones(2000), sizes[place], 0.8, 32, str(tmp_path))
     asked = np.tile(np.arange(51, dtype=np.uint32), len(known))  # word 50 is never seen
     left, codes = trie.look_up(known, np.full(len(known), 51), asked)
-    seen = PROBABILITIES[codes].reshape(-1, 51)
-    assert np.allclose(PROBABILITIES[left] + seen.sum(axis=1), 1, atol=0.04) and (seen[:, 50] == 0).all()
+    seen = probabilities(32)[codes].reshape(-1, 51)
+    assert np.allclose(probabilities(32)[left] + seen.sum(axis=1), 1, atol=0.04) and (seen[:, 50] == 0).all()
+
+
+@pytest.mark.parametrize("total", [10, 10 ** 7, 10 ** 9, 10 ** 12])
+def test_rare_pairs_after_frequent_words_keep_their_probability(tmp_path, total):
+    per_decade = codes_per_decade(0.2 / total)
+    context, word = np.array([7], np.uint64), np.array([3], np.uint32)
+    _, codes = Trie(context, word, np.ones(1), np.array([total]), 0.8, per_decade, str(tmp_path)).look_up(context, np.ones(1, int), word)
+    assert abs(probabilities(per_decade)[codes[0]] / (0.2 / total) - 1) < 0.07
 
 
 @pytest.mark.parametrize("n,top", [(1, 5), (1000, 10 ** 6), (3000, 3001), (5000, 2 ** 63)])
