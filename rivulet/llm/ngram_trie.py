@@ -4,7 +4,9 @@ Contexts are the first level, the words that follow each the second.  Both
 levels are rising sequences in Elias-Fano form: the low bits of every value
 packed one after the other, the high bits as a bit vector that counts in
 unary.  A successor's value is its context's place in the first level followed
-by the word's own 32 bits, so it is searched relative to its context.
+by the word's own 32 bits, so that the whole second level rises.  A third such
+sequence points from each context to its first successor; a word is searched
+between its context's pointer and the next.
 Probabilities are kept as one byte on a logarithmic scale.
 """
 
@@ -71,22 +73,32 @@ class EliasFano:
             word |= self.low[np.minimum(first + i, len(self.low) - 1)].astype(np.uint64) << np.uint64(8 * i)
         return (word >> (bit & 7).astype(np.uint64)) & np.uint64((1 << self.low_bits) - 1)
 
-    def _before(self, bucket: np.ndarray) -> np.ndarray:
-        """How many values have high bits below ``bucket``: the ones before its zero in the bit vector."""
-        nth = bucket - 1  # the zero that closes the bucket before
-        block = np.searchsorted(self.zeros, np.maximum(nth, 0), "right") - 1
-        word, left = ~self.high[block], np.maximum(nth, 0) - self.zeros[block]
-        place = np.zeros(len(bucket), np.int64)
+    def _select(self, nth: np.ndarray, ones: bool) -> np.ndarray:
+        """Places in the bit vector of its nth ones or zeros, counted from 0."""
+        before = np.arange(len(self.zeros)) * 64 - self.zeros if ones else self.zeros
+        block = np.searchsorted(before, nth, "right") - 1
+        word, left = self.high[block] if ones else ~self.high[block], nth - before[block]
+        place = np.zeros(len(nth), np.int64)
         for width in (32, 16, 8, 4, 2, 1):
             count = np.bitwise_count(word & np.uint64((1 << width) - 1)).astype(np.int64)
             up = left >= count
             left = np.where(up, left - count, left)
             place += width * up
             word = np.where(up, word >> np.uint64(width), word)
-        return np.where(nth < 0, 0, block * 64 + place - nth)
+        return block * 64 + place
+
+    def _before(self, bucket: np.ndarray) -> np.ndarray:
+        """How many values have high bits below ``bucket``: the ones before its zero in the bit vector."""
+        nth = bucket - 1  # the zero that closes the bucket before
+        return np.where(nth < 0, 0, self._select(np.maximum(nth, 0), False) - nth)
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at these places."""
+        high = self._select(places, True) - places
+        return (high.astype(np.uint64) << np.uint64(self.low_bits)) | self._low(places)
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """Place of each value in the sequence, -1 for those not in it."""
+    def find(self, values: np.ndarray, first: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
+        """Place of each value in the sequence, -1 for those not in it; looked for from ``first`` to before ``end`` if given."""
         result = np.full(len(values), -1, np.int64)
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
         asked = np.flatnonzero((high >= 0) & (high < self.buckets))
@@ -94,6 +106,8 @@ class EliasFano:
             return result
         want = values[asked] & np.uint64((1 << self.low_bits) - 1)
         low, high_end = self._before(high[asked]), self._before(high[asked] + 1)
+        if first is not None:
+            low, high_end = np.maximum(low, first[asked]), np.minimum(high_end, end[asked])
         while len(asked):
             going = low < high_end
             asked, want, low, high_end = asked[going], want[going], low[going], high_end[going]
@@ -120,6 +134,7 @@ class Trie:
         starts = np.searchsorted(owner, np.arange(len(known) + 1)).astype(np.uint64)
         self.contexts = EliasFano(known, folder, "contexts")
         self.words = EliasFano(keys, folder, "words")
+        self.pointers = EliasFano(starts, folder, "pointers")
         self.codes = mapped(encode_probability((count - discount) / total[owner], per_decade), folder, "codes")
         self.left = mapped(encode_probability(discount * np.diff(starts) / total, per_decade), folder, "left")
 
@@ -128,9 +143,13 @@ class Trie:
         place = self.contexts.find(contexts)
         left = np.zeros(len(contexts), np.uint8)
         left[place >= 0] = self.left[place[place >= 0]]
+        first, end = np.zeros((2, len(contexts)), np.int64)
+        first[place >= 0] = self.pointers.at(place[place >= 0])
+        end[place >= 0] = self.pointers.at(place[place >= 0] + 1)
         owner = np.repeat(place, sizes)
         known = np.flatnonzero(owner >= 0)
-        at = self.words.find((owner[known].astype(np.uint64) << WORD_BITS) | words[known].astype(np.uint64))
+        at = self.words.find((owner[known].astype(np.uint64) << WORD_BITS) | words[known].astype(np.uint64),
+                             np.repeat(first, sizes)[known], np.repeat(end, sizes)[known])
         codes = np.zeros(len(words), np.uint8)
         codes[known[at >= 0]] = self.codes[at[at >= 0]]
         return left, codes

@@ -201,7 +201,17 @@ def test_elias_fano_finds_exactly_its_values(tmp_path, n, top):
     values = np.unique(rng.integers(0, top, n).astype(np.uint64))
     asked = np.concatenate([values, rng.integers(0, top, 500).astype(np.uint64), np.array([0, 2 ** 64 - 1], np.uint64)])
     places = {int(v): i for i, v in enumerate(values)}
-    assert EliasFano(values, str(tmp_path), "x").find(asked).tolist() == [places.get(int(v), -1) for v in asked]
+    sequence = EliasFano(values, str(tmp_path), "x")
+    assert sequence.find(asked).tolist() == [places.get(int(v), -1) for v in asked]
+    assert sequence.at(np.arange(len(values))).tolist() == values.tolist()
+
+
+def test_pointers_bound_the_successors_of_each_context(tmp_path):
+    contexts = np.repeat(np.array([5, 8, 9], np.uint64), [3, 1, 4])
+    trie = Trie(contexts, np.arange(8, dtype=np.uint32), np.ones(8), np.full(8, 4), 0.8, 32, str(tmp_path))
+    assert trie.pointers.at(np.arange(4)).tolist() == [0, 3, 4, 8]
+    keys = trie.words.at(np.arange(8))
+    assert trie.words.find(keys, np.full(8, 3), np.full(8, 4)).tolist() == [-1, -1, -1, 3, -1, -1, -1, -1]
 
 
 def test_quality_on_held_out_documents(spark):
