@@ -83,7 +83,9 @@ class BenchmarkScan:
 
     The test set goes to the tasks in blocks of at most about ``block_chars``
     characters (a larger item is a block of its own).  A task holds the
-    automaton of one block at a time, so a test set of any size fits.
+    automaton of one block at a time, so memory does not bound the test set.
+    Disk does: all blocks pass through the driver and are broadcast, so the
+    whole test set must fit the local disk of the driver and of each executor.
     """
 
     def __init__(self, benchmark: DataFrame, window: int = 10, block_chars: int = 32_000_000):
