@@ -5,15 +5,19 @@ it.  A prefix is empty, a word or a phrase, so one structure holds words and
 phrases of all lengths.  Stripes are merged element by element over the whole
 corpus.  The merged ones give a phrase's occurrences, those of its parts, and
 those of the longer phrases around it.
+
+The elements of a stripe are dealt into buckets by the whole phrase, so the
+long stripe of a prefix like "the" is merged in many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,51 +26,70 @@ from rivulet.llm.words import byte_set, portions, split_words
 
 _PARTING = byte_set(0x20, 0x09)
 _BREAKING = byte_set(*b".,;:!?", (0x0A, 0x0D))
-_STRIPES = "lang string, prefix string, next array<string>, counts array<long>"
+# Bytes of text whose phrases are counted at once, and those whose phrases one bucket receives on average.
+_PORTION_BYTES = 3 << 20
+_BUCKET_BYTES = 3 << 20
 
 
-def _stripes(words: int):
-    """A function from documents to the stripes of phrases of up to ``words`` words.
+def _stripes(words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from documents to counted phrases of up to ``words`` words: a row for each language and bucket.
 
-    The stripe of a null prefix counts all words of a language under a null word.
+    No phrase holds a line feed, so these join the phrases of a row.  The
+    empty phrase stands for all words of the language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch["lang"].dictionary_encode()
             for i, lang in enumerate(langs.dictionary.to_pylist()):
-                for part in portions(batch.filter(pc.equal(langs.indices, i)), "text", 16 << 20):
-                    for prefixes, starts, following, counts in _count(part["text"], words):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(prefixes), pa.string()), prefixes,
-                             pa.ListArray.from_arrays(pa.array(starts, pa.int32()), following),
-                             pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(counts))],
-                            ["lang", "prefix", "next", "counts"])
+                for part in portions(batch.filter(pc.equal(langs.indices, i)), "text", _PORTION_BYTES):
+                    phrases, counts, at = _count(part["text"], words, buckets)
+                    order = np.argsort(at, kind="stable")
+                    bucket, starts = np.unique(at[order], return_index=True)
+                    starts = pa.array(np.append(starts, len(order)), pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(bucket), pa.string()), pa.array(bucket, pa.int64()),
+                         pc.binary_join(pa.ListArray.from_arrays(starts, phrases.take(pa.array(order))), "\n"),
+                         pa.ListArray.from_arrays(starts, pa.array(counts[order], pa.int32()))],
+                        ["lang", "bucket", "phrases", "counts"])
 
     return count
 
 
-def _count(texts: pa.Array, words: int) -> Iterator[tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]]:
-    """Stripes of some texts, one tuple for each length of the prefix: prefixes, where their stripes begin, words, counts."""
+def _count(texts: pa.Array, words: int, buckets: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Phrases in ``texts``, how often each occurs, and its bucket."""
     found = split_words(texts, _PARTING, _BREAKING)
-    if not len(found.ids):
-        return
-    yield pa.array([None], pa.string()), np.array([0, 1]), pa.array([None], pa.string()), np.array([len(found.ids)])
-    vocabulary = len(found.values)
-    # the prefix before each word by number, and the place of the word after it
-    prefix, at, prefixes = np.zeros(len(found.ids), np.int64), np.arange(len(found.ids)), pa.array([""])
-    for length in range(1, words + 1):
-        pairs, phrase, counts = np.unique(prefix * vocabulary + found.ids[at], return_inverse=True, return_counts=True)
-        before, word = np.divmod(pairs, vocabulary)
-        starts = np.concatenate([[0], np.flatnonzero(np.diff(before)) + 1, [len(before)]])
+    all_phrases, all_counts, all_buckets = [pa.array([""])], [[len(found.ids)]], [[0]]
+    vocabulary = max(len(found.values), 1)
+    digests = np.array([xxhash.xxh64_intdigest(w) for w in found.values.cast(pa.binary()).to_pylist()], np.uint64)
+    # for each word, the number of the prefix that it follows; each prefix has a stripe of its next words
+    prefix, at = np.zeros(len(found.ids), np.int64), np.arange(len(found.ids))
+    phrases, digest = None, np.zeros(1, np.uint64)
+    for _ in range(words):
+        elements, place, counts = np.unique(prefix * vocabulary + found.ids[at], return_inverse=True, return_counts=True)
+        stripe, word = np.divmod(elements, vocabulary)
         following = found.values.take(pa.array(word))
-        yield prefixes.take(pa.array(before[starts[:-1]])), starts, following, counts
-        if length == words:
-            return
-        prefixes = following if length == 1 else pc.binary_join_element_wise(
-            prefixes.take(pa.array(before)), following, " ")
+        phrases = following if phrases is None else pc.binary_join_element_wise(phrases.take(pa.array(stripe)), following, " ")
+        digest = digest[stripe] * np.uint64(0x9E3779B97F4A7C15) + digests[word]
+        all_phrases.append(phrases)
+        all_counts.append(counts)
+        all_buckets.append((digest >> np.uint64(20)) % np.uint64(buckets))
         # phrases that go on within their piece of text
-        on = (at + 1 < len(found.ids)) & (found.piece[np.minimum(at + 1, len(found.ids) - 1)] == found.piece[at])
-        prefix, at = phrase[on], at[on] + 1
+        following_at = np.minimum(at + 1, len(found.ids) - 1)
+        on = (at < following_at) & (found.piece[following_at] == found.piece[at])
+        prefix, at = place[on], at[on] + 1
+    return pa.concat_arrays(all_phrases), np.concatenate(all_counts), np.concatenate(all_buckets).astype(np.int64)
+
+
+def _merge(min_count: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that adds up the counts of a bucket and keeps those of ``min_count`` or more, and that of all words."""
+    def add(rows: pa.Table) -> pa.Table:
+        phrases = pc.list_flatten(pc.split_pattern(rows["phrases"], "\n")).combine_chunks().dictionary_encode()
+        counts = np.bincount(phrases.indices.to_numpy(), pc.list_flatten(rows["counts"]).to_numpy()).astype(np.int64)
+        kept = np.flatnonzero((counts >= min_count) | pc.equal(phrases.dictionary, "").to_numpy(zero_copy_only=False))
+        return pa.table({"lang": pa.array([rows["lang"][0].as_py()] * len(kept), pa.string()),
+                         "phrase": phrases.dictionary.take(pa.array(kept)), "count": counts[kept]})
+
+    return add
 
 
 def collocations(docs: DataFrame, words: int = 3, min_count: int = 10, subsumed_at: int = 50, top: int = 2000) -> DataFrame:
@@ -83,14 +106,11 @@ def collocations(docs: DataFrame, words: int = 3, min_count: int = 10, subsumed_
     rows count each time; other columns are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    merged = (texts.mapInArrow(_stripes(words), _STRIPES)
-              .select("lang", "prefix", F.inline(F.arrays_zip("next", "counts")))
-              # a stripe is dealt out by its words too, so a prefix that is everywhere is not one task
-              .groupBy("lang", "prefix", "next").agg(F.sum("counts").alias("count")))
-    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    kept = merged.where((F.col("count") >= min_count) | F.col("prefix").isNull())
-    kept = stored(kept.select("lang", F.when(F.col("prefix").isNotNull(), phrase).alias("phrase"), "count"), "collocations", "counts")
-    counts = kept.where("phrase IS NOT NULL")
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES
+    merged = (texts.mapInArrow(_stripes(words, buckets), "lang string, bucket long, phrases string, counts array<int>")
+              .groupBy("lang", "bucket").applyInArrow(_merge(min_count), "lang string, phrase string, count long"))
+    kept = stored(merged, "collocations", "counts")
+    counts = kept.where("phrase <> ''")
     parts = F.split("phrase", " ")
     candidates = counts.withColumnRenamed("count", "a").withColumn("parts", parts).where(F.size("parts") > 1)
 
@@ -120,7 +140,7 @@ def collocations(docs: DataFrame, words: int = 3, min_count: int = 10, subsumed_
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = (lowest.select("lang", "phrase", "a", "lowest.l", "lowest.r", "lowest.score")
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
-    total = kept.where("phrase IS NULL").select("lang", F.col("count").alias("n"))
+    total = kept.where("phrase = ''").select("lang", F.col("count").alias("n"))
     return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
