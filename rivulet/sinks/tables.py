@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import contextlib
 import hashlib
-import io
+import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -158,17 +158,38 @@ def write_stream(df: DataFrame, name: str, checkpoint: str, schema: T.StructType
     return writer.toTable(name)
 
 
-# What makes the same statement over the same files give another result.
-_UNREPEATABLE = re.compile(r"current_|now\(|rand|uuid|shuffle\(|LogicalRDD|LocalRelation|JDBCRelation", re.I)
+# What makes the same plan over the same files give another result: the time and user of the run,
+# rows that are not in files, and functions of the caller's (shown with the number -1).
+_UNREPEATABLE = re.compile(r"\b(?:current_\w+|now|localtimestamp|localtime|user|session_user)\(|LogicalRDD|LocalRelation|JDBCRelation"
+                           r"|DataSourceV2|\bUDF\(|\)#-1\b|Python|Pandas|MapInArrow")
+_TABLE = re.compile(r"Relation (spark_catalog\.\S+?)\[")
 
 
-def _plan_text(df: DataFrame) -> str:
-    """The analysed plan, without the numbers that differ between equal plans."""
-    shown = io.StringIO()
-    with contextlib.redirect_stdout(shown):
-        df.explain("extended")
-    plan = shown.getvalue().split("== Analyzed Logical Plan ==")[1].split("== Optimized Logical Plan ==")[0]
-    return re.sub(r"#\d+L?|\[id=\d+\]|plan_id=\d+", "", plan)
+@contextlib.contextmanager
+def _unshortened(spark: SparkSession) -> Iterator[None]:
+    """Plans are written with all of their columns."""
+    key = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(2**31 - 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _repeatable_plan(df: DataFrame, views: Mapping[str, DataFrame]) -> str | None:
+    """The analysed plan as text that is the same for equal plans only; None if it may give another result each time.
+
+    In this form columns go by their places, so their names and the numbers
+    that Spark gives them make no difference; literals stand as written.
+    """
+    with _unshortened(df.sparkSession):
+        plan = df._jdf.queryExecution().analyzed()
+        text = plan.canonicalized().toString()
+        tables = set(_TABLE.findall(plan.toString()))
+        known = {t for v in views.values() for t in _TABLE.findall(v._jdf.queryExecution().analyzed().toString())}
+    # the files of other tables are not looked at
+    return text if plan.deterministic() and tables <= known and not _UNREPEATABLE.search(text) else None
 
 
 def _input_files(views: Mapping[str, DataFrame]) -> tuple[int, int] | None:
@@ -191,20 +212,23 @@ def materialize(spark: SparkSession, sql: str, views: Mapping[str, DataFrame], p
                 location: str | None = None, reuse: bool = True) -> tuple[str, int]:
     """Run ``sql`` over ``views`` into a result table; returns ``(table name, input bytes)``.
 
-    The table is named from a hash of the statement's plan, that of the views
-    included, and of the files the views read (names, sizes, modification
+    The table is named from a hash of the statement, of its plan with those of
+    the views, and of the files the views read (names, sizes, modification
     times).  While those are unchanged a rerun finds the table and reuses it,
     reporting 0 input bytes.  A statement that also depends on the time, on
-    chance or on other sources is always run, under a fresh name.
+    chance, on other sources or on functions of the caller's is always run,
+    under a fresh name.
     """
     for view, frame in views.items():
         frame.createOrReplaceTempView(view)
     df = spark.sql(sql)
-    plan, files = _plan_text(df), _input_files(views)
-    if files is None or _UNREPEATABLE.search(plan) or _UNREPEATABLE.search(sql):
+    plan, files = _repeatable_plan(df, views), _input_files(views)
+    if files is None or plan is None:
         name, total, reuse = f"{prefix}_{uuid.uuid4().hex[:16]}", files[1] if files else 0, False
     else:
-        name = f"{prefix}_{hashlib.sha256(f'{plan} {files[0]}'.encode()).hexdigest()[:16]}"
+        schemas = [[view, frame.schema.json()] for view, frame in sorted(views.items())]
+        key = json.dumps([sql, df.schema.json(), schemas, plan, files[0]])
+        name = f"{prefix}_{hashlib.sha256(key.encode()).hexdigest()[:32]}"
         total = files[1]
     if reuse and spark.catalog.tableExists(name):
         return name, 0

@@ -112,6 +112,33 @@ def test_result_reuse_and_invalidation(spark, tmp_path):
     assert n5 != n6 and b5 == b6 > 0
 
 
+def test_reuse_tells_statements_apart(spark, tmp_path):
+    columns = [f"'{i}' AS c{i}" for i in range(60)]
+    src = str(tmp_path / "rooms")
+    spark.range(20).selectExpr("concat('room #', id) AS name", "id % 3 AS brand", "id AS current_price", *columns).write.parquet(src)
+    rooms = spark.read.parquet(src)
+
+    def run(sql, view=rooms):
+        name, read = materialize(spark, sql, {"rooms": view}, "apart", str(tmp_path / "results"))
+        return [tuple(r) for r in spark.table(name).collect()], read
+
+    for room in ("room #12", "room #13"):
+        assert run(f"SELECT name FROM rooms WHERE name = '{room}'")[0] == [(room,)]
+        assert run("SELECT count(*) AS n, max(name) AS name FROM rooms", rooms.where(F.col("name") == room))[0] == [(1, room)]
+    wide = ", ".join(f"c{i}" for i in range(59))
+    assert run(f"SELECT {wide}, c58 AS last FROM rooms LIMIT 1")[0][0][-1] == "58"
+    assert run(f"SELECT {wide}, c59 AS last FROM rooms LIMIT 1")[0][0][-1] == "59"
+    # words in names do not keep a result from being reused
+    priced = "SELECT brand, sum(current_price) AS current_price FROM rooms GROUP BY brand"
+    assert run(priced)[1] > 0 and run(priced)[1] == 0
+    # chance, a caller's function and a table that is no view do
+    spark.udf.register("callers_own", lambda x: x, "string")
+    spark.sql("CREATE TABLE IF NOT EXISTS other_rooms AS SELECT 1 AS x")
+    for sql in ("SELECT rand() AS r FROM rooms", "SELECT callers_own(name) AS n FROM rooms",
+                "SELECT name FROM rooms JOIN other_rooms ON brand = x"):
+        assert run(sql)[1] > 0 and run(sql)[1] > 0
+
+
 def test_truncate_clears_all_partitions_in_a_dynamic_session(spark, tmp_path):
     schema = T.StructType([T.StructField("v", T.LongType()), T.StructField("day", T.StringType())])
     rows = lambda *r: spark.createDataFrame(r, schema)
