@@ -29,7 +29,8 @@ from rivulet.streaming.common import run_to_end
 
 MODULES = [
     "rivulet.plans.logs", "rivulet.plans.messages", "rivulet.plans.rides", "rivulet.plans.flights",
-    "rivulet.plans.flight_delays", "rivulet.plans.products", "rivulet.plans.players", "rivulet.plans.trips",
+    "rivulet.plans.flight_delays", "rivulet.plans.flight_network",
+    "rivulet.plans.log_patterns", "rivulet.plans.player_names", "rivulet.plans.products", "rivulet.plans.players", "rivulet.plans.trips",
     "rivulet.streaming.logs", "rivulet.streaming.messages", "rivulet.streaming.rides",
 ]
 

@@ -11,14 +11,15 @@ next UTC day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import records_to_json
 from rivulet.operators.aggregate import approx_distinct, count_per_window
+from rivulet.operators.graph import connected
 from rivulet.operators.records import accepted, keep_raw_for_rejects, parse_delimited, rejected, split_fields
 from rivulet.plans.common import read_table_file, start
-from rivulet.session import use_utc
+from rivulet.session import shared_dir, use_utc
 from rivulet.schemas import RIDE_FIELDS, RIDE_POINT, RIDE_POINT_BY_DAY
 from rivulet.sinks.tables import LoadResult, fan_out, write_files, write_table
 
@@ -129,6 +130,46 @@ def ride_speed_outliers(lines: DataFrame, limit_kmh: float = 100.0) -> DataFrame
         F.when(F.col("seconds") > 0, F.col("distance_km") * 3600 / F.col("seconds")).alias("speed_kmh"))
 
 
+def pickups(lines: DataFrame) -> DataFrame:
+    """Pickups with a place: ride_id, timestamp and the map cell of a hundredth of a degree."""
+    def cell(field: str) -> Column:
+        # from the written decimals: as a double, 40.58 times 100 would fall below 4058
+        text = F.get(F.split("line", ","), RIDE_FIELDS.index(field))
+        return (F.floor(text.cast("decimal(38,30)"), F.lit(2)) * 100).cast("bigint")
+
+    return (accepted(parse_rides(lines)).where("ride_status = 'pickup' AND ride_id IS NOT NULL AND timestamp IS NOT NULL")
+            .where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+            .select("ride_id", "timestamp", cell("latitude").alias("lat_cell"), cell("longitude").alias("lng_cell")))
+
+
+def pickup_hotspots(lines: DataFrame, times_mean: float = 1.5) -> DataFrame:
+    """Areas of neighbouring map cells in which rides are picked up unusually often, whatever their shape.
+
+    A cell is dense if it and its eight neighbours have ``times_mean`` times the
+    mean of that sum.  Dense cells that touch belong to one hotspot, named by
+    its smallest cell.
+    """
+    shared_dir(lines.sparkSession)
+    cells = pickups(lines).groupBy("lat_cell", "lng_cell").agg(F.count_distinct("ride_id").alias("pickups")).checkpoint()
+    # each cell hands its pickups to its neighbours and itself
+    steps = F.array(*[F.struct(F.lit(i).alias("lat"), F.lit(j).alias("lng")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    around = cells.withColumn("step", F.explode(steps))
+    nearby = around.groupBy((F.col("lat_cell") + F.col("step.lat")).alias("lat_cell"),
+                            (F.col("lng_cell") + F.col("step.lng")).alias("lng_cell")).agg(F.sum("pickups").alias("density"))
+    density = cells.join(nearby, ["lat_cell", "lng_cell"])
+    mean = density.agg(F.avg("density")).first()[0]
+    dense = density.where(F.col("density") >= times_mean * F.lit(mean)).select(
+        F.struct("lat_cell", "lng_cell").alias("node"), "pickups").checkpoint()
+    links = dense.withColumn("step", F.explode(steps)).select(F.col("node").alias("a"), F.struct(
+        (F.col("node.lat_cell") + F.col("step.lat")).alias("lat_cell"), (F.col("node.lng_cell") + F.col("step.lng")).alias("lng_cell")).alias("b"))
+    areas = connected(dense.select("node"), links.join(dense.select(F.col("node").alias("b")), "b"))
+    found = dense.join(areas, "node")
+    total = found.groupBy("root").agg(F.sum("pickups").alias("hotspot_pickups"))
+    return found.join(total, "root").select(
+        "node.lat_cell", "node.lng_cell", "pickups", F.col("root.lat_cell").alias("hotspot_lat_cell"),
+        F.col("root.lng_cell").alias("hotspot_lng_cell"), "hotspot_pickups")
+
+
 def ride_fares(lines: DataFrame) -> DataFrame:
     """Per ride: pickup and dropoff time, minutes between them, and the fare
     as the dropoff meter reading less the pickup meter reading.
@@ -202,6 +243,10 @@ def ride_speed_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_speed_outliers(read_table_file(spark, data_dir, "ride_point_lines"))
 
 
+def pickup_hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pickup_hotspots(_lines(spark, data_dir))
+
+
 def ride_fares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_fares(_lines(spark, data_dir))
 
@@ -323,3 +368,26 @@ WHERE ride_status = 'pickup' AND ride_id IS NOT NULL AND "timestamp" IS NOT NULL
   AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 GROUP BY 1, 2, 3
 """
+
+# Each pickup with every dropoff of its ride within 24 hours; lines of equal text count once.
+RIDE_MATCHES_SQL = RIDE_RECORDS_SQL + """
+, once AS (SELECT DISTINCT line, ride_id, "timestamp", latitude, longitude, ride_status FROM points WHERE "timestamp" IS NOT NULL)
+SELECT ride_id, p."timestamp" AS pickup_time, p.latitude AS pickup_latitude, p.longitude AS pickup_longitude,
+       d."timestamp" AS dropoff_time, d.latitude AS dropoff_latitude, d.longitude AS dropoff_longitude
+FROM once p JOIN once d USING (ride_id)
+WHERE p.ride_status = 'pickup' AND d.ride_status = 'dropoff'
+  AND d."timestamp" BETWEEN p."timestamp" AND p."timestamp" + INTERVAL 24 HOURS
+"""
+
+# Rides without a dropoff whose last point is 15 minutes or more behind the newest of all.
+SILENT_RIDES_SQL = RIDE_RECORDS_SQL + """
+, located AS (SELECT * FROM points WHERE ride_id IS NOT NULL AND "timestamp" IS NOT NULL),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY "timestamp" DESC, point_idx DESC NULLS LAST,
+                               latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS place,
+         COALESCE(bool_or(ride_status = 'dropoff') OVER (PARTITION BY ride_id), false) AS ended
+  FROM located
+)
+SELECT ride_id, "timestamp" AS last_time, latitude, longitude FROM ordered
+WHERE place = 1 AND NOT ended AND "timestamp" <= (SELECT max("timestamp") FROM located) - INTERVAL 15 MINUTES
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.temporal import last_before
 from rivulet.plans.common import read_table_file, start
 from rivulet.sinks.tables import materialize
 
@@ -32,6 +33,16 @@ WITH moves AS (
 SELECT *, (SUM(returned - taken) OVER (PARTITION BY station_id ORDER BY hour))::BIGINT AS balance FROM hours
 """
 
+# Bikes that began a trip elsewhere than they ended the one before.
+BIKE_RELOCATIONS_SQL = """
+WITH moves AS (
+  SELECT LAG(end_station_id) OVER (PARTITION BY bike_id ORDER BY start_time, trip_id) AS from_station_id,
+         start_station_id AS to_station_id
+  FROM bike_trips
+)
+SELECT *, COUNT(*) AS relocations FROM moves WHERE from_station_id <> to_station_id GROUP BY ALL
+"""
+
 
 def sample_table(spark: SparkSession, trips: DataFrame, n: int = 100, ordered: bool = False,
                  location: str | None = None, reuse: bool = True) -> DataFrame:
@@ -72,6 +83,23 @@ def station_balance(trips: DataFrame) -> DataFrame:
     return hours.withColumn("balance", F.sum(F.col("returned") - F.col("taken")).over(so_far))
 
 
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Per pair of stations: bikes that ended a trip at the first and began the next at the other.
+
+    A bike that was not returned may be anywhere, so its next trip counts for nothing.
+    """
+    ended = F.struct("start_time", "trip_id", "end_station_id")
+    moves = last_before(trips.select("bike_id", "start_time", "trip_id", "start_station_id", "end_station_id"), ["bike_id"],
+                        F.date_trunc("month", "start_time"), ["start_time", "trip_id"], ended, "previous")
+    return (moves.select(F.col("previous.end_station_id").alias("from_station_id"), F.col("start_station_id").alias("to_station_id"))
+            .where("from_station_id <> to_station_id").groupBy("from_station_id", "to_station_id")
+            .agg(F.count(F.lit(1)).alias("relocations")))
+
+
+def bike_relocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bike_relocations(read_table_file(spark, data_dir, "bike_trips"))
+
+
 def station_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_balance(read_table_file(spark, data_dir, "bike_trips"))
 

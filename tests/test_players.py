@@ -65,3 +65,26 @@ def test_weighted_score_is_a_sum(spark):
     r = players.yearly_scores(attrs).first()
     assert (r.finishing, r.shot_power, r.acceleration) == (80.0, 70.0, 65.5)
     assert r.weighted_score == 2 * 80 + 70 + 65.5
+
+
+def test_similar_names_equal_brute_force(spark, sf001):
+    import itertools
+    import random
+
+    from rivulet.plans.player_names import plain_name, similar_names
+
+    rng = random.Random(1)
+    names = [r.player_name for r in spark.read.parquet(f"{sf001}/players.parquet").collect()]
+    changed = [n[:i] + rng.choice("aeiou") + n[i + 1:] for n in names for i in [rng.randrange(len(n))]]
+    names += changed + ["José  Ramos", "jose ramos", "JOSE RAMOS ", "a", "", " ", "aa", "aaa", "Ba Baba", "Ab Abab", None]
+    born = {n: {rng.choice(["1990", "1991", None]) for _ in range(2)} for n in names}
+    players = spark.createDataFrame([(n, d) for n, days in born.items() for d in days], "player_name string, birthday string")
+    pieces = {n: {p[i:i + 2] for p in [plain_name(n)] for i in range(len(p) - 1)} for n in born if n is not None}
+    want = {}
+    for a, b in itertools.combinations(sorted(n for n in pieces if pieces[n]), 2):
+        common, both = len(pieces[a] & pieces[b]), len(pieces[a] | pieces[b])
+        if 10 * common >= 7 * both:
+            want[a, b] = common / both, bool((born[a] & born[b]) - {None})
+    got = similar_names(players).collect()
+    assert {(r.name_a, r.name_b): (r.similarity, r.same_birthday) for r in got} == want and len(got) == len(want)
+    assert plain_name(" ÉÀ\tÖ  x ") == "ea o x"

@@ -97,3 +97,26 @@ def test_speed_outliers_by_hand(spark):
     got = sorted((r.line_id, round(r.distance_km, 2), r.seconds, r.speed_kmh and round(r.speed_kmh, 2))
                  for r in rides.ride_speed_outliers(df).collect())
     assert got == [(2, 111.19, 3600.0, 111.19), (4, 11.12, 0.0, None)]
+
+
+def test_hotspots_equal_brute_force(spark, sf001):
+    import collections
+
+    cells = collections.defaultdict(set)
+    for r in rides.pickups(spark.read.parquet(f"{sf001}/ride_point_lines.parquet")).collect():
+        cells[r.lat_cell, r.lng_cell].add(r.ride_id)
+    near = lambda c: [(c[0] + i, c[1] + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+    density = {c: sum(len(cells[n]) for n in near(c) if n in cells) for c in list(cells)}
+    dense = {c for c in density if density[c] >= 1.5 * sum(density.values()) / len(density)}
+    want = {}
+    while dense:
+        area, open_ = set(), [min(dense)]
+        while open_:
+            cell = open_.pop()
+            if cell in dense:
+                dense.remove(cell)
+                area.add(cell)
+                open_ += near(cell)
+        want |= {c: (len(cells[c]), *min(area), sum(len(cells[x]) for x in area)) for c in area}
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in rides.pickup_hotspots_job(spark, sf001).collect()}
+    assert got == want and any(r[0] < r[3] for r in want.values())

@@ -3,6 +3,7 @@ checkpoint without loss or repeats."""
 
 import collections
 import datetime as dt
+import os
 import re
 
 import pyarrow.parquet as pq
@@ -188,6 +189,41 @@ def test_pickup_demand_from_text_files(spark, tmp_path):
     assert got == [("2026-03-02 04:00:00", 4058, -7399, 2), ("2026-03-02 04:00:00", 4058, -7398, 1)]
 
 
+def test_rides_match_over_files_and_restarts(spark, tmp_path):
+    # made-up ride lines, one file for each micro-batch, with a restart after every second one
+    def point(ride, day, hour, status, x=1):
+        return f"{ride},{x},40.{x},-73.9,2026-03-{day:02d}T{hour:02d}:00:00Z,1.5,0.1,{status},1"
+
+    pickup, dropoff = point("r1", 1, 10, "pickup"), point("r1", 1, 11, "dropoff", 2)
+    files = [
+        [pickup, point("r2", 1, 12, "dropoff"), point("r3", 1, 9, "pickup"), point("r5", 1, 1, "pickup")],
+        [pickup, dropoff, point("r4", 1, 12, "enroute"), point("r4", 1, 13, "enroute", 7)],  # a repeated pickup
+        [dropoff, point("r2", 1, 11, "pickup"), point("r3", 2, 9, "dropoff")],  # the pickup comes late; exactly 24 hours
+        [point("r5", 2, 2, "dropoff"), point("r6", 2, 9, "pickup", 3), "", "ride_id,x"],  # 25 hours
+        [point("r7", 9, 10, "enroute")], [point("r8", 9, 10, "pickup")], [point("r8", 9, 10, "dropoff")],
+        [point("r6", 9, 9, "dropoff")],
+    ]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, lines in enumerate(files):
+        (landing / f"{i}.csv").write_text("\n".join(lines) + "\n")
+        os.utime(landing / f"{i}.csv", (1_700_000_000 + i, 1_700_000_000 + i))
+        if i % 2:
+            def stream():
+                reader = spark.readStream.option("maxFilesPerTrigger", "1").text(str(landing))
+                return reader.selectExpr("CAST(NULL AS BIGINT) AS line_id", "'' AS file_name", "value AS line")
+
+            run_to_end(srides.match_rides_stream(stream(), "test_matches", str(tmp_path / "m"), str(tmp_path / "mck")))
+            run_to_end(srides.silent_rides_stream(stream(), "test_silent", str(tmp_path / "s"), str(tmp_path / "sck")))
+            if i == 1:
+                early = {(r.ride_id, r.last_time.hour) for r in spark.table("test_silent").collect()}
+                assert early == {("r3", 9), ("r5", 1)}
+    got = sorted((r.ride_id, r.pickup_time.day, r.dropoff_time.day, r.dropoff_latitude) for r in spark.table("test_matches").collect())
+    assert got == [("r1", 1, 1, 40.2), ("r2", 1, 1, 40.1), ("r3", 1, 2, 40.1), ("r8", 9, 9, 40.1)]
+    silent = {(r.ride_id, r.last_time.hour, r.latitude) for r in spark.table("test_silent").collect()}
+    assert silent == {("r4", 13, 40.7)}
+
+
 def test_command_line_takes_new_messages_only(spark, sf001, tmp_path):
     from rivulet.__main__ import main
 
