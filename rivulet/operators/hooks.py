@@ -1,6 +1,6 @@
 """Hooks for callers' own Python logic.
 
-Each hook runs Python through Arrow batches, never one JVM round trip per
+Each hook runs Python over batches of rows, never one JVM round trip per
 row.  Prefer the native operators where one exists; these exist for logic
 that a caller supplies.
 
@@ -80,9 +80,10 @@ def expand_records(df: DataFrame, generator: type, schema: str | T.StructType,
     """Run a caller's generator class (with an ``eval`` method) on each record.
 
     ``generator.eval(*args)`` yields zero or more output rows per record;
-    ``keep`` columns of the record are carried beside them.
+    ``keep`` columns of the record are carried beside them.  Rows cross in
+    pickled batches, since Arrow would make each record a batch of its own.
     """
-    tvf = F.udtf(generator, returnType=schema, useArrow=True)
+    tvf = F.udtf(generator, returnType=schema)
     inputs = df.select(*keep, *[(F.col(a) if isinstance(a, str) else a).alias(f"_arg{i}")
                                 for i, a in enumerate(args)])
     out = inputs.lateralJoin(tvf(*[F.col(f"_arg{i}").outer() for i in range(len(args))]))
