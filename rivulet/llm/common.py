@@ -6,7 +6,8 @@ import os
 import sys
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.session import run_dir, table_path, use_utc
 
@@ -31,6 +32,16 @@ def stored(df: DataFrame, job: str, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_text(name: str = "doc_id") -> Column:
+    """A numeric id as text, for functions over pandas: that turns numbers beside a null into inexact ones."""
+    return F.col(name).cast("string").alias(name)
+
+
+def with_long_id(df: DataFrame, name: str = "doc_id") -> DataFrame:
+    """``df`` with an id that crossed as text turned back into a number."""
+    return df.withColumn(name, F.col(name).cast("long"))
+
+
 def lower_words(text: str | None) -> list[bytes]:
     """Words of a text as UTF-8, split at ASCII white space, A-Z in lower case; none for null."""
     return text.encode("utf-8", "replace").translate(LOWER).split() if text else []

@@ -17,13 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import table
+from rivulet.llm.common import id_text, table, with_long_id
 
 # Words are runs of letters and digits, and of anything outside ASCII; the rest becomes a space.
 NORMAL = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 WORD = re.compile(rb"[^ ]+")
 
-FOUND = "doc_id long, n_words long, n_hit long, item_ids array<string>, spans array<struct<start:long,end:long>>"
+FOUND = "doc_id string, n_words long, n_hit long, item_ids array<string>, spans array<struct<start:long,end:long>>"
 
 
 def normal(text: str | None) -> bytes:
@@ -129,7 +129,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
             rows = [(d, *f) for d, f in zip(frame.doc_id, found)]
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_hit", "item_ids", "spans"])
 
-    return docs.select("doc_id", "text").mapInPandas(look, FOUND)
+    return with_long_id(docs.select(id_text(), "text").mapInPandas(look, FOUND))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

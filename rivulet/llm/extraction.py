@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.common import table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+>|[^>]*>)""", re.S)
+TAG = re.compile(r"""<!--.*?-->|<!--.*|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+>|[^>]*>)""", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORDS = re.compile(r"[a-z]+")
 
 # Elements that are part of a line of text; all others begin a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr".split())
+                   "strike strong sub sup time tt u var wbr "
+                   "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover mstyle".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose inside is not markup, and is never shown.
-RAW = frozenset("script style noscript template iframe svg math object".split())
+RAW = frozenset("script style noscript template iframe svg annotation annotation-xml object".split())
 # An opening tag ends an open element of the same kind.
 CLOSES = {**{t: {t} for t in ("p", "li", "option", "tr")}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
           "td": {"td", "th"}, "th": {"td", "th"},
@@ -56,7 +57,7 @@ OTHER_ELEMENTS = frozenset("nav menu header footer aside form button select text
 OTHER_PARTS = frozenset("nav menu footer aside sidebar ad ads advert advertisement sponsor cookie consent popup comment comments "
                         "reply respond share social related recommended newsletter subscribe breadcrumb breadcrumbs pagination "
                         "login promo navigation disclaimer toolbar".split())
-CONTENT_PARTS = frozenset("article main post entry story articlebody".split())
+CONTENT_PARTS = frozenset("article main content post entry story articlebody".split())
 # These are names of an article's own parts as well.
 OTHER_HINTS = frozenset("header banner notice alert modal form button search widget".split())
 
@@ -102,7 +103,7 @@ def parse(page: str | None) -> tuple[list[Node], list[tuple[int, str]]]:
     A line break or the edge of a block gives a stretch of one space.
     """
     nodes, pieces, stack, anchors = [Node("html", -1, [])], [], [0], 0
-    at, page = 0, page or ""
+    at, page, open_ = 0, page or "", Counter()
 
     def say(text: str) -> None:
         if text:
@@ -112,14 +113,17 @@ def parse(page: str | None) -> tuple[list[Node], list[tuple[int, str]]]:
             pieces.append((stack[-1], text))
 
     size = len(page)
+    last = page.rfind(">") + 1  # no tag ends after it, so none is looked for
     while at < size:
-        found = TAG.search(page, at)
+        found = TAG.search(page, at, last)
         if not found:
-            say(page[at:])
+            say(page[at:].partition("<!--")[0])
             break
         say(page[at:found.start()])
         at = found.end()
         if not found[2]:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                break  # a comment without an end hides the rest
             continue
         tag, closing = found[2].lower(), bool(found[1])
         if tag in RAW:
@@ -135,21 +139,35 @@ def parse(page: str | None) -> tuple[list[Node], list[tuple[int, str]]]:
         if tag in VOID:
             continue
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if nodes[stack[depth]].tag == tag:
-                    del stack[depth:]
+            while open_[tag]:
+                ended = nodes[stack.pop()].tag
+                open_[ended] -= 1
+                if ended == tag:
                     break
             continue
         if len(stack) > 1 and nodes[stack[-1]].tag in CLOSES.get(tag, ()):
-            stack.pop()
+            open_[nodes[stack.pop()].tag] -= 1
         if tag == "html":
             continue
-        own_header = tag == "header" and any(nodes[i].tag in OWN_HEADER for i in stack)
+        own_header = tag == "header" and any(open_[t] for t in OWN_HEADER)
         nodes.append(Node(tag, stack[-1], look_names("div" if own_header else tag, found[3])))
         stack.append(len(nodes) - 1)
+        open_[tag] += 1
+    unwrap_forms(nodes)
     return nodes, pieces
 
 
+def unwrap_forms(nodes: list[Node]) -> None:
+    """Take a form that holds most of the page's text for a plain element: some sites put the whole page into one."""
+    if any(node.tag == "form" for node in nodes):
+        held = [node.text for node in nodes]
+        for i in range(len(nodes) - 1, 0, -1):
+            held[nodes[i].parent] += held[i]
+        for node, text in zip(nodes, held):
+            if node.tag == "form" and 2 * text > held[0]:
+                node.names = [n for n in node.names if n != "<form>"]
+
+
 def features(node: Node) -> list[str]:
     """What a node looks like."""
     size = "none" if not node.text else "short" if node.text < 25 else "some" if node.text < 100 else "long"

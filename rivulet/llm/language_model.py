@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import lower_words, stored, table
+from rivulet.llm.common import id_text, lower_words, stored, table, with_long_id
 from rivulet.llm.ngram_trie import Trie, codes_per_decade, probabilities
 
 START, END = 0, 1  # stand for hashes of words: before a text's first word, and after its last
@@ -34,7 +34,7 @@ DISCOUNT = 0.8
 BATCH_TOKENS = 1_000_000
 SHARD_TOKENS = 2_000_000
 
-BATCH = "batch long, doc_ids array<long>, held_out binary, sizes binary, tokens binary, words binary, counts binary, n long"
+BATCH = "batch long, doc_ids array<string>, held_out binary, sizes binary, tokens binary, words binary, counts binary, n long"
 ASKED = "shard int, batch long, keys binary, numbers binary, words binary, counts binary"
 ANSWER = "batch long, shard int, first binary, second binary, n long, distinct long"
 
@@ -58,9 +58,9 @@ class Numbers(dict):
         return n
 
 
-def is_held_out(doc_id: int | None) -> bool:
+def is_held_out(doc_id: str | None) -> bool:
     """A fifth of all documents, by their id, from which the model never learns."""
-    return not pd.isna(doc_id) and zlib.crc32(str(int(doc_id)).encode()) % 5 == 1
+    return doc_id is not None and zlib.crc32(doc_id.encode()) % 5 == 1
 
 
 def into_batches(docs: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def into_batches(docs: DataFrame) -> DataFrame:
             order = np.concatenate([[START, END], order[order > END]])
             number = np.empty(len(order), np.int64)
             number[order] = np.arange(len(order))
-            return pd.DataFrame({"batch": [(task << 32) + made], "doc_ids": [[None if pd.isna(i) else int(i) for i in ids]],
+            return pd.DataFrame({"batch": [(task << 32) + made], "doc_ids": [ids],
                                  "held_out": [pack(held, "u1")], "sizes": [pack(sizes, "<u4")], "tokens": [pack(number[flat], "<u4")],
                                  "words": [pack(hashes[order], "<u8")], "counts": [pack(counts[order], "<u4")], "n": [len(flat)]})
 
@@ -96,7 +96,7 @@ def into_batches(docs: DataFrame) -> DataFrame:
         if ids:
             yield batch()
 
-    return docs.select("doc_id", "text").mapInPandas(gather, BATCH)
+    return docs.select(id_text(), "text").mapInPandas(gather, BATCH)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -230,13 +230,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
         pair_score = np.log10(seen + rest[own.first] * frequency[own.second])
         starts = np.cumsum(own.sizes) - own.sizes
         return pd.DataFrame({
-            "doc_id": pd.array(batch.doc_ids[0], "Int64"), "held_out": own.held, "n_tokens": own.sizes,
+            "doc_id": batch.doc_ids[0], "held_out": own.held, "n_tokens": own.sizes,
             "n_known": np.add.reduceat((own.totals > 0)[own.tokens].astype(np.int64), starts), "train_tokens": tokens,
             "base_score": np.add.reduceat(np.log10(frequency)[own.tokens], starts),
             "score": np.add.reduceat(pair_score[own.pair], starts)})
 
-    return (batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    return with_long_id(batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(
+        score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

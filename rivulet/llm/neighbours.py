@@ -67,7 +67,8 @@ class Block:
                     rough = self.rough[new] @ rough_unit
                     new = new[rough >= np.partition(rough, -k)[-k] - slack]
                 ids = np.concatenate([ids, self.ids[new]])
-                scores = np.concatenate([scores, self.vectors[new] @ query])
+                # row by row, as a matrix product may round equal rows differently
+                scores = np.concatenate([scores, (self.vectors[new] * query).sum(axis=1)])
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
             # The distance at which an inner product lies, after scaling.

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rivulet.llm.common import remembered, stored, table, tokenizer_file
+from rivulet.llm.common import id_text, remembered, stored, table, tokenizer_file, with_long_id
 
 END_ID = 1  # closes every document
-PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
+PIECES = ("doc_id string, piece int, start long, length long, ids_crc32 long, "
           "task int, place_in_task long")
 PLAN = ["length", "first_rank", "pieces", "first_sequence", "per_sequence", "offset"]
 
@@ -78,7 +78,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame
                     seen[length] += 1
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, PIECES)
+    return with_long_id(docs.select(id_text(), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, PIECES))
 
 
 def plan_rounds(counts: dict[int, int], capacity: int) -> np.ndarray:

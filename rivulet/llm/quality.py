@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import stored, table
+from rivulet.llm.common import id_text, stored, table, with_long_id
 
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
@@ -59,7 +59,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch.doc_id, "x": [statistics(t) for t in batch.text]})
 
-    return docs.select("doc_id", "text").mapInPandas(measure, "doc_id long, x array<double>")
+    return with_long_id(docs.select(id_text(), "text").mapInPandas(measure, "doc_id string, x array<double>"))
 
 
 class Discriminant:
@@ -122,7 +122,9 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): held_out, score and predicted, learnt from the other rows' ``labels``.
 
-    Null and empty texts are scored by their statistics like any other.  If
+    Null, empty and very long texts are scored by their statistics like any
+    other.  Repeated rows are scored each, and learnt from once for each label
+    row of their id; other columns are ignored.  If
     one class has no labels every score is that of the other class; without
     labels it is 0.5.
     """

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import remembered, table, tokenizer_file
+from rivulet.llm.common import id_text, remembered, table, tokenizer_file, with_long_id
 
 # How byte-level BPE vocabularies of this family cut a text before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -126,10 +126,10 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024) -> Dat
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_bytes": batch.n_bytes,
                                 "n_tokens": [counter.count(t) for t in batch.text]})
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(id_text(), F.coalesce("text", F.lit("")).alias("text"))
     counted = rows.withColumn("n_bytes", F.octet_length("text").cast("long")).mapInPandas(
-        count, "doc_id long, n_bytes long, n_tokens long")
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+        count, "doc_id string, n_bytes long, n_tokens long")
+    return with_long_id(counted).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

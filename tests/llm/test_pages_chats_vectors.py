@@ -1,6 +1,8 @@
 """Page extraction, URL reputation, chat formatting and nearest neighbours.  All inputs are made up for the tests."""
 
+import itertools
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -39,6 +41,10 @@ def test_extraction_from_pages_with_and_without_an_article(spark):
      f"<h1>Head</h1></header><p>{PROSE}</p><div class='share'><p>Share it</p></div></article>", f"Head {PROSE}"),
     (f"<body><main><h1>Head</h1><p>{PROSE}</p><div id='comments'><article class='comment'><p>{PROSE}</p></article></div></main>",
      f"Head {PROSE}"),
+    (f"<body><form action='/'><nav>Menu</nav><div class='content'><h1>Head</h1><p>{PROSE}</p></div><footer>Us</footer></form>", f"Head {PROSE}"),
+    (f"<body><article><p>{PROSE}</p><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x = 1</annotation></math>.</p></article>",
+     f"{PROSE} So x=1."),
+    (f"<body><article><p>{PROSE}</p><!-- never ended <p>{PROSE}</p>", PROSE),
     (f"<body><div id='header'><p>Site</p></div><div class='post'><h1 class='title'>Head</h1><p>{PROSE}</p></div>", f"Head {PROSE}"),
 ])
 def test_names_of_headlines_and_parts(page, want):
@@ -48,6 +54,30 @@ def test_names_of_headlines_and_parts(page, want):
     assert extraction.TreeModel(seen).extract(page) == want
 
 
+@pytest.mark.parametrize("part", ["<p class='", '<p class="', "<div>", "<div></b></p>", "<!--", "<a", "<p class='x>\"", "<header>", "<script>"])
+def test_long_broken_pages_take_little_time(part):
+    began = time.process_time()
+    extraction.parse(part * (1_000_000 // len(part)))
+    extraction.parse(part * (1_000_000 // len(part)) + "<p>")
+    assert time.process_time() - began < 20
+
+
+def test_beliefs_equal_enumeration():
+    model = extraction.TreeModel({("x", 0): 5, ("x", 1): 2, ("y", 2): 3, ("", 0): 9, ("", 1): 7, ("", 2): 4, ("0>", 1): 3, ("2>", 1): 6})
+    nodes = [extraction.Node("div", parent, names) for parent, names in [(-1, []), (0, ["x"]), (0, ["y"]), (2, ["x"]), (2, []), (4, ["y", "x"])]]
+    total, content = 0, [0.0] * len(nodes)
+    for kinds in itertools.product(range(3), repeat=len(nodes)):
+        weight = (0.1, 0.01, 1)[kinds[0]]
+        for node, kind in zip(nodes, kinds):
+            weight *= model.passed[kinds[node.parent]][kind] if node.parent >= 0 else 1
+            for feature in extraction.features(node):
+                weight *= model.looks.get(feature, (1, 1, 1))[kind]
+        total += weight
+        for i, kind in enumerate(kinds):
+            content[i] += weight * (kind == 1)
+    assert model.content(nodes) == pytest.approx([c / total for c in content])
+
+
 def test_rules_and_reputation(spark):
     urls = {
         "https://WWW.Example.org/es/1": ("www.example.org", "example.org/es/", "block"),
@@ -113,6 +143,18 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest(frame.limit(0), frame).collect() == []
 
 
+@pytest.mark.parametrize("block_rows", [37, 64, 100, 999])
+def test_equal_vectors_are_ranked_by_id(spark, block_rows):
+    rng = np.random.default_rng(block_rows)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.repeat(rng.standard_normal((20, 33)), 10, axis=0)[rng.permutation(200)])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, frame.where("vec_id % 20 = 0"), k=20, block_rows=block_rows).orderBy("query_id", "rank").collect()
+    same = dict((i, tuple(v)) for i, v in rows)
+    for a, b in zip(found, found[1:]):
+        if a.query_id == b.query_id and same[a.vec_id] == same[b.vec_id]:
+            assert a.score == b.score and a.vec_id < b.vec_id
+
+
 @pytest.mark.parametrize("apart", [0.3, 0.35, 0.42, 0.5, 0.6, 0.7, 0.85])
 def test_neighbours_inside_clusters_are_found(apart):
     """Whatever the distance between members of a cluster, the search goes on until it finds nearly all of them."""

@@ -251,3 +251,18 @@ def test_pipeline_keeps_columns_and_its_decisions_take_effect(spark, odd):
         assert kept.columns == docs.columns and 0.5 * before < kept.count() < before
     packed = corpus_pipeline.run(spark, odd)
     assert packed.select("doc_id").distinct().count() < before
+
+
+def test_large_ids_stay_exact_beside_a_null(spark):
+    big = [2**53 + 1, 2**62 + 3, None, 7]
+    frame = spark.createDataFrame([(i, f"some text number {i}") for i in big], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(7, 1), (2**53 + 1, 0)], "doc_id long, quality int")
+    bench = spark.createDataFrame([(1, "some text number 7")], "item_id long, text string")
+    results = [
+        language_model.score_texts(frame), packing.pack_documents(frame, tokenizer_file("word_bpe_49k.json")),
+        simhash.near_duplicate_classes(frame), token_counts.count_tokens(frame, tokenizer_file("byte_bpe_50k.json")),
+        quality.classify(frame, labels), decontamination.find_benchmark(frame, bench)]
+    for found in results:
+        assert {r.doc_id for r in found.collect()} == set(big)
+    held = {r.doc_id: r.held_out for r in results[0].collect()}
+    assert held == {i: i is not None and zlib.crc32(str(i).encode()) % 5 == 1 for i in big}
