@@ -8,6 +8,10 @@ declared order, then
 * ``append`` adds rows (no key: a rerun adds them again),
 * ``replace_days`` replaces only the partitions present in the input.
 
+A replacement is written beside the table's files, which the table then
+points to.  If the write fails, the table keeps its old rows, and readers that
+have begun finish on them.  Replaced files stay until they are cleaned up.
+
 Row counts come from an ``Observation`` on the write itself, so they are the
 rows written, not a second scan.
 """
@@ -32,8 +36,7 @@ from rivulet.schemas import ddl
 from rivulet.session import run_dir
 
 
-# Write modes of ``write_table`` and the overwrite mode of each.
-_OVERWRITE = {"append": None, "truncate": "static", "replace_days": "dynamic"}
+_MODES = ("append", "truncate", "replace_days")
 
 
 @dataclass
@@ -66,9 +69,10 @@ def write_table(
 ) -> LoadResult:
     """Create the table if missing, then write ``df`` into it; returns rows written."""
     spark = df.sparkSession
-    create_table(spark, name, schema, location, partition_by)
-    if mode not in _OVERWRITE:
+    if mode not in _MODES:
         raise ValueError(f"unknown write mode {mode!r}")
+    known = spark.catalog.tableExists(name)
+    create_table(spark, name, schema, location, partition_by)
     obs = Observation(f"rows_{abs(hash(name))}")
     data = _fit(df, schema)
     partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
@@ -79,15 +83,41 @@ def write_table(
     if mode == "append":
         data.write.insertInto(name, overwrite=False)
     else:
-        # written to the table's own folder, where the overwrite mode is an option of this write alone
-        (data.write.mode("overwrite").option("partitionOverwriteMode", _OVERWRITE[mode])
-         .partitionBy(*partition_by).parquet(table_location(spark, name)))
+        folder = table_location(spark, name)
+        if known:
+            folder = f"{folder.rpartition('/')[0]}/{name.rpartition('.')[2].strip('`')}-{uuid.uuid4().hex[:12]}"
+        data.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
         if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+            _point_partitions(spark, name, folder, partition_by, only=mode == "truncate")
+        else:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(name)
     return LoadResult(name, int(obs.get["rows"]))
 
 
+def _point_partitions(spark: SparkSession, name: str, folder: str, by: Sequence[str], only: bool) -> None:
+    """Let the partitions found in ``folder`` lie there; with ``only``, drop all others."""
+    def spec(values: Sequence[str | None]) -> str:
+        texts = ("null" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+        return "PARTITION (" + ", ".join(f"`{c}` = {t}" for c, t in zip(by, texts)) + ")"
+
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.schema(spark.table(name).schema).parquet(folder)
+    # one row for each partition
+    new = {spec(r[:-1]): r[-1] for r in files.select(
+        *[F.col(c).cast("string") for c in by], F.regexp_extract(path, "^(.*)/[^/]*$", 1)).distinct().collect()}
+    listed = spark.sql(f"SHOW PARTITIONS {name}").select(
+        *[F.url_decode(F.regexp_extract("partition", f"(?:^|/){re.escape(c)}=([^/]*)", 1)).alias(c) for c in by]).collect()
+    old = {spec([None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in r]) for r in listed}
+    for partition, place in new.items():
+        if partition in old:
+            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{place}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD {partition} LOCATION '{place}'")
+    for partition in old - new.keys() if only else ():
+        spark.sql(f"ALTER TABLE {name} DROP {partition}")
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Folder of a catalog table."""
     return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.time import parse_iso_time
 from rivulet.plans import logs, trips
 from rivulet.schemas import struct
+from rivulet.sources.readers import read_table
 from rivulet.sinks.tables import fan_out, materialize, write_files, write_table
 from pyspark.sql import types as T
 
@@ -155,6 +156,59 @@ def test_truncate_clears_all_partitions_in_a_dynamic_session(spark, tmp_path):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
+@pytest.mark.parametrize("by", [[], ["day"]])
+@pytest.mark.parametrize("place", [True, False])
+def test_failed_load_keeps_the_old_rows(spark, tmp_path, by, place):
+    schema = T.StructType([T.StructField("v", T.LongType()), T.StructField("day", T.DateType())])
+    name = f"t_kept_{len(by)}_{place}"
+    write = lambda df, mode: write_table(df, name, schema, mode, str(tmp_path / "kept") if place else None, by)
+    rows = lambda *r: spark.sql(" UNION ALL ".join(f"SELECT {v}L AS v, {d} AS day" for v, d in r))
+    shown = lambda: sorted((r.v, str(r.day)) for r in spark.table(name).collect())
+    write(rows((1, "DATE'2026-03-01'"), (2, "NULL")), "truncate")
+    broken = spark.range(0, 1000, 1, 8).selectExpr("IF(id = 990, raise_error('made to fail'), id) AS v", "DATE'2026-03-01' AS day")
+    for mode in ("truncate", "replace_days"):
+        with pytest.raises(Exception, match="made to fail"):
+            write(broken, mode)
+        assert shown() == [(1, "2026-03-01"), (2, "None")]
+    assert write(rows((3, "NULL"), (4, "DATE'2026-03-02'")), "replace_days").rows == 2
+    assert shown() == ([(1, "2026-03-01")] if by else []) + [(3, "None"), (4, "2026-03-02")]
+    write(rows((5, "DATE'2026-03-02'")), "append")
+    assert (5, "2026-03-02") in shown() and (4, "2026-03-02") in shown()
+    write(rows((6, "DATE'2026-03-05'")), "truncate")
+    write(spark.table(name), "truncate")  # a table may be replaced by what is read from it
+    assert shown() == [(6, "2026-03-05")]
+    write(rows((7, "NULL")).where("false"), "truncate")
+    assert shown() == []
+
+
+def test_read_table_by_format(spark, tmp_path):
+    from pyspark.sql.datasource import DataSource, DataSourceReader
+
+    class Warehouse(DataSource):
+        """A made-up connector whose tables have one row: the table's name."""
+
+        @classmethod
+        def name(cls):
+            return "made_up_warehouse"
+
+        def schema(self):
+            return "name string"
+
+        def reader(self, schema):
+            table = self.options["table"]
+
+            class Reader(DataSourceReader):
+                def read(self, partition):
+                    yield (table,)
+
+            return Reader()
+
+    spark.dataSource.register(Warehouse)
+    assert read_table(spark, "rides.2026", "made_up_warehouse").collect()[0][0] == "rides.2026"
+    spark.range(3).write.mode("overwrite").saveAsTable("t_read_by_name")
+    assert read_table(spark, "t_read_by_name").count() == 3
+
+
 def test_trip_samples(spark, sf001):
     trips_df = spark.read.parquet(f"{sf001}/bike_trips.parquet")
     s = trips.trip_sample_job(spark, sf001)
