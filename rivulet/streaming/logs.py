@@ -13,6 +13,7 @@ from rivulet.plans.common import start
 from rivulet.plans.logs import RAW_COLUMNS, access_records, parse_logs
 from rivulet.schemas import ACCESS_LOG, MINUTE_TRAFFIC, USER_TRAFFIC, struct
 from rivulet.streaming.common import (
+    MERGE_AFTER,
     append_files,
     append_stream,
     current_result_stream,
@@ -48,10 +49,10 @@ def minute_traffic_stream(lines: DataFrame, table: str, location: str, checkpoin
 
 
 def user_traffic_stream(lines: DataFrame, table: str, location: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, merge_after: int = MERGE_AFTER) -> StreamingQuery:
     """Keep the per-user table current."""
     agg = traffic_stats(access_records(lines, strict=True), ["user_id"])
-    return current_result_stream(agg, ["user_id"], table, USER_TRAFFIC, checkpoint, location, available_now)
+    return current_result_stream(agg, ["user_id"], table, USER_TRAFFIC, checkpoint, location, available_now, merge_after)
 
 
 # --------------------------------------------------------------------------

@@ -16,14 +16,14 @@ from rivulet.operators.records import accepted, rejected
 from rivulet.schemas import FLAGGED_MESSAGE, struct
 from rivulet.sources.readers import read_messages
 from rivulet.streaming.common import (
+    MERGE_AFTER,
+    BatchTable,
     added_counts_stream,
     append_files,
     append_stream,
-    batches_table,
     current_result_stream,
     run_batches,
     run_to_end,
-    write_batch,
 )
 
 PAYLOADS = struct(("message_id", T.LongType()), ("publish_time", T.TimestampType()), ("payload", T.BinaryType()))
@@ -70,14 +70,14 @@ def flag_message_once_stream(payloads: DataFrame, view: str, location: str, chec
     msgs = flag(parse_messages(payloads), words, keep=["message_id", "publish_time"])
     columns = ", ".join(f"`{c}`" for c in DEDUP_MESSAGE.fieldNames())
     schema = struct(*[(f.name, f.dataType) for f in DEDUP_MESSAGE.fields], ("publish_time", T.TimestampType()))
-    table = batches_table(payloads.sparkSession, view, schema, location, f"SELECT {columns} FROM {{table}}")
+    batches = BatchTable(payloads.sparkSession, view, schema, location, f"SELECT {columns} FROM {{table}}")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         span = batch.agg(F.min("publish_time").alias("low"), F.max("publish_time").alias("high")).first()
-        stored = batch.sparkSession.table(table).where(
+        stored = batch.sparkSession.table(batches.table).where(
             (F.col("batch_id") != batch_id) & F.col("publish_time").between(F.lit(span.low), F.lit(span.high)))
         new = batch.dropDuplicates(["message_id"]).join(stored.select("message_id"), "message_id", "left_anti")
-        write_batch(new, table, schema, batch_id)
+        batches.write(new, batch_id)
 
     return run_batches(msgs, "append", checkpoint, append_new, available_now)
 
@@ -94,7 +94,7 @@ def flagged_per_minute_stream(payloads: DataFrame, table: str, location: str, ch
 
 
 def trending_words_stream(payloads: DataFrame, view: str, location: str, checkpoint: str, top: int = 20,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, merge_after: int = MERGE_AFTER) -> StreamingQuery:
     """Keep current, for each day, the ``top`` words whose use rose most over the day before.
 
     Words are the lower-cased parts of a text between Unicode white space.  A
@@ -110,7 +110,7 @@ def trending_words_stream(payloads: DataFrame, view: str, location: str, checkpo
                 .groupBy("day", "word").agg(F.count(F.lit(1)).alias("messages")))
 
     return added_counts_stream(once, count, view, WORDS_PER_DAY, checkpoint, location,
-                               TRENDING_WORDS.replace("{top}", str(int(top))), available_now)
+                               TRENDING_WORDS.replace("{top}", str(int(top))), available_now, merge_after)
 
 
 # --------------------------------------------------------------------------

@@ -149,6 +149,33 @@ def test_small_batch_changes_only_its_keys(spark, tmp_path):
     assert spark.table("test_user_changes_batches").groupBy("batch_id").count().orderBy("batch_id").collect()[-1]["count"] == 1
 
 
+def test_past_batches_are_merged_and_old_readers_keep_their_rows(spark, odd, tmp_path):
+    landing = {name: tmp_path / name for name in ("web_log_lines", "message_payloads")}
+    for folder in landing.values():
+        folder.mkdir()
+    pieces = [_split_table(f"{odd}/{name}.parquet", folder, 7) for name, folder in landing.items()]
+    begun = None
+    for i, files in enumerate(zip(*pieces)):  # one file for each micro-batch, and a restart after each
+        for path, piece in files:
+            pq.write_table(piece, path)
+        lines = spark.readStream.schema(LINES_SCHEMA).parquet(str(landing["web_log_lines"]))
+        run_to_end(slogs.user_traffic_stream(lines, "test_merged_users", str(tmp_path / "u"), str(tmp_path / "uck"), merge_after=2))
+        payloads = read_messages(spark, "parquet", smsg.PAYLOADS, path=str(landing["message_payloads"]))
+        run_to_end(smsg.trending_words_stream(payloads, "test_merged_words", str(tmp_path / "w"), str(tmp_path / "wck"), 5, merge_after=2))
+        if i == 1:
+            begun = spark.table("test_merged_users")
+    users = rows_of(logs.user_traffic(spark.read.parquet(f"{odd}/web_log_lines.parquet")))
+    assert rows_of(spark.table("test_merged_users")) == users
+    assert rows_of(begun) == users  # a reader from before the merges still finds every partition
+    for view in ("test_merged_users", "test_merged_words"):
+        read = spark.table(view).inputFiles()
+        assert {int(re.search(r"batch_id=(-?\d+)", f)[1]) for f in read} == {-6, 6}
+    payloads = read_messages(spark, "parquet", smsg.PAYLOADS, path=str(landing["message_payloads"]))
+    run_to_end(smsg.trending_words_stream(payloads, "test_unmerged_words", str(tmp_path / "o"), str(tmp_path / "ock"), 5))
+    ranks = ("day", "trend_rank", "rise")
+    assert rows_of(spark.table("test_merged_words").select(*ranks)) == rows_of(spark.table("test_unmerged_words").select(*ranks))
+
+
 def test_trending_words_after_a_restart(spark, odd, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
