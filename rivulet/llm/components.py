@@ -20,7 +20,8 @@ def components(links: DataFrame, job: str = "components") -> DataFrame:
     neighbour, then ties its smaller neighbours to each other the same way,
     until every component is a star around its root.  The number of rounds
     grows with the logarithm of a component's size, and the number of links
-    never grows.
+    never grows.  What a round joins is read from files on both sides, so that
+    Spark can split the links of a node that has very many.
     """
     down = links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     down, before = stored(down, job, "links"), None
@@ -30,9 +31,9 @@ def components(links: DataFrame, job: str = "components") -> DataFrame:
             return down.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = state
         both = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        larger = (both.join(_towards_smallest(both), "u").where("v > u")
-                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        least = _towards_smallest(larger)
+        least = stored(_towards_smallest(both), job, "least")
+        larger = stored(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), job, "larger")
+        least = stored(_towards_smallest(larger), job, "least")
         smaller = (larger.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                    .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         down = stored(smaller, job, "links")

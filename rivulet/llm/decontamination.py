@@ -133,7 +133,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the rows whose text repeats any window of ``benchmark``, all columns kept."""
+    """``docs`` without the rows whose text repeats any window of ``benchmark``, all columns kept.
+
+    Null and wordless texts repeat nothing and stay, as do repeated rows.
+    """
     scan = BenchmarkScan(benchmark, window)
 
     @F.pandas_udf("boolean")

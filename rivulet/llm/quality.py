@@ -133,7 +133,11 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the classifier predicts to be bad, all columns kept."""
+    """``docs`` without the rows that the classifier predicts to be bad, all columns kept.
+
+    Null and empty texts are judged by their statistics like any other, and
+    repeated rows alike.  Without labels every row stays.
+    """
     stats = stored(with_statistics(docs), "quality", "statistics")
     model = fit(stats.where(~held_out()), labels)
 

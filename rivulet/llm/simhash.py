@@ -120,7 +120,8 @@ def near_duplicates(fingerprints: DataFrame, distance: int = 4) -> DataFrame:
     """Class of every distinct value of ``fp``: fp and root, the same for all that links connect."""
     distinct = stored(fingerprints.select("fp").distinct(), "simhash", "distinct")
     roots = components(link(distinct, distance), "simhash")
-    return distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", F.coalesce("root", "fp").alias("root"))
+    classes = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", F.coalesce("root", "fp").alias("root"))
+    return stored(classes, "simhash", "classes")
 
 
 def near_duplicate_classes(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -133,7 +134,8 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 4, distance: int = 4)
     fps = stored(with_fingerprint(docs, shingle), "simhash", "fingerprints")
     smallest = fps.groupBy("fp").agg(F.min("doc_id").alias("doc_id"))
     classes = near_duplicates(fps, distance)
-    named = classes.join(smallest, "fp").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # read from files, so that Spark can split the class that holds much of the corpus when it is joined
+    named = stored(classes.join(smallest, "fp").groupBy("root").agg(F.min("doc_id").alias("component_id")), "simhash", "names")
     return (fps.join(classes.join(named, "root").select("fp", "component_id"), "fp")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import table
+from rivulet.llm.common import stored, table
 
 # Suffixes of two labels under which names are registered; all others have one label.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.mx", "com.tr", "gov.uk", "org.uk")
@@ -70,11 +70,14 @@ def _shrunk(groups: DataFrame, above: Column) -> DataFrame:
 def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per host of ``pages`` (page_id and url parts): posterior mean and deviation of its share of good pages.
 
-    ``outcomes`` (page_id, good 0 or 1) may cover any part of the pages.
+    ``outcomes`` (page_id, good 0 or 1) may cover any part of the pages; a page
+    with several counts as bad if one is.  Counts and each level's posterior
+    are written once, as the levels below read them repeatedly.
     """
     good = outcomes.groupBy("page_id").agg(F.min("good").alias("good"))
     hosts = (pages.join(good, "page_id", "left").groupBy(*LEVELS)
              .agg(F.coalesce(F.sum("good"), F.lit(0)).cast("double").alias("good"), F.count("good").cast("double").alias("n")))
+    hosts = stored(hosts, "url_reputation", "hosts")
     total = hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("above"))
     share = F.col("alpha") / (F.col("alpha") + F.col("beta"))
     above = None
@@ -82,7 +85,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
         keys = LEVELS[:depth]
         groups = hosts.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
         groups = groups.crossJoin(F.broadcast(total)) if above is None else groups.join(above, keys[:-1])
-        posterior = _shrunk(groups, F.col("above"))
+        posterior = stored(_shrunk(stored(groups, "url_reputation", "groups"), F.col("above")), "url_reputation", keys[-1])
         above = posterior.select(*keys, share.alias("above"))
     size = F.col("alpha") + F.col("beta")
     return posterior.select("host", share.alias("reputation"),
@@ -97,6 +100,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str
     posterior share of good pages, ``deviations`` standard deviations above
     the mean, is below ``least_good``.  Urls without a host share one
     reputation.  Without outcomes everything that no rule blocks is allowed.
+    Repeated rows are judged each, as one more page of their host; other
+    columns are ignored; no rows give no verdicts.
     """
     judged = with_rule(with_url_parts(pages.select("page_id", "url")), rules)
     upper = F.col("reputation") + deviations * F.col("deviation")

@@ -99,7 +99,37 @@ def test_rules_and_reputation(spark):
         assert (got[i].host, got[i].rule, got[i].verdict) == want
     assert {got[100 + i].verdict for i in range(80)} == {"block"} and {got[300 + i].verdict for i in range(200)} == {"allow"}
     nothing = url_reputation.judge_urls(pages, spark.createDataFrame([], "page_id long, good int"), [])
-    assert {r.verdict for r in nothing.collect()} == {"allow"} and nothing.limit(0).collect() == []
+    assert {r.verdict for r in nothing.collect()} == {"allow"}
+    none = spark.createDataFrame([], "page_id long, url string")
+    assert url_reputation.judge_urls(none, spark.createDataFrame([], "page_id long, good int"), []).collect() == []
+
+
+def test_reputation_equals_recomputed_posteriors(spark):
+    rng = random.Random(8)
+    hosts = [f"{h}.site{d}.{s}" for s in ("net", "com", "co.uk") for d in range(4) for h in ("a", "b")]
+    good = {h: rng.random() for h in hosts}
+    pages = [(i, f"http://{rng.choice(hosts)}/{i}") for i in range(900)]
+    outcomes = {i: int(rng.random() < good[url.split("/")[2]]) for i, url in pages if i % 3}
+    counts = {h: [0, 0] for h in hosts}
+    for i, url in pages:
+        if i in outcomes:
+            counts[url.split("/")[2]][0] += outcomes[i]
+            counts[url.split("/")[2]][1] += 1
+    start = (sum(g for g, _ in counts.values()) + 1) / (len(outcomes) + 2)
+    above = dict.fromkeys(hosts, start)
+    for level in (lambda h: h.split(".", 2)[2], lambda h: h.split(".", 1)[1], lambda h: h):
+        groups = {}
+        for h, (g, n) in counts.items():
+            group = groups.setdefault(level(h), [0, 0, above[h]])
+            group[0], group[1] = group[0] + g, group[1] + n
+        seen = [(g, n, p) for g, n, p in groups.values() if n]
+        excess = (sum((g - n * p) ** 2 / n - p * (1 - p) for g, n, p in seen)) / sum((n - 1) * p * (1 - p) for _, n, p in seen)
+        strength = min(1000, max(2, 1 / excess - 1)) if excess > 0 else 1000
+        above = {h: (g + strength * p) / (n + strength) for h in hosts for g, n, p in [groups[level(h)]]}
+    judged = url_reputation.judge_urls(spark.createDataFrame(pages, "page_id long, url string"),
+                                       spark.createDataFrame(list(outcomes.items()), "page_id long, good int"), [])
+    got = {r.host: r.reputation for r in judged.collect()}
+    assert got == pytest.approx({h: above[h] for h in got}) and len(got) == len(hosts)
 
 
 def test_conversations_read_back_exactly(spark):

@@ -253,6 +253,33 @@ def test_pipeline_keeps_columns_and_its_decisions_take_effect(spark, odd):
     assert packed.select("doc_id").distinct().count() < before
 
 
+def test_report_of_what_each_stage_drops(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    want, left = {}, docs
+    for i, (_, stage) in enumerate([("", lambda _, d, __: d), *corpus_pipeline.STAGES[:-1]]):
+        left = stage(spark, left, odd)
+        for r in left.select("source", "lang").collect():
+            want.setdefault(tuple(r), [0] * 4)[i] += 1
+    report = corpus_pipeline.quality_report(spark, odd).collect()
+    assert [r.kept_share for r in report] == sorted(r.kept_share for r in report)
+    assert {tuple(r[:7]) for r in report} == {(*k, a, a - b, b - c, c - d, d) for k, (a, b, c, d) in want.items()}
+
+
+def test_pipeline_on_odd_and_no_rows(spark, tmp_path, texts):
+    rows = [(i, t, "en", None, 0) for i, t in enumerate(texts)] + [(None, None, None, None, None), (3, texts[3], "en", None, 0)]
+    frames = {
+        "documents": spark.createDataFrame(rows, DOCS), "labels": spark.createDataFrame([(1, 1)], "doc_id long, quality int"),
+        "benchmark": spark.createDataFrame([(1, None), (2, "")], "item_id long, text string")}
+    for folder, most in (("odd", 1000), ("none", 0)):
+        for name, frame in frames.items():
+            frame.limit(most).write.parquet(f"{tmp_path}/{folder}/{name}.parquet")
+    # nothing is bad or leaked here, so the pipeline drops the near-duplicates alone
+    kept = {r.component_id for r in simhash.near_duplicate_classes(frames["documents"]).collect()}
+    assert {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/odd").collect()} == kept
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").collect() == []
+    assert corpus_pipeline.quality_report(spark, f"{tmp_path}/none").collect() == []
+
+
 def test_large_ids_stay_exact_beside_a_null(spark):
     big = [2**53 + 1, 2**62 + 3, None, 7]
     frame = spark.createDataFrame([(i, f"some text number {i}") for i in big], "doc_id long, text string").coalesce(1)
