@@ -9,7 +9,7 @@ same place in the original.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -83,14 +83,17 @@ class BenchmarkScan:
 
     The test set goes to the tasks in blocks of at most about ``block_chars``
     characters (a larger item is a block of its own).  A task holds the
-    automaton of one block at a time, so memory does not bound the test set.
+    automaton of one block at a time, so memory does not bound the test set;
+    with several blocks it gathers texts of about ``held_chars`` characters
+    before it goes over the blocks, so as to build each automaton rarely.
     Disk does: all blocks pass through the driver and are broadcast, so the
     whole test set must fit the local disk of the driver and of each executor.
     """
 
-    def __init__(self, benchmark: DataFrame, window: int = 10, block_chars: int = 32_000_000):
+    def __init__(self, benchmark: DataFrame, window: int = 10, block_chars: int = 32_000_000,
+                 held_chars: int = 64_000_000):
         context = benchmark.sparkSession.sparkContext
-        self.window, self.blocks, block, size = window, [], [], 0
+        self.window, self.held_chars, self.blocks, block, size = window, held_chars, [], [], 0
         items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
         for row in items.toLocalIterator():
             if block and size + len(row.text) > block_chars:
@@ -102,15 +105,35 @@ class BenchmarkScan:
 
     def batches(self, frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple]]]:
         """Each frame (with a column text) and the summary of each of its texts."""
-        only = automaton(self.blocks[0].value, self.window) if len(self.blocks) == 1 else None
+        if len(self.blocks) == 1:
+            only = automaton(self.blocks[0].value, self.window)
+            for frame in frames:
+                yield from self._scanned([frame], [only])
+            return
+        held, size = [], 0
         for frame in frames:
-            flat = [normal(t) for t in frame.text]
-            matches = [[] for _ in flat]
-            for block in self.blocks:
-                found = only or automaton(block.value, self.window)
-                for text, own in zip(flat, matches) if found else ():
-                    own += occurrences(text, found)
-            yield frame, [summary(t, f, m) for t, f, m in zip(frame.text, flat, matches)]
+            held.append(frame)
+            size += sum(len(t) for t in frame.text if t)
+            if size >= self.held_chars:
+                yield from self._scanned(held, self._automata())
+                held, size = [], 0
+        yield from self._scanned(held, self._automata())
+
+    def _automata(self) -> Iterator[ahocorasick.Automaton | None]:
+        return (automaton(block.value, self.window) for block in self.blocks)
+
+    @staticmethod
+    def _scanned(frames: list[pd.DataFrame], automata: Iterable[ahocorasick.Automaton | None]
+                 ) -> Iterator[tuple[pd.DataFrame, list[tuple]]]:
+        """``frames`` and their summaries, after one scan for each of ``automata``."""
+        flat = [[normal(t) for t in frame.text] for frame in frames]
+        matches = [[[] for _ in texts] for texts in flat]
+        for found in automata if frames else ():
+            for texts, own in zip(flat, matches) if found else ():
+                for text, hits in zip(texts, own):
+                    hits += occurrences(text, found)
+        for frame, texts, own in zip(frames, flat, matches):
+            yield frame, [summary(t, f, m) for t, f, m in zip(frame.text, texts, own)]
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

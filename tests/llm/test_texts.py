@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -156,6 +157,21 @@ def test_decontamination_equals_brute_force(spark):
         assert sum(len(split(text[s.start:s.end])) for s in got[d].spans) == len(hit)
 
 
+@pytest.mark.parametrize("held, rounds", [(10**6, 1), (1, 6)])
+def test_large_benchmark_is_scanned_in_blocks(spark, monkeypatch, held, rounds):
+    rng = random.Random(5)
+    items = [(str(i), prose(rng, 15)) for i in range(12)]
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    texts = [f"{prose(rng, 30)} {items[i][1]} {items[-1 - i][1]}" for i in range(8)] + [None, "", prose(rng, 9)]
+    frames = [pd.DataFrame({"text": texts[i:i + 2]}) for i in range(0, 10, 2)]
+    whole = [found for _, found in decontamination.BenchmarkScan(bench).batches(iter(frames))]
+    built, build = [], decontamination.automaton
+    monkeypatch.setattr(decontamination, "automaton", lambda *a: built.append(1) or build(*a))
+    scan = decontamination.BenchmarkScan(bench, block_chars=200, held_chars=held)
+    assert [found for _, found in scan.batches(iter(frames))] == whole and whole[0][0][1] > 25
+    assert len(scan.blocks) > 2 and len(built) <= rounds * len(scan.blocks)
+
+
 def test_language_model_scores(docs, texts):
     rows = language_model.score_texts(docs).collect()
     assert len(rows) == len(texts) + 2
