@@ -1,15 +1,18 @@
-"""Score documents with a smoothed bigram model learnt from the corpus itself.
+"""Score documents with a smoothed trigram model learnt from the corpus itself.
 
 Documents are gathered into batches that number their own words, so that a
-corpus crosses the cluster as distinct words and word pairs of batches rather
-than as tokens.  Words go to the shard of their hash, which adds up their
-counts and answers each batch; pairs go to the shard of their first word,
-which builds an Elias-Fano trie of what it has and looks up the pairs of every
-batch.  Frequent first words are spread over several shards by the second.
-
-The probability of a word after another is its discounted relative frequency
-there plus what the discounts leave, shared out by how frequent words are
-overall; unknown words have half a count.
+corpus crosses the cluster as distinct words and word sequences of batches
+rather than as tokens.  Words go to the shard of their hash, which adds up their
+counts and numbers them for the whole corpus, frequent ones first.  Word pairs,
+then triples, go to the shard of their context, the words before the last; it
+builds the Elias-Fano trie levels of what it has and looks up the sequences of
+every batch.  Contexts too frequent for one shard are spread by the last word.
+
+The probability of a word after a context is its discounted relative frequency
+there plus what the discounts leave, shared out by the probabilities after the
+context without its first word, and at last by how frequent words are overall;
+unknown words have half a count.  Contexts of two words count if they occurred
+at least twice: one that occurred once tells no more than its own text.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 import tempfile
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import id_text, lower_words, stored, table, with_long_id
-from rivulet.llm.ngram_trie import Trie, codes_per_decade, probabilities
+from rivulet.llm.ngram_trie import WORD_BITS, Trie, codes_per_decade, probabilities, taken
 
 START, END = 0, 1  # stand for hashes of words: before a text's first word, and after its last
 DISCOUNT = 0.8
@@ -35,8 +39,10 @@ BATCH_TOKENS = 1_000_000
 SHARD_TOKENS = 2_000_000
 
 BATCH = "batch long, doc_ids array<string>, held_out binary, sizes binary, tokens binary, words binary, counts binary, n long"
-ASKED = "shard int, batch long, keys binary, numbers binary, words binary, counts binary"
-ANSWER = "batch long, shard int, first binary, second binary, n long, distinct long"
+NUMBERED = "batch long, doc_ids array<string>, held_out binary, sizes binary, tokens binary, ids binary, totals binary"
+COUNTED = "batch long, shard int, ids binary, totals binary, n long, distinct long"
+ASKED = "shard int, batch long, contexts binary, totals binary, followers binary, words binary, counts binary"
+ANSWER = "batch long, shard int, level int, left binary, codes binary, counts binary"
 
 
 def pack(values: np.ndarray, kind: str) -> bytes:
@@ -76,8 +82,7 @@ def into_batches(docs: DataFrame) -> DataFrame:
             flat = np.concatenate(texts)
             counts = np.bincount(flat[np.repeat(~held, sizes)], minlength=len(names))
             counts[START] = (~held).sum()
-            order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which pack well
-            order = np.concatenate([[START, END], order[order > END]])
+            order = np.argsort(hashes)  # by shard, and START and END stay first
             number = np.empty(len(order), np.int64)
             number[order] = np.arange(len(order))
             return pd.DataFrame({"batch": [(task << 32) + made], "doc_ids": [ids],
@@ -104,97 +109,178 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 
 def count_words(batches: DataFrame, shards: int) -> DataFrame:
-    """For every batch and shard, the corpus-wide training counts of the batch's words there, in the order of their numbers."""
+    """For every batch and shard, the numbers and training counts of the batch's words there, in the order of their hashes.
+
+    Numbers rise as words get rarer.  Beyond 2^32 distinct words the rarest share the last number.
+    """
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row in frame.itertuples():
-                words, counts = unpack(row.words, "<u8"), unpack(row.counts, "<u4")
-                home = shard_of(words, shards)
-                for shard in np.unique(home):
-                    own = home == shard
-                    yield pd.DataFrame({"shard": [shard], "batch": [row.batch], "keys": [pack(words[own], "<u8")], "numbers": [b""],
-                                        "words": [b""], "counts": [pack(counts[own], "<u4")]})
+            for batch, words, counts in zip(frame.batch, frame.words, frame.counts):
+                words, counts = unpack(words, "<u8"), unpack(counts, "<u4")
+                found, first = np.unique(shard_of(words, shards), return_index=True)
+                yield pd.DataFrame([(shard, batch, pack(words[a:b], "<u8"), pack(counts[a:b], "<u4"))
+                                    for shard, a, b in zip(found, first, [*first[1:], len(words)])],
+                                   columns=["shard", "batch", "words", "counts"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        words = [unpack(k, "<u8") for k in asked["keys"]]
+        words = [unpack(w, "<u8") for w in asked.words]
         known, place = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(place, np.concatenate([unpack(c, "<u4") for c in asked["counts"]])).astype(np.int64)
+        total = np.bincount(place, np.concatenate([unpack(c, "<u4") for c in asked.counts])).astype(np.int64)
+        ids = np.empty(len(known), np.int64)
+        ids[np.argsort(-total, kind="stable")] = END + 1 + np.arange(len(known)) * shards + asked["shard"].iloc[0]
+        ids = np.where(known <= END, known.astype(np.int64), np.minimum(ids, 2 ** 32 - 1))
         tokens = total[known != START]
-        parts = np.split(total[place], np.cumsum([len(w) for w in words])[:-1])
+        cuts = np.cumsum([len(w) for w in words])[:-1]
         first = np.arange(len(asked)) == 0  # sums of the shard are told once
-        return pd.DataFrame({"batch": asked.batch, "shard": asked["shard"], "first": [pack(p, "<i8") for p in parts], "second": b"",
+        return pd.DataFrame({"batch": asked.batch, "shard": asked["shard"], "ids": [pack(i, "<u4") for i in np.split(ids[place], cuts)],
+                             "totals": [pack(t, "<i8") for t in np.split(total[place], cuts)],
                              "n": first * tokens.sum(), "distinct": first * (tokens > 0).sum()})
 
-    return batches.select("batch", "words", "counts").mapInPandas(ask, ASKED).groupBy("shard").applyInPandas(answer, ANSWER)
-
-
-class Pairs:
-    """The distinct word pairs of one batch, and where each is asked for."""
-
-    def __init__(self, batch: pd.Series, word_answers: pd.DataFrame, tokens: int, shards: int):
-        self.words = unpack(batch.words, "<u8")
-        self.totals = np.zeros(len(self.words), np.int64)
-        home = shard_of(self.words, shards)
-        for shard, totals in zip(word_answers["shard"], word_answers["first"]):
-            self.totals[home == shard] = unpack(totals, "<i8")
-        self.sizes = unpack(batch.sizes, "<u4").astype(np.int64)
-        self.held = unpack(batch.held_out, "u1").astype(bool)
-        self.tokens = unpack(batch.tokens, "<u4").astype(np.int64)
-        before = np.concatenate([[START], self.tokens[:-1]])
-        before[np.cumsum(self.sizes)[:-1]] = START
-        size = len(self.words)
-        keys, self.pair = np.unique(before * size + self.tokens, return_inverse=True)
-        self.first, self.second = np.divmod(keys, size)
-        # A first word with a large share of all tokens has several shards, chosen by the second word.
-        spread = 1 + (self.totals * shards // max(1, tokens))
-        spread = np.minimum(spread, shards)
-        part = (self.words[self.second] % spread[self.first].astype(np.uint64)).astype(np.int64)
-        pair_home = (home[self.first] + part) % shards
-        # Each of them holds a part of what the first word leaves to unseen words, so all are asked.
-        contexts = np.unique(self.first)
-        many = spread[contexts]
+    asked = batches.select("batch", "words", "counts").mapInPandas(ask, "shard int, batch long, words binary, counts binary")
+    return asked.groupBy("shard").applyInPandas(answer, COUNTED)
+
+
+def number_words(batches: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Batches whose words stand in the order of their numbers in the corpus, with these and their training counts."""
+    def number(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        answers = answers.sort_values("shard")
+        ids = np.concatenate([unpack(i, "<u4") for i in answers.ids])
+        totals = np.concatenate([unpack(t, "<i8") for t in answers.totals])
+        order = np.argsort(ids, kind="stable")
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        return batch[["batch", "doc_ids", "held_out", "sizes"]].assign(
+            tokens=[pack(place[unpack(batch.tokens[0], "<u4")], "<u4")], ids=[pack(ids[order], "<u4")], totals=[pack(totals[order], "<i8")])
+
+    return batches.drop("words", "counts", "n").groupBy("batch").cogroup(word_counts.groupBy("batch")).applyInPandas(number, NUMBERED)
+
+
+def scattered(values: np.ndarray) -> np.ndarray:
+    """Numbers spread evenly over 64 bits."""
+    mixed = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass
+class Model:
+    """What all tasks must agree on."""
+
+    tokens: int  # of the texts learnt from
+    distinct: int
+    shards: int
+
+    @property
+    def per_decade(self) -> float:
+        """Scale of the codes: no sequence is less likely than one seen once after a word that makes up the whole corpus."""
+        return codes_per_decade((1 - DISCOUNT) / max(1, self.tokens))
+
+
+class Sequences:
+    """The distinct sequences of a context and a word in one batch, and which shards know them."""
+
+    def __init__(self, batch: Batch, contexts: np.ndarray, totals: np.ndarray, before: np.ndarray, possible: np.ndarray, least: int):
+        """``contexts`` and their training counts; for each token, the place of its context there, and whether training can have
+        seen it after that.  Contexts that occurred less than ``least`` times are not asked for."""
+        size, shards = len(batch.ids), batch.model.shards
+        keys, self.of_token = np.unique(before * size + batch.tokens, return_inverse=True)
+        self.context, self.word = np.divmod(keys, size)
+        self.contexts, self.totals, self.ids = contexts, totals, batch.ids
+        self.learnt = np.bincount(self.of_token, batch.learnt, len(keys))
+        known = np.zeros(len(keys), bool)
+        known[self.of_token] = possible
+        known &= totals[self.context] >= least
+        # A context with a large share of all tokens has several shards, chosen by the word.
+        spread = np.minimum(1 + totals * shards // max(1, batch.model.tokens), shards)
+        home = shard_of(scattered(contexts), shards)
+        part = (scattered(batch.ids)[self.word] % spread[self.context].astype(np.uint64)).astype(np.int64)
+        place = (home[self.context] + part) % shards * len(contexts) + self.context
+        self.order = np.flatnonzero(known)
+        self.order = self.order[np.argsort(place[self.order], kind="stable")]
+        # Each of them holds a part of what the context leaves to unseen words, so all are asked.
+        met = np.unique(before)
+        met = met[totals[met] >= least]
+        many = spread[met]
         step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        asked = (np.repeat(home[contexts], many) + step) % shards * size + np.repeat(contexts, many)
-        self.asked = np.sort(asked)  # by shard, then by word
-        self.order = np.argsort(pair_home * size + self.first, kind="stable")
-        place = np.searchsorted(self.asked, (pair_home * size + self.first)[self.order])
-        self.per_context = np.bincount(place, minlength=len(asked))
-        self.context_shard, self.context = np.divmod(self.asked, size)
-        self.pair_shard = pair_home[self.order]
-
-
-def look_up_pairs(batches: DataFrame, word_counts: DataFrame, tokens: int, shards: int, per_decade: float) -> DataFrame:
-    """For every batch and shard, probability codes of the batch's contexts and pairs there, in the order of ``Pairs``."""
-    def ask(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        own = Pairs(batch.iloc[0], answers, tokens, shards)
-        learnt = np.bincount(own.pair, np.repeat(~own.held, own.sizes), len(own.first))[own.order]
-        words = own.words[own.second[own.order]]
+        asked = np.sort((np.repeat(home[met], many) + step) % shards * len(contexts) + np.repeat(met, many))
+        self.followers = np.bincount(np.searchsorted(asked, place[self.order]), minlength=len(asked))
+        self.asked_shard, self.asked = np.divmod(asked, len(contexts))
+        self.shard = place[self.order] // len(contexts)
+        self.unknown = totals < least
+
+    def questions(self, batch: int) -> pd.DataFrame:
+        """A row for each shard: contexts, and the words after each with how often this batch learns them."""
         rows = []
-        for shard in np.unique(own.context_shard):
-            a, b = np.searchsorted(own.context_shard, [shard, shard + 1])
-            c, d = np.searchsorted(own.pair_shard, [shard, shard + 1])
-            context = own.context[a:b]
-            rows.append((shard, batch.batch[0], pack(own.words[context], "<u8"),
-                         pack(np.column_stack([own.totals[context], own.per_context[a:b]]).ravel(), "<i8"),
-                         pack(words[c:d], "<u4"), pack(learnt[c:d], "<u4")))
+        for shard in np.unique(self.asked_shard):
+            a, b = np.searchsorted(self.asked_shard, [shard, shard + 1])
+            c, d = np.searchsorted(self.shard, [shard, shard + 1])
+            asked, own = self.asked[a:b], self.order[c:d]
+            rows.append((shard, batch, pack(self.contexts[asked], "<u8"), pack(self.totals[asked], "<i8"), pack(self.followers[a:b], "<u4"),
+                         pack(self.ids[self.word[own]], "<u4"), pack(self.learnt[own], "<u4")))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in ASKED.split(", ")])
 
+    def probabilities(self, answers: pd.DataFrame, per_decade: float) -> tuple[np.ndarray, np.ndarray]:
+        """Of each sequence, the discounted frequency; of each context, what it leaves to a shorter one."""
+        meaning = probabilities(per_decade)
+        left = np.bincount(self.asked, meaning[joined(answers.left, "u1")], len(self.contexts))
+        left[self.unknown] = 1.0
+        return self.spread_out(meaning[joined(answers.codes, "u1")]), left
+
+    def spread_out(self, replies: np.ndarray) -> np.ndarray:
+        """Replies in the order of the questions as one value for each sequence, 0 where nothing was asked."""
+        values = np.zeros(len(self.word), replies.dtype)
+        values[self.order] = replies
+        return values
+
+
+def joined(parts: pd.Series, kind: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(unpack(p, kind) for p in parts)])
+
+
+class Batch:
+    """A numbered batch of texts, unpacked."""
+
+    def __init__(self, row: pd.Series, model: Model):
+        self.model, self.batch, self.doc_ids = model, row.batch, row.doc_ids
+        self.ids, self.totals = unpack(row.ids, "<u4").astype(np.uint64), unpack(row.totals, "<i8")
+        self.sizes, self.held = unpack(row.sizes, "<u4").astype(np.int64), unpack(row.held_out, "u1").astype(bool)
+        self.tokens = unpack(row.tokens, "<u4").astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.learnt = np.repeat(~self.held, self.sizes)
+
+    def pairs(self) -> Sequences:
+        before = np.roll(self.tokens, 1)
+        before[self.starts] = START
+        return Sequences(self, self.ids, self.totals, before, self.totals[self.tokens] > 0, 1)
+
+    def triples(self, pairs: Sequences, answers: pd.DataFrame) -> Sequences:
+        """``answers`` tell how often training saw each pair, the context of the word after it."""
+        counts = pairs.spread_out(joined(answers.counts, "<i8"))
+        before = np.roll(pairs.of_token, 1)
+        before[self.starts] = len(counts)  # stands for two starts
+        contexts = np.append(self.ids[pairs.word] << WORD_BITS | self.ids[pairs.context], np.uint64(START))
+        return Sequences(self, contexts, np.append(counts, self.totals[START]), before, counts[pairs.of_token] > 0, 2)
+
+
+def look_up(questions: DataFrame, level: int, per_decade: float) -> DataFrame:
+    """For every batch and shard, what the contexts asked for leave, and codes and counts of the words after them."""
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        contexts = [unpack(k, "<u8") for k in asked["keys"]]
-        numbers = [unpack(n, "<i8").reshape(-1, 2) for n in asked["numbers"]]
-        words = [unpack(w, "<u4") for w in asked["words"]]
-        counts = np.concatenate([unpack(c, "<u4") for c in asked["counts"]])
+        asked = asked.sort_values("batch")  # a repeated task gives the same
+        contexts = [unpack(c, "<u8") for c in asked.contexts]
+        followers = [unpack(f, "<u4").astype(np.int64) for f in asked.followers]
+        words = [unpack(w, "<u4") for w in asked.words]
+        counts = joined(asked.counts, "<u4")
         seen = counts > 0
-        sizes = [n[:, 1] for n in numbers]
-        repeat = lambda values: np.concatenate([np.repeat(v, s) for v, s in zip(values, sizes)])[seen]
+        owner = np.repeat(np.arange(sum(map(len, contexts))), np.concatenate(followers))[seen]
         with tempfile.TemporaryDirectory() as folder:
-            trie = Trie(repeat(contexts), np.concatenate(words)[seen], counts[seen], repeat([n[:, 0] for n in numbers]),
+            trie = Trie(np.concatenate(contexts)[owner], np.concatenate(words)[seen], counts[seen], joined(asked.totals, "<i8")[owner],
                         DISCOUNT, per_decade, folder)
-            found = [trie.look_up(c, s, w) for c, s, w in zip(contexts, sizes, words)]
-        return pd.DataFrame({"batch": asked.batch, "shard": asked["shard"], "first": [pack(f, "u1") for f, _ in found],
-                             "second": [pack(s, "u1") for _, s in found], "n": 0, "distinct": 0})
+            rows = []
+            for batch, *question in zip(asked.batch, contexts, followers, words):
+                place, found = trie.search(*question)
+                rows.append((batch, asked["shard"].iloc[0], level, pack(taken(trie.left, place), "u1"), pack(taken(trie.codes, found), "u1"),
+                             pack(taken(trie.counts, found), "<i8") if level == 2 else None))
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in ANSWER.split(", ")])
 
-    questions = batches.groupBy("batch").cogroup(word_counts.groupBy("batch")).applyInPandas(ask, ASKED)
     return questions.groupBy("shard").applyInPandas(answer, ANSWER)
 
 
@@ -210,32 +296,39 @@ def score_texts(docs: DataFrame) -> DataFrame:
     shards = max(8, (batches.agg(F.sum("n")).first()[0] or 0) // SHARD_TOKENS)
     word_counts = stored(count_words(batches, shards), "language_model", "words")
     total = word_counts.agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct")).first()
-    tokens, distinct = total.n or 0, total.distinct or 0
-    # No pair is less likely than one seen once after a word that makes up the whole corpus.
-    per_decade = codes_per_decade((1 - DISCOUNT) / max(1, tokens))
-    pair_codes = look_up_pairs(batches, word_counts, tokens, shards, per_decade)
-    answers = word_counts.withColumn("pairs", F.lit(False)).unionByName(pair_codes.withColumn("pairs", F.lit(True)))
-
-    def score(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        own = Pairs(batch.iloc[0], answers[~answers.pairs], tokens, shards)
-        replies = answers[answers.pairs].sort_values("shard")
-        meaning = probabilities(per_decade)
-        left = meaning[np.concatenate([unpack(f, "u1") for f in replies["first"]])]
-        codes = np.concatenate([unpack(s, "u1") for s in replies["second"]])
-        rest = np.bincount(own.context, left, len(own.words))
-        rest[own.totals == 0] = 1.0  # nothing is known after such a word
-        seen = np.zeros(len(own.first))
-        seen[own.order] = meaning[codes]
-        frequency = (own.totals + 0.5) / (tokens + 0.5 * (distinct + 1))
-        pair_score = np.log10(seen + rest[own.first] * frequency[own.second])
-        starts = np.cumsum(own.sizes) - own.sizes
-        return pd.DataFrame({
-            "doc_id": batch.doc_ids[0], "held_out": own.held, "n_tokens": own.sizes,
-            "n_known": np.add.reduceat((own.totals > 0)[own.tokens].astype(np.int64), starts), "train_tokens": tokens,
-            "base_score": np.add.reduceat(np.log10(frequency)[own.tokens], starts),
-            "score": np.add.reduceat(pair_score[own.pair], starts)})
+    model = Model(total.n or 0, total.distinct or 0, shards)
+    numbered = stored(number_words(batches, word_counts), "language_model", "numbered")
 
-    return with_long_id(batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(
+    def ask_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for _, row in frame.iterrows():
+                yield Batch(row, model).pairs().questions(row.batch)
+
+    def ask_triples(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        batch = Batch(rows.iloc[0], model)
+        return batch.triples(batch.pairs(), answers.sort_values("shard")).questions(batch.batch)
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        batch = Batch(rows.iloc[0], model)
+        answers = answers.sort_values("shard")
+        of_pairs, of_triples = answers[answers.level == 2], answers[answers.level == 3]
+        pairs = batch.pairs()
+        triples = batch.triples(pairs, of_pairs)
+        frequency = (batch.totals + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
+        seen, left = pairs.probabilities(of_pairs, model.per_decade)
+        after_one = seen + left[pairs.context] * frequency[pairs.word]
+        seen, left = triples.probabilities(of_triples, model.per_decade)
+        after_two = seen[triples.of_token] + left[triples.context][triples.of_token] * after_one[pairs.of_token]
+        return pd.DataFrame({
+            "doc_id": batch.doc_ids, "held_out": batch.held, "n_tokens": batch.sizes,
+            "n_known": np.add.reduceat((batch.totals > 0)[batch.tokens].astype(np.int64), batch.starts), "train_tokens": model.tokens,
+            "base_score": np.add.reduceat(np.log10(frequency)[batch.tokens], batch.starts),
+            "score": np.add.reduceat(np.log10(after_two), batch.starts)})
+
+    pair_answers = stored(look_up(numbered.mapInPandas(ask_pairs, ASKED), 2, model.per_decade), "language_model", "pairs")
+    by_batch = numbered.groupBy("batch")
+    triple_answers = look_up(by_batch.cogroup(pair_answers.groupBy("batch")).applyInPandas(ask_triples, ASKED), 3, model.per_decade)
+    return with_long_id(by_batch.cogroup(pair_answers.unionByName(triple_answers).groupBy("batch")).applyInPandas(
         score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 

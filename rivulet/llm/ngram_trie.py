@@ -1,10 +1,10 @@
-"""A compact two-level n-gram trie in memory-mapped arrays.
+"""Two neighbouring levels of a compact n-gram trie in memory-mapped arrays.
 
-Contexts are the first level, the words that follow each the second.  Both
+Contexts are the upper level, the words that follow each the lower.  Both
 levels are rising sequences in Elias-Fano form: the low bits of every value
 packed one after the other, the high bits as a bit vector that counts in
-unary.  A successor's value is its context's place in the first level followed
-by the word's own 32 bits, so that the whole second level rises.  A third such
+unary.  A successor's value is its context's place in the upper level followed
+by the word's number, so that the whole lower level rises.  A third such
 sequence points from each context to its first successor; a word is searched
 between its context's pointer and the next.
 Probabilities are kept as one byte on a logarithmic scale.
@@ -120,12 +120,19 @@ class EliasFano:
         return result
 
 
+def taken(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at these places, 0 for place -1."""
+    result = np.zeros(len(places), values.dtype)
+    result[places >= 0] = values[places[places >= 0]]
+    return result
+
+
 class Trie:
     """Words that follow contexts, with discounted probabilities and what each context leaves to unseen words."""
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, totals: np.ndarray,
                  discount: float, per_decade: float, folder: str):
-        """One entry per seen pair, repeated pairs adding up: context hash, word's 32 bits, count, context's total."""
+        """One entry per seen pair, repeated pairs adding up: context, word's number, count, context's total."""
         known, first, place = np.unique(contexts, return_index=True, return_inverse=True)
         keys, pair = np.unique((place.astype(np.uint64) << WORD_BITS) | words.astype(np.uint64), return_inverse=True)
         count = np.bincount(pair, counts, len(keys))
@@ -137,12 +144,11 @@ class Trie:
         self.pointers = EliasFano(starts, folder, "pointers")
         self.codes = mapped(encode_probability((count - discount) / total[owner], per_decade), folder, "codes")
         self.left = mapped(encode_probability(discount * np.diff(starts) / total, per_decade), folder, "left")
+        self.counts = mapped(count.astype(np.int64), folder, "counts")
 
-    def look_up(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of what each context leaves, and of the words asked for, ``sizes`` of them per context in order."""
+    def search(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of contexts, and of the words asked for, ``sizes`` of them per context in order; -1 for unseen ones."""
         place = self.contexts.find(contexts)
-        left = np.zeros(len(contexts), np.uint8)
-        left[place >= 0] = self.left[place[place >= 0]]
         first, end = np.zeros((2, len(contexts)), np.int64)
         first[place >= 0] = self.pointers.at(place[place >= 0])
         end[place >= 0] = self.pointers.at(place[place >= 0] + 1)
@@ -150,6 +156,11 @@ class Trie:
         known = np.flatnonzero(owner >= 0)
         at = self.words.find((owner[known].astype(np.uint64) << WORD_BITS) | words[known].astype(np.uint64),
                              np.repeat(first, sizes)[known], np.repeat(end, sizes)[known])
-        codes = np.zeros(len(words), np.uint8)
-        codes[known[at >= 0]] = self.codes[at[at >= 0]]
-        return left, codes
+        found = np.full(len(words), -1, np.int64)
+        found[known] = at
+        return place, found
+
+    def look_up(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of what each context leaves, and of the words asked for, ``sizes`` of them per context in order."""
+        place, found = self.search(contexts, sizes, words)
+        return taken(self.left, place), taken(self.codes, found)

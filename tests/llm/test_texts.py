@@ -190,6 +190,45 @@ def test_language_model_scores(docs, texts):
     assert sum(r.score for r in learnt) > sum(r.base_score for r in learnt)
 
 
+def test_scores_equal_a_plain_trigram_model(spark):
+    """Up to the rounding of the codes."""
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rng.choices(vocabulary, [1 / (i + 1) for i in range(300)], k=rng.randrange(0, 60))) for _ in range(400)]
+    texts += ["one two " * 500, *texts[:40], "never seen words"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    rows = {r.doc_id: r for r in language_model.score_texts(frame).collect()}
+    one, two, three = Counter(), Counter(), Counter()
+    sequence = lambda text: ["^", "^", *text.split(), "$"]
+    for i, text in enumerate(texts):
+        if not rows[i].held_out:
+            words = sequence(text)
+            one.update(words[2:])
+            two.update(zip(words[1:], words[2:]))
+            three.update(zip(words, words[1:], words[2:]))
+    total, distinct = sum(one.values()), len(one)
+
+    def after(grams):
+        totals, followers = Counter(), Counter()
+        for gram, n in grams.items():
+            totals[gram[:-1]] += n
+            followers[gram[:-1]] += 1
+        return totals, followers
+
+    (pair_totals, pair_followers), (triple_totals, triple_followers) = after(two), after(three)
+    discount = language_model.DISCOUNT
+    for i, text in enumerate(texts):
+        words, score = sequence(text), 0
+        for u, v, w in zip(words, words[1:], words[2:]):
+            p = (one[w] + 0.5) / (total + 0.5 * (distinct + 1))
+            if n := pair_totals[v,]:
+                p = max(0, two[v, w] - discount) / n + discount * pair_followers[v,] / n * p
+            if (n := triple_totals[u, v]) > 1:
+                p = max(0, three[u, v, w] - discount) / n + discount * triple_followers[u, v] / n * p
+            score += math.log10(p)
+        assert abs(rows[i].score - score) < 0.035 * rows[i].n_tokens
+
+
 def test_probabilities_after_each_context_sum_to_one(tmp_path):
     """Those of the words seen there and what is left to others, up to how finely codes tell probabilities apart."""
     rng = np.random.default_rng(6)
