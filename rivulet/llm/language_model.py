@@ -11,8 +11,8 @@ every batch.  Contexts too frequent for one shard are spread by the last word.
 The probability of a word after a context is its discounted relative frequency
 there plus what the discounts leave, shared out by the probabilities after the
 context without its first word, and at last by how frequent words are overall;
-unknown words have half a count.  Contexts of two words count if they occurred
-at least twice: one that occurred once tells no more than its own text.
+unknown words have half a count.  Contexts count if they occurred at least
+twice: one that occurred once tells no more than its own text.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ from rivulet.llm.ngram_trie import WORD_BITS, Trie, codes_per_decade, probabilit
 
 START, END = 0, 1  # stand for hashes of words: before a text's first word, and after its last
 DISCOUNT = 0.8
-BATCH_TOKENS = 1_000_000
+LEAST = 2  # occurrences of a context
+BATCH_TOKENS = 1_500_000
 SHARD_TOKENS = 2_000_000
 
 BATCH = "batch long, doc_ids array<string>, held_out binary, sizes binary, tokens binary, words binary, counts binary, n long"
@@ -178,9 +179,9 @@ class Model:
 class Sequences:
     """The distinct sequences of a context and a word in one batch, and which shards know them."""
 
-    def __init__(self, batch: Batch, contexts: np.ndarray, totals: np.ndarray, before: np.ndarray, possible: np.ndarray, least: int):
+    def __init__(self, batch: Batch, contexts: np.ndarray, totals: np.ndarray, before: np.ndarray, possible: np.ndarray):
         """``contexts`` and their training counts; for each token, the place of its context there, and whether training can have
-        seen it after that.  Contexts that occurred less than ``least`` times are not asked for."""
+        seen it after that.  Contexts that occurred less than LEAST times are not asked for."""
         size, shards = len(batch.ids), batch.model.shards
         keys, self.of_token = np.unique(before * size + batch.tokens, return_inverse=True)
         self.context, self.word = np.divmod(keys, size)
@@ -188,7 +189,7 @@ class Sequences:
         self.learnt = np.bincount(self.of_token, batch.learnt, len(keys))
         known = np.zeros(len(keys), bool)
         known[self.of_token] = possible
-        known &= totals[self.context] >= least
+        known &= totals[self.context] >= LEAST
         # A context with a large share of all tokens has several shards, chosen by the word.
         spread = np.minimum(1 + totals * shards // max(1, batch.model.tokens), shards)
         home = shard_of(scattered(contexts), shards)
@@ -197,20 +198,19 @@ class Sequences:
         self.order = np.flatnonzero(known)
         self.order = self.order[np.argsort(place[self.order], kind="stable")]
         # Each of them holds a part of what the context leaves to unseen words, so all are asked.
-        met = np.unique(before)
-        met = met[totals[met] >= least]
+        met = np.flatnonzero((np.bincount(before, minlength=len(contexts)) > 0) & (totals >= LEAST))
         many = spread[met]
         step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         asked = np.sort((np.repeat(home[met], many) + step) % shards * len(contexts) + np.repeat(met, many))
         self.followers = np.bincount(np.searchsorted(asked, place[self.order]), minlength=len(asked))
         self.asked_shard, self.asked = np.divmod(asked, len(contexts))
         self.shard = place[self.order] // len(contexts)
-        self.unknown = totals < least
+        self.unknown = totals < LEAST
 
     def questions(self, batch: int) -> pd.DataFrame:
         """A row for each shard: contexts, and the words after each with how often this batch learns them."""
         rows = []
-        for shard in np.unique(self.asked_shard):
+        for shard in np.flatnonzero(np.bincount(self.asked_shard)):
             a, b = np.searchsorted(self.asked_shard, [shard, shard + 1])
             c, d = np.searchsorted(self.shard, [shard, shard + 1])
             asked, own = self.asked[a:b], self.order[c:d]
@@ -250,7 +250,7 @@ class Batch:
     def pairs(self) -> Sequences:
         before = np.roll(self.tokens, 1)
         before[self.starts] = START
-        return Sequences(self, self.ids, self.totals, before, self.totals[self.tokens] > 0, 1)
+        return Sequences(self, self.ids, self.totals, before, self.totals[self.tokens] > 0)
 
     def triples(self, pairs: Sequences, answers: pd.DataFrame) -> Sequences:
         """``answers`` tell how often training saw each pair, the context of the word after it."""
@@ -258,7 +258,7 @@ class Batch:
         before = np.roll(pairs.of_token, 1)
         before[self.starts] = len(counts)  # stands for two starts
         contexts = np.append(self.ids[pairs.word] << WORD_BITS | self.ids[pairs.context], np.uint64(START))
-        return Sequences(self, contexts, np.append(counts, self.totals[START]), before, counts[pairs.of_token] > 0, 2)
+        return Sequences(self, contexts, np.append(counts, self.totals[START]), before, counts[pairs.of_token] > 0)
 
 
 def look_up(questions: DataFrame, level: int, per_decade: float) -> DataFrame:
@@ -327,7 +327,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     pair_answers = stored(look_up(numbered.mapInPandas(ask_pairs, ASKED), 2, model.per_decade), "language_model", "pairs")
     by_batch = numbered.groupBy("batch")
-    triple_answers = look_up(by_batch.cogroup(pair_answers.groupBy("batch")).applyInPandas(ask_triples, ASKED), 3, model.per_decade)
+    counts = pair_answers.select("batch", "shard", "counts").groupBy("batch")
+    triple_answers = look_up(by_batch.cogroup(counts).applyInPandas(ask_triples, ASKED), 3, model.per_decade)
     return with_long_id(by_batch.cogroup(pair_answers.unionByName(triple_answers).groupBy("batch")).applyInPandas(
         score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 

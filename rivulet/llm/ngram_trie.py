@@ -38,7 +38,7 @@ def mapped(values: np.ndarray, folder: str, name: str) -> np.ndarray:
     """``values`` as a read-only memory-mapped file."""
     path = os.path.join(folder, name)
     values.tofile(path)
-    return np.memmap(path, values.dtype, "r") if len(values) else values
+    return np.memmap(path, values.dtype, "r").view(np.ndarray) if len(values) else values
 
 
 class EliasFano:
@@ -56,22 +56,22 @@ class EliasFano:
         self.high = mapped(np.packbits(bits, bitorder="little").view("<u8"), folder, name + ".high")
         zeros = 64 - np.bitwise_count(self.high).astype(np.int64)
         self.zeros = mapped(np.concatenate([[0], np.cumsum(zeros)]).astype(np.uint32), folder, name + ".zeros")
-        packed = [np.zeros(8, np.uint8)]
+        packed = []
         if self.low_bits:
             step = 1 << 18  # a multiple of eight values fills whole bytes
             packed = [np.packbits(np.unpackbits(values[i:i + step].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1,
                                                 bitorder="little")[:, :self.low_bits].ravel(), bitorder="little")
-                      for i in range(0, self.size, step)] + packed
-        self.low = mapped(np.concatenate(packed), folder, name + ".low")
+                      for i in range(0, self.size, step)]
+        used = sum(map(len, packed))
+        packed.append(np.zeros(-used % 8 + 16, np.uint8))  # whole words, and one more to read across their borders
+        self.low = mapped(np.concatenate(packed).view("<u8"), folder, name + ".low")
 
     def _low(self, at: np.ndarray) -> np.ndarray:
         """Low bits of the values at these places."""
         bit = at * self.low_bits
-        first = bit >> 3
-        word = np.zeros(len(at), np.uint64)
-        for i in range(8):
-            word |= self.low[np.minimum(first + i, len(self.low) - 1)].astype(np.uint64) << np.uint64(8 * i)
-        return (word >> (bit & 7).astype(np.uint64)) & np.uint64((1 << self.low_bits) - 1)
+        first, shift = bit >> 6, (bit & 63).astype(np.uint64)
+        word = (self.low[first] >> shift) | (self.low[first + 1] << (np.uint64(63) - shift) << np.uint64(1))
+        return word & np.uint64((1 << self.low_bits) - 1)
 
     def _select(self, nth: np.ndarray, ones: bool) -> np.ndarray:
         """Places in the bit vector of its nth ones or zeros, counted from 0."""
@@ -87,10 +87,17 @@ class EliasFano:
             word = np.where(up, word >> np.uint64(width), word)
         return block * 64 + place
 
-    def _before(self, bucket: np.ndarray) -> np.ndarray:
-        """How many values have high bits below ``bucket``: the ones before its zero in the bit vector."""
-        nth = bucket - 1  # the zero that closes the bucket before
-        return np.where(nth < 0, 0, self._select(np.maximum(nth, 0), False) - nth)
+    def _bucket(self, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and end of the values with these high bits: a run of ones in the bit vector between two zeros."""
+        zero = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), False), -1)
+        start = zero + 1
+        first = start - bucket
+        room = 64 - (start & 63)
+        others = ~(self.high[start >> 6] >> (start & 63).astype(np.uint64))
+        run = np.bitwise_count((others & -others) - np.uint64(1)).astype(np.int64)
+        longer = np.flatnonzero(run >= room)  # the run goes on in the next word
+        run[longer] = self._select(bucket[longer], False) - start[longer]
+        return first, first + run
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at these places."""
@@ -105,7 +112,7 @@ class EliasFano:
         if not len(asked):
             return result
         want = values[asked] & np.uint64((1 << self.low_bits) - 1)
-        low, high_end = self._before(high[asked]), self._before(high[asked] + 1)
+        low, high_end = self._bucket(high[asked])
         if first is not None:
             low, high_end = np.maximum(low, first[asked]), np.minimum(high_end, end[asked])
         while len(asked):

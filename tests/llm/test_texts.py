@@ -221,7 +221,7 @@ def test_scores_equal_a_plain_trigram_model(spark):
         words, score = sequence(text), 0
         for u, v, w in zip(words, words[1:], words[2:]):
             p = (one[w] + 0.5) / (total + 0.5 * (distinct + 1))
-            if n := pair_totals[v,]:
+            if (n := pair_totals[v,]) > 1:
                 p = max(0, two[v, w] - discount) / n + discount * pair_followers[v,] / n * p
             if (n := triple_totals[u, v]) > 1:
                 p = max(0, three[u, v, w] - discount) / n + discount * triple_followers[u, v] / n * p
