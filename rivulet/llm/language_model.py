@@ -48,8 +48,11 @@ ANSWER = "batch long, shard int, level int, left binary, codes binary, counts bi
 
 def pack(values: np.ndarray, kind: str) -> bytes:
     """Numbers as compressed bytes, like bytes side by side."""
-    raw = np.ascontiguousarray(values.astype(kind)).view(np.uint8).reshape(-1, np.dtype(kind).itemsize)
-    return zstandard.compress(raw.T.tobytes(), 1)
+    width = np.dtype(kind).itemsize
+    values, planes = values.astype(kind).view(f"<u{width}"), np.empty((width, len(values)), np.uint8)
+    for i in range(width):
+        planes[i] = values >> np.array(8 * i, values.dtype)  # keeps the lowest byte
+    return zstandard.compress(planes, 1)
 
 
 def unpack(data: bytes, kind: str) -> np.ndarray:
@@ -193,8 +196,11 @@ class Sequences:
         # A context with a large share of all tokens has several shards, chosen by the word.
         spread = np.minimum(1 + totals * shards // max(1, batch.model.tokens), shards)
         home = shard_of(scattered(contexts), shards)
-        part = (scattered(batch.ids)[self.word] % spread[self.context].astype(np.uint64)).astype(np.int64)
-        place = (home[self.context] + part) % shards * len(contexts) + self.context
+        shard = home[self.context]
+        wide = np.flatnonzero((spread > 1)[self.context])
+        part = scattered(batch.ids)[self.word[wide]] % spread[self.context[wide]].astype(np.uint64)
+        shard[wide] = (shard[wide] + part.astype(np.int64)) % shards
+        place = shard * len(contexts) + self.context
         self.order = np.flatnonzero(known)
         self.order = self.order[np.argsort(place[self.order], kind="stable")]
         # Each of them holds a part of what the context leaves to unseen words, so all are asked.
@@ -204,7 +210,7 @@ class Sequences:
         asked = np.sort((np.repeat(home[met], many) + step) % shards * len(contexts) + np.repeat(met, many))
         self.followers = np.bincount(np.searchsorted(asked, place[self.order]), minlength=len(asked))
         self.asked_shard, self.asked = np.divmod(asked, len(contexts))
-        self.shard = place[self.order] // len(contexts)
+        self.shard = shard[self.order]
         self.unknown = totals < LEAST
 
     def questions(self, batch: int) -> pd.DataFrame:

@@ -79,12 +79,14 @@ class EliasFano:
         block = np.searchsorted(before, nth, "right") - 1
         word, left = self.high[block] if ones else ~self.high[block], nth - before[block]
         place = np.zeros(len(nth), np.int64)
+        left = left.astype(np.uint8)
         for width in (32, 16, 8, 4, 2, 1):
-            count = np.bitwise_count(word & np.uint64((1 << width) - 1)).astype(np.int64)
+            count = np.bitwise_count(word & np.uint64((1 << width) - 1))
             up = left >= count
-            left = np.where(up, left - count, left)
-            place += width * up
-            word = np.where(up, word >> np.uint64(width), word)
+            left -= count * up
+            step = up * np.uint8(width)
+            place += step
+            word >>= step
         return block * 64 + place
 
     def _bucket(self, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
