@@ -21,14 +21,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stored(df: DataFrame, job: str, step: str) -> DataFrame:
+def stored(df: DataFrame, job: str, step: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
     What follows reads the files, so a lost executor never repeats the steps
-    before, and row order inside a file is fixed from here on.
+    before, and row order inside a file is fixed from here on.  Spark holds
+    thousands of a file's rows at a time; ``rows_per_file`` bounds that where
+    single rows take megabytes (0: no bound).
     """
     path = f"{run_dir(df.sparkSession, job)}/{step}"
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

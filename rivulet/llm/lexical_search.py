@@ -30,6 +30,8 @@ from rivulet.llm.words import byte_set, portions, split_words
 _PARTING = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 # Terms of queries that one pass over the index looks up; this is what each task is sent.
 _TERMS_PER_PASS = 500_000
+# Rows of an index, of some megabytes each, that belong in one file: a task that reads or writes a file holds them all.
+ROWS_PER_FILE = 4
 
 _INDEX = ("documents long, words long, ids array<long>, lengths array<int>, "
           "terms array<string>, holders array<int>, places array<int>, counts array<int>")
@@ -79,8 +81,8 @@ def _query_terms(queries: DataFrame, id_column: str) -> DataFrame:
 def search(index: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "item_id") -> DataFrame:
     """The ``k`` best documents of ``index`` for every query: query, rank (from 1), doc_id, score.
 
-    ``index`` is what ``index_documents`` gives, written to files.  Equal
-    scores are ranked by ascending document id, null last.  Only scores above
+    ``index`` is what ``index_documents`` gives, written to files; of a large
+    corpus with at most ``ROWS_PER_FILE`` rows in each.  Equal scores are ranked by ascending document id, null last.  Only scores above
     0 count, so a query may get fewer than ``k`` documents, and one without a
     known term none.  Of queries with the same id the one with the greatest
     text is taken; other columns are ignored.
@@ -181,5 +183,5 @@ def _score(steps: list[tuple[np.ndarray, np.ndarray, int, int]], n: int, k: int,
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best of all documents for every benchmark item."""
-    index = stored(index_documents(table(spark, data_dir, "documents")), "lexical_search", "index")
+    index = stored(index_documents(table(spark, data_dir, "documents")), "lexical_search", "index", ROWS_PER_FILE)
     return search(index, table(spark, data_dir, "benchmark"), k=20)

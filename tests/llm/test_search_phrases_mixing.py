@@ -68,6 +68,18 @@ def test_search_equals_scoring_every_document(spark, docs, rows, tmp_path):
         assert found[item] == [(-s, doc) for s, _, doc in sorted(want)[:7] if s]
 
 
+def test_no_task_holds_many_rows_of_an_index(spark, sf001, monkeypatch):
+    indexes = []
+    monkeypatch.setattr(lexical_search, "search", lambda index, *_, **__: indexes.append(index))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)  # many index rows from few documents
+    try:
+        lexical_search.search_documents(spark, sf001)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rows = [r["count"] for r in indexes[0].groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) >= 20 and max(rows) <= 4
+
+
 def test_accumulators_stop_without_changing_the_best():
     rng = np.random.default_rng(2)
     for _ in range(200):
