@@ -88,3 +88,28 @@ def test_similar_names_equal_brute_force(spark, sf001):
     got = similar_names(players).collect()
     assert {(r.name_a, r.name_b): (r.similarity, r.same_birthday) for r in got} == want and len(got) == len(want)
     assert plain_name(" ÉÀ\tÖ  x ") == "ea o x"
+
+
+def test_similar_names_meet_and_few_others_do():
+    import itertools
+    import random
+    from fractions import Fraction
+
+    from rivulet.plans.player_names import _meeting_points
+
+    rng = random.Random(3)
+    for size, kinds, most in ((2, 6, 1), (10, 250, 0.05), (30, 400, 0.1), (90, 900, 1), (260, 2000, 1)):
+        names = []
+        for _ in range(60):
+            name = set(rng.sample(range(kinds), size))
+            near = set(rng.sample(sorted(name), size - size // 8)) | {rng.randrange(kinds) for _ in range(size // 12)}
+            names += [sorted(name), sorted(near)]
+        points = [set(_meeting_points(n, Fraction("0.7"))[1]) for n in names]
+        similar = others = 0
+        for (a, at), (b, bt) in itertools.combinations(zip(map(set, names), points), 2):
+            if 10 * len(a & b) >= 7 * len(a | b):
+                assert at & bt
+                similar += 1
+            else:
+                others += not at.isdisjoint(bt)
+        assert similar >= 10 and others <= most * len(names) ** 2 / 2
