@@ -20,11 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import lower_words, stored, table
+from rivulet.llm.common import lower_words, remembered, stored, table
 from rivulet.llm.components import components
 
 BITS = 64
 SEED = 42
+# Variants that a task writes out and sorts at a time, which takes about 100 bytes each.
+VARIANTS_AT_ONCE = 1_000_000
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -75,6 +77,57 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = new
 
 
+def _flips(width: int, radius: int) -> list[np.ndarray]:
+    """By the bits already changed before the last ``width`` bits: all changes of these that stay within ``radius``."""
+    return remembered(f"simhash flips {width} {radius}",
+                      lambda: [np.array(masks(0, width, radius - n), np.uint64) for n in range(radius + 1)])
+
+
+def _parts(fps: np.ndarray, start: int, width: int, radius: int) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Halve the range of variants that begin with ``start``, before their last ``width`` bits, until each part is small.
+
+    Gives for each part the fingerprints that reach it, its start and its width.
+    """
+    left = [(fps, start, width)]
+    while left:
+        fps, start, width = left.pop()
+        changed = np.bincount(np.bitwise_count((fps >> np.uint64(width)) ^ np.uint64(start)), minlength=radius + 1)
+        if width and sum(n * len(flip) for n, flip in zip(changed.tolist(), _flips(width, radius))) > VARIANTS_AT_ONCE:
+            for half in (2 * start, 2 * start + 1):
+                near = np.bitwise_count((fps >> np.uint64(width - 1)) ^ np.uint64(half)) <= radius
+                left.append((fps[near], half, width - 1))
+        elif len(fps):
+            yield fps, start, width
+
+
+def _links(fps: np.ndarray, start: int, width: int, radius: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and roots of ``fps`` that meet on a variant beginning with ``start`` and are near enough."""
+    changed = np.bitwise_count((fps >> np.uint64(width)) ^ np.uint64(start))
+    variants, owners = [], []
+    for n, flip in enumerate(_flips(width, radius)):
+        own = fps[changed == n]
+        # three more bits hold how far the variant is from its owner, so that the nearest owner comes first
+        variant = (own[:, None] ^ flip) & np.uint64((1 << width) - 1)
+        variants.append((variant << np.uint64(3) | (np.bitwise_count(flip) + np.uint64(n))).ravel())
+        owners.append(np.repeat(own, len(flip)))
+    variant, owner = np.concatenate(variants), np.concatenate(owners)
+    order = np.argsort(variant)
+    variant, owner = variant[order] >> np.uint64(3), owner[order]
+    same = np.flatnonzero(variant[1:] == variant[:-1]) + 1
+    # all that meet on a variant are linked to its nearest owner.  Two fingerprints that are near
+    # enough share a variant in the inner half of one; its nearest owner is near enough to both
+    first = np.flatnonzero(np.concatenate([[True], variant[1:] != variant[:-1]]))
+    a, b = owner[first[np.searchsorted(first, same, "right") - 1]], owner[same]
+    near = np.bitwise_count(a ^ b) <= distance
+    return _joined([(a[near].astype(np.int64), b[near].astype(np.int64))])
+
+
+def _joined(links: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One link to its root for every node of ``links`` that is not a root itself."""
+    nodes, roots = local_roots(*map(np.concatenate, zip(*links)))
+    return nodes[nodes != roots], roots[nodes != roots]
+
+
 def link(fingerprints: DataFrame, distance: int = 4, prefix_bits: int | None = None) -> DataFrame:
     """Links (u, v) that connect all distinct values of ``fp`` at most ``distance`` bits apart, directly or by steps.
 
@@ -86,32 +139,20 @@ def link(fingerprints: DataFrame, distance: int = 4, prefix_bits: int | None = N
         ball = sum(math.comb(BITS, n) for n in range(radius + 1))
         prefix_bits = min(24, max(8, math.ceil(math.log2(max(1, fingerprints.count()) * ball / 4e6))))
     low = BITS - prefix_bits
-    inside = [np.array(masks(0, low, radius - n), np.uint64) for n in range(radius + 1)]
     top = F.shiftrightunsigned("fp", low)
     reach = F.array(*[F.lit(m) for m in masks(0, prefix_bits, radius)])
     sent = fingerprints.select("fp", F.explode(reach).alias("flip")).select("fp", top.bitwiseXOR(F.col("flip")).alias("range"))
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        fps = group.fp.to_numpy().astype(np.uint64)
-        flips = np.bitwise_count((fps >> np.uint64(low)) ^ np.uint64(group["range"].iloc[0]))
-        variants, owners = [], []
-        for n, flip in enumerate(inside):
-            own = fps[flips == n]
-            # three more bits hold how far the variant is from its owner, so that the nearest owner comes first
-            variant = (own[:, None] ^ flip) & np.uint64((1 << low) - 1)
-            variants.append((variant << np.uint64(3) | (np.bitwise_count(flip) + np.uint64(n))).ravel())
-            owners.append(np.repeat(own, len(flip)))
-        variant, owner = np.concatenate(variants), np.concatenate(owners)
-        order = np.argsort(variant)
-        variant, owner = variant[order] >> np.uint64(3), owner[order]
-        same = np.flatnonzero(variant[1:] == variant[:-1]) + 1
-        # all that meet on a variant are linked to its nearest owner.  Two fingerprints that are near
-        # enough share a variant in the inner half of one; its nearest owner is near enough to both
-        first = np.flatnonzero(np.concatenate([[True], variant[1:] != variant[:-1]]))
-        a, b = owner[first[np.searchsorted(first, same, "right") - 1]], owner[same]
-        near = np.bitwise_count(a ^ b) <= distance
-        nodes, roots = local_roots(a[near].astype(np.int64), b[near].astype(np.int64))
-        return pd.DataFrame({"u": nodes, "v": roots})[nodes != roots]
+        links, size = [], 0
+        for fps, start, width in _parts(group.fp.to_numpy().astype(np.uint64), int(group["range"].iloc[0]), low, radius):
+            links.append(_links(fps, start, width, radius, distance))
+            size += len(links[-1][0])
+            if size > VARIANTS_AT_ONCE:
+                links = [_joined(links)]
+                size = len(links[0][0])
+        nodes, roots = _joined(links)
+        return pd.DataFrame({"u": nodes, "v": roots})
 
     return sent.groupBy("range").applyInPandas(meet, "u long, v long")
 

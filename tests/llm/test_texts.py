@@ -348,3 +348,18 @@ def test_large_ids_stay_exact_beside_a_null(spark):
         assert {r.doc_id for r in found.collect()} == set(big)
     held = {r.doc_id: r.held_out for r in results[0].collect()}
     assert held == {i: i is not None and zlib.crc32(str(i).encode()) % 5 == 1 for i in big}
+
+
+def test_crowded_range_of_fingerprints_is_linked_in_small_parts(monkeypatch):
+    rng = np.random.default_rng(4)
+    bit = lambda: np.uint64(1) << rng.integers(0, 50, 400, dtype=np.uint64)
+    base = rng.integers(0, 2**50, 400, dtype=np.uint64)  # all begin with the same 14 bits
+    fps = np.unique(np.concatenate([base, base ^ bit() ^ bit(), base ^ bit() ^ bit() ^ bit()]))
+    monkeypatch.setattr(simhash, "VARIANTS_AT_ONCE", 20_000)
+    parts = list(simhash._parts(fps, 0, 56, 2))
+    assert all(sum(len(simhash._flips(width, 2)[n]) for n in np.bitwise_count((own >> np.uint64(width)) ^ np.uint64(start)))
+               <= 20_000 for own, start, width in parts)
+    got = simhash._joined([simhash._links(*part, 2, 4) for part in parts])
+    a, b = np.nonzero(np.triu(np.bitwise_count(fps[:, None] ^ fps) <= 4, 1))
+    nodes, roots = simhash.local_roots(fps[a].astype(np.int64), fps[b].astype(np.int64))
+    assert dict(zip(*got)) == {n: r for n, r in zip(nodes, roots) if n != r}
