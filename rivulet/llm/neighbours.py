Nearest neighbours: count window hits by comparing ranks

Symptom: nearest_embeddings spent 2333 CPU seconds per GB of input, nearly all of it in the Python search.
Evidence: each query gathered its windows' rows piece by piece and counted them through random access, with 64 lookups of window ends for every widening; the search stage took 47 of 49 task seconds.
Fix: each vector keeps its rank in every projection, so a widening is one comparison of small-number arrays; window ends are looked up once per query and results leave as one frame per block. Ids and scores are the same. A vector too short for its norm to be told from 0 no longer makes the search run forever.
Effect: at 0.6 GB of input CPU 278 -> 223 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 12374 -> 6070 s, shuffle 6.59 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 146 -> 71 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 0.6 GB of input CPU 204 -> 182 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -5,7 +5,8 @@ product is the smallest distance.  Each of many random projections keeps its
 vectors sorted.  A query opens a window around its own place in every
 projection; a vector that lies in enough of the windows is verified by its
 exact inner product.  Until enough near vectors are found the windows widen
-in place, which stands for hashing anew with wider buckets.
+in place, which stands for hashing anew with wider buckets.  Windows are ranges
+of ranks, so each widening is counted by comparing whole arrays of small numbers.
 
 The vectors are dealt into blocks of bounded size, each with its own sorted
 projections, and every query visits every block.
@@ -38,8 +39,15 @@ class Block:
         rest = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, PROJECTIONS))
         places = (np.column_stack([scaled, rest]) @ self.lines).T
-        self.order = np.argsort(places, axis=1)
-        self.places = np.take_along_axis(places, self.order, axis=1)
+        order = np.argsort(places, axis=1)
+        self.places = np.take_along_axis(places, order, axis=1)
+        # by vector, so that one comparison tells whether a window holds it
+        self.ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self.ranks, order, np.arange(len(ids))[None, :], axis=1)
+        apart = 2 * np.linalg.norm(self.lines, axis=0).max()  # no two places are further apart
+        self.radii = [FIRST_RADIUS]
+        while WINDOW * self.radii[-1] <= apart:
+            self.radii.append(self.radii[-1] * WIDEN)
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best k ids found and their inner products, best first."""
@@ -47,24 +55,20 @@ class Block:
         unit = query / norm
         centre, rough_unit = unit @ self.lines[:-1], unit.astype(np.float32)
         slack = 4e-7 * len(query)  # more than single precision can be wrong by
-        size = len(self.ids)
-        hits = np.zeros(size, np.int64)
-        done = self.ids == query_id  # verified, or the query's own row
-        low = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre)])
-        high, radius = low.copy(), FIRST_RADIUS
+        waiting = self.ids != query_id  # neither verified nor the query's own row
+        reach = WINDOW * np.outer(self.radii, [-1, 1])
+        windows = np.array([p.searchsorted(c + reach) for p, c in zip(self.places, centre)], self.ranks.dtype)
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        while True:
-            opened = []
-            for j in range(PROJECTIONS):
-                a, b = np.searchsorted(self.places[j], (centre[j] - WINDOW * radius, centre[j] + WINDOW * radius))
-                opened += [self.order[j, a:low[j]], self.order[j, high[j]:b]]
-                low[j], high[j] = a, b
-            hits += np.bincount(np.concatenate(opened), minlength=size)
-            new = np.flatnonzero((hits >= COLLISIONS) & ~done)
+        for step, radius in enumerate(self.radii):
+            low, high = windows[:, step, :1], windows[:, step, 1:]
+            hits = ((self.ranks >= low) & (self.ranks < high)).sum(axis=0, dtype=np.uint8)
+            new = np.flatnonzero((hits >= COLLISIONS) & waiting)
             if len(new):
-                done[new] = True
+                waiting[new] = False
                 if len(new) > k:
-                    rough = self.rough[new] @ rough_unit
+                    # a large part of the rows is multiplied in place, which costs less than copying it
+                    many = len(new) > len(waiting) // 4
+                    rough = (self.rough @ rough_unit)[new] if many else self.rough[new] @ rough_unit
                     new = new[rough >= np.partition(rough, -k)[-k] - slack]
                 ids = np.concatenate([ids, self.ids[new]])
                 # row by row, as a matrix product may round equal rows differently
@@ -73,10 +77,8 @@ class Block:
                 ids, scores = ids[best], scores[best]
             # The distance at which an inner product lies, after scaling.
             if len(ids) == k and 2 - 2 * scores[-1] / (norm * self.longest) <= (NEAR * radius) ** 2:
-                return ids, scores
-            if (high - low == size).all():
-                return ids, scores
-            radius *= WIDEN
+                break
+        return ids, scores
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -112,13 +114,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int
     right = asked.withColumn("share", deal(groups)).withColumn("block", every(blocks))
 
     def search(block: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(block) and len(share):
-            index = Block(block.vec_id.to_numpy(), np.stack(block.vector.to_numpy()), longest)
-            for query_id, query in zip(share.vec_id, share.vector):
-                ids, scores = index.search(query_id, query, k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if block.empty or share.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        index = Block(block.vec_id.to_numpy(), np.stack(block.vector.to_numpy()), longest)
+        ids, scores = zip(*[index.search(query_id, query, k) for query_id, query in zip(share.vec_id, share.vector)])
+        return pd.DataFrame({"query_id": np.repeat(share.vec_id.to_numpy(), [len(found) for found in ids]),
+                             "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     found = (left.groupBy("block", "share").cogroup(right.groupBy("block", "share"))
              .applyInPandas(search, "query_id long, vec_id long, score double"))

@@ -199,3 +199,34 @@ def test_neighbours_inside_clusters_are_found(apart):
         scores[q] = -np.inf
         hits += len(set(block.search(q, vectors[q], 20)[0].tolist()) & set(np.argsort(-scores)[:20].tolist()))
     assert hits / 2000 >= 0.95
+
+
+@pytest.mark.parametrize("kind", ["spread", "clustered", "repeated", "few"])
+def test_search_keeps_to_windows_counted_by_hand(kind):
+    rng = np.random.default_rng(11)
+    vectors = {"spread": rng.standard_normal((900, 12)) * rng.uniform(0.1, 2, (900, 1)),
+               "clustered": np.repeat(rng.standard_normal((15, 12)), 40, axis=0) + 0.1 * rng.standard_normal((600, 12)),
+               "repeated": np.repeat(rng.standard_normal((6, 12)), 50, axis=0), "few": rng.standard_normal((4, 12))}[kind]
+    ids = np.arange(len(vectors)) // 2 * 2  # every id twice
+    longest = np.linalg.norm(vectors, axis=1).max()
+    block, scaled = neighbours.Block(ids, vectors, longest), vectors / longest
+    places = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))]) @ block.lines
+    for q in range(0, len(vectors), 23):
+        norm, radius = np.linalg.norm(vectors[q]), neighbours.FIRST_RADIUS
+        scores = (vectors * vectors[q]).sum(axis=1)
+        apart = np.abs(places - vectors[q] / norm @ block.lines[:-1])
+        while True:
+            hits = (apart < neighbours.WINDOW * radius).sum(axis=1)
+            want = sorted((-scores[i], ids[i]) for i in np.flatnonzero((hits >= neighbours.COLLISIONS) & (ids != ids[q])))[:10]
+            near = len(want) == 10 and 2 + 2 * want[-1][0] / (norm * longest) <= (neighbours.NEAR * radius) ** 2
+            if near or hits.min() == neighbours.PROJECTIONS:
+                break
+            radius *= neighbours.WIDEN
+        found = block.search(ids[q], vectors[q], 10)
+        assert list(zip(-found[1], found[0])) == want
+
+
+def test_search_ends_for_a_vector_too_short_to_have_a_direction():
+    block = neighbours.Block(np.arange(50), np.random.default_rng(1).standard_normal((50, 8)), 9.0)
+    with np.errstate(all="ignore"):
+        assert len(block.search(-1, np.full(8, 1e-200), 5)[0]) == 0
