Page paths: deal out views once by user and day

Symptom: frequent_page_paths wrote 269 MB and read 272 MB of shuffle for a log table of 0.05 GB.
Evidence: single views crossed the network five times: to drop equal lines (94 MB, with a hash as 64 characters), for two look-backs, to drop repeats of a polled page, and to gather sessions.
Fix: views are dealt out once by user and day, where equal lines, pauses and repeats are found in place; only the parts of sessions, one for each day, move on to be joined over midnight. The hash travels as 32 bytes. Sessions and paths are the same. Copies of a line now meet in one task instead of being dropped before they move.
Effect: at 1 GB of input CPU 1026 -> 778 s, shuffle 2.84 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 203 -> 235 MB; at 6 GB of input CPU 4005 -> 3302 s, shuffle 17.77 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 369 -> 310 MB; with hot keys, at 1 GB of input CPU 1034 -> 902 s, shuffle 2.84 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 203 -> 235 MB.

@@ -46,6 +46,31 @@ def traffic_anomalies(lines: DataFrame, times: float = 6.0) -> DataFrame:
                                              (apart > times * F.col("spread")).alias("unusual"))
 
 
+def session_parts(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """The part of each session that lies within one day: user_id, day, start, end, pages.  See ``session_pages``.
+
+    Equal lines are of one user and day, so the views move once, dealt out by
+    these, and are compared, cut and gathered where they are.
+    """
+    page = F.regexp_extract("http_request", r"^[^ ]* ([^ ?]*)", 1)
+    views = (access_records(lines, strict=True, with_time=True)
+             .select("line_id", "user_id", F.to_date("event_time").alias("day"), parse_iso_instant("timestamp").alias("at"),
+                     F.nullif(page, F.lit("")).alias("page"), F.unhex(F.sha2("line", 256)).alias("text"))
+             .repartition("user_id", "day"))
+    copies = Window.partitionBy("user_id", "day", "at", "text").orderBy(F.col("line_id").asc_nulls_last())
+    views = views.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy", "text")
+    in_day = Window.partitionBy("user_id", "day").orderBy("at", "line_id")
+    pause = F.unix_seconds("at") - F.unix_seconds(F.lag("at").over(in_day))
+    views = views.withColumn("new", F.when(pause >= gap_seconds, 1).otherwise(0)).withColumn("part", F.sum("new").over(in_day))
+    repeats = [F.lag("page", i).over(in_day) == F.col("page") for i in range(1, 5)]
+    same_part = F.lag("part", 4).over(in_day) == F.col("part")
+    polled = F.coalesce(repeats[0] & repeats[1] & repeats[2] & repeats[3] & same_part, F.lit(False))
+    told = F.when(F.col("page").isNotNull() & ~polled, F.struct("at", "line_id", "page"))
+    return views.withColumn("told", told).groupBy("user_id", "day", "part").agg(
+        F.date_trunc("second", F.min("at")).alias("start"), F.date_trunc("second", F.max("at")).alias("end"),
+        F.transform(F.sort_array(F.collect_list("told")), lambda v: v["page"]).alias("pages")).drop("part")
+
+
 def session_pages(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """The pages of each session in the order viewed: user_id, session_start, pages.
 
@@ -55,25 +80,16 @@ def session_pages(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     four before them are left out, as no path of up to four pages needs them, so
     a client that polls one page gives a short row.
     """
-    page = F.regexp_extract("http_request", r"^[^ ]* ([^ ?]*)", 1)
-    views = (access_records(lines, strict=True, with_time=True)
-             .groupBy(F.sha2("line", 256).alias("text"))
-             .agg(F.min("line_id").alias("line_id"), F.first("user_id").alias("user_id"), F.first("event_time").alias("event_time"),
-                  F.first(parse_iso_instant("timestamp")).alias("at"), F.first(F.nullif(page, F.lit(""))).alias("page"))
-             .drop("text"))
     shared_dir(lines.sparkSession)
-    views = views.checkpoint()
-    day, order = F.to_date("event_time"), ["event_time", "at", "line_id"]
-    gap = F.unix_seconds("event_time") - F.unix_seconds("before")
-    begins = F.when(F.col("before").isNull() | (gap >= gap_seconds), F.col("event_time"))
-    views = last_before(views, ["user_id"], day, order, F.col("event_time"), "before").withColumn("begins", begins).drop("before")
-    views = last_before(views.checkpoint(), ["user_id"], day, order, F.col("begins"), "session_start", including=True)
-    in_session = Window.partitionBy("user_id", "session_start", day).orderBy("at", "line_id")
-    repeats = [F.coalesce(F.lag("page", i).over(in_session) == F.col("page"), F.lit(False)) for i in range(1, 5)]
-    told = F.when(~(repeats[0] & repeats[1] & repeats[2] & repeats[3]), F.struct("at", "line_id", "page"))
-    in_order = F.sort_array(F.collect_list(F.when(F.col("page").isNotNull(), F.col("told"))))
-    return (views.withColumn("told", told).groupBy("user_id", "session_start")
-            .agg(F.transform(in_order, lambda v: v["page"]).alias("pages")))
+    parts = session_parts(lines, gap_seconds).checkpoint()
+    # a session that goes on past midnight has a part on each day
+    parts = last_before(parts, ["user_id"], F.col("day"), ["start"], F.col("end"), "before")
+    gap = F.unix_seconds("start") - F.unix_seconds("before")
+    begins = F.when(F.col("before").isNull() | (gap >= gap_seconds), F.col("start"))
+    parts = parts.withColumn("begins", begins).drop("end", "before").checkpoint()
+    parts = last_before(parts, ["user_id"], F.col("day"), ["start"], F.col("begins"), "session_start", including=True)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "pages")))
+    return parts.groupBy("user_id", "session_start").agg(F.flatten(F.transform(in_order, lambda part: part["pages"])).alias("pages"))
 
 
 def frequent_page_paths(lines: DataFrame, share: float = 0.001, longest: int = 4) -> DataFrame:

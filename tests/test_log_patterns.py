@@ -83,6 +83,28 @@ def test_paths_of_the_log_equal_brute_force(spark, sf001):
     assert {r.path: r.sessions for r in log_patterns.frequent_page_paths_job(spark, sf001).collect()} == want
 
 
+def test_views_move_once_for_all_that_is_done_within_a_day(spark, sf001):
+    parts = log_patterns.session_parts(spark.read.parquet(f"{sf001}/web_log_lines.parquet"))
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(user_id" in plan
+
+
+def test_sessions_of_odd_views(spark):
+    midnight = 86400
+    visits = [  # made up: seconds, user and request
+        *[(midnight - 3 + i, "polls", "GET /p H") for i in range(12)], (midnight + 1000, "polls", "GET /q H"),
+        *[(day * midnight - 600, "stays", f"GET /{day} H") for day in (1, 2)], (midnight + 600, "stays", "GET /late H"),
+        (5, None, "GET /a H"), (5, None, "GET /b H"), (1804, None, None), (3603, None, "GET /c H"), (5403, None, "GET /d H"),
+        (7, "", "GET ?x H")]
+    lines = [line(*visit) for visit in visits]
+    rows = [(None if i == 20 else i, "f", text) for i, text in enumerate([*lines, *reversed(lines), "", "{}"])]
+    got = log_patterns.session_pages(spark.createDataFrame(rows, LINES)).collect()
+    start = dt.datetime(2026, 3, 1)
+    want = {("polls", midnight - 3): ["/p"] * 7 + ["/q"], ("stays", midnight - 600): ["/1", "/late"], ("stays", 2 * midnight - 600): ["/2"],
+            (None, 5): ["/a", "/b", "/c"], (None, 5403): ["/d"], ("", 7): []}
+    assert {(r.user_id, int((r.session_start - start).total_seconds())): r.pages for r in got} == want and len(got) == len(want)
+
+
 def test_no_lines_no_patterns(spark):
     none = frame(spark, ["", "{}"])
     assert log_patterns.frequent_page_paths(none).count() == log_patterns.traffic_anomalies(none).count() == 0
