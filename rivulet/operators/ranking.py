Ranking: scan whole numbers in sorted ranges of rows

Symptom: user_request_ranking wrote 222 MB and read 245 MB of shuffle for a log table of 0.05 GB.
Evidence: the running statistics came from a table with one row for each user and size, 604 thousand for 906 thousand requests; it was built, sorted and scanned in several moves and then joined back to all requests, with 12 exchanges and 3 sort-merge joins in the final plan.
Fix: where all ranked and summed values are whole numbers, rows are sorted into ranges once and scanned there; only groups cut by a range border take over totals, from a table of at most two rows for each range, which is broadcast. Fractional values keep the former plan, as their totals depend on the order of adding. Ranks, ties included, and statistics are the same.
Effect: at 1 GB of input CPU 667 -> 400 s, shuffle 2.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 268 -> 135 MB; at 6 GB of input CPU 2339 -> 1359 s, shuffle 14.29 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 629 -> 417 s, shuffle 2.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 268 -> 135 MB.

@@ -19,7 +19,15 @@ would then serialise the job.  Instead:
 4. block offsets inside a value come from a scan over at most ``blocks``
    rows per value; the result is joined back to the rows on the block key.
 
-Only step 2 moves the full data, once.
+Whole numbers add up to the same totals in any order, so for them the table of
+values, which can be as large as the input, is not needed:
+
+1. rows are sorted into ranges of bounded size by group, value and block;
+2. rows are numbered and scanned inside their piece, which is what one range
+   holds of one group;
+3. where a group has several pieces, each takes over the totals of the pieces
+   before it, and what the ties of its last value add in the pieces after it.
+   Such pieces are at most two for each range, however many rows there are.
 """
 
 from __future__ import annotations
@@ -28,12 +36,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rivulet.session import shared_dir
 
 _BLOCK = "_blk"
 _ORDER = "_ord"
 _KEY = "_key"
+_RANGE = "_rng"
 _ROWNUM = "_rn"
 
 
@@ -65,6 +75,9 @@ def rank_with_running_stats(
     expensive input is computed once for the three branches that read it.
     """
     by = list(by)
+    used = [_c(v) for v in (order, min_of, max_of, avg_of) if v is not None]
+    if materialize and all(isinstance(f.dataType, IntegralType) for f in df.select(*used).schema):
+        return _rank_whole_numbers(df, by, order, rank, min_of, max_of, avg_of, names, blocks)
     x = df.withColumn(_ORDER, _c(order))
     stat_inputs = {"_smin": min_of, "_smax": max_of, "_savg": avg_of}
     for name, expr in stat_inputs.items():
@@ -161,6 +174,77 @@ def rank_with_running_stats(
     return out.drop(*[c for c in drop if c in out.columns])
 
 
+def _rank_whole_numbers(df: DataFrame, by: list[str], order: str | Column, rank: str, min_of: str | Column | None,
+                        max_of: str | Column | None, avg_of: str | Column | None, names: tuple[str, str, str],
+                        blocks: int) -> DataFrame:
+    """``rank_with_running_stats`` where all values are whole numbers, with fewer moves of the rows."""
+    shared_dir(df.sparkSession)
+    x = df.checkpoint()
+    # dealt out by place, so that repeated rows spread as well; the place of a
+    # checkpointed row never changes
+    place = F.xxhash64(F.monotonically_increasing_id())
+    x = x.withColumns({_ORDER: _c(order), _BLOCK: F.pmod(place, F.lit(blocks)).cast("int")})
+    desc = F.col(_ORDER).desc_nulls_last()
+    ranged = x.repartitionByRange(*[F.col(b).asc() for b in by], desc, _BLOCK).withColumn(_RANGE, F.spark_partition_id())
+
+    def add(a: Column, b: Column) -> Column:
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+    # each statistic with how it runs on over rows, and how two parts of it are put together
+    stats = {"_n": (F.count, F.lit(1), add)}
+    if min_of is not None:
+        stats["_min"] = (F.min, _c(min_of), F.least)
+    if max_of is not None:
+        stats["_max"] = (F.max, _c(max_of), F.greatest)
+    if avg_of is not None:
+        stats |= {"_sum": (F.sum, _c(avg_of), add), "_cnt": (F.count, _c(avg_of), add)}
+    piece = Window.partitionBy(*by, _RANGE)
+    with_ties = piece.orderBy(desc).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # ties are numbered by block, so that their ranks don't depend on the order in which rows arrive
+    in_piece = piece.orderBy(desc, _BLOCK)
+    numbered = ranged.withColumns(
+        {_ROWNUM: F.row_number().over(in_piece), "_ends": F.lead(F.lit(True)).over(in_piece).isNull()})
+    scanned = numbered.withColumns({k: run(value).over(with_ties) for k, (run, value, _) in stats.items()})
+    scanned = scanned.drop(_BLOCK).checkpoint()
+
+    # the first and last row of each piece tell its totals and which ties go on in the next
+    edge = F.struct(_ORDER, *stats)
+    pieces = scanned.where((F.col(_ROWNUM) == 1) | F.col("_ends")).groupBy(*by, _RANGE).agg(
+        F.min_by(edge, _ROWNUM).alias("_first"), F.max_by(edge, _ROWNUM).alias("_last"))
+    group = Window.partitionBy(*by)
+    pieces = pieces.withColumn("_pieces", F.count(F.lit(1)).over(group)).where("_pieces > 1")
+    in_order = group.orderBy(_RANGE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {k: (F.sum if join is add else run)(F.col(f"_last.{k}")).over(earlier) for k, (run, _, join) in stats.items()}
+    pieces = pieces.withColumn("_before", F.struct(*[total.alias(k) for k, total in totals.items()]))
+    # a value that begins several pieces ends in the last of them
+    same_first = Window.partitionBy(*by, f"_first.{_ORDER}").orderBy(_RANGE).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    up_to_first = F.struct(F.col(f"_first.{_ORDER}").alias(_ORDER), *[
+        join(F.col(f"_before.{k}"), F.col(f"_first.{k}")).alias(k) for k, (_, _, join) in stats.items()])
+    pieces = pieces.withColumn("_tied", F.last(up_to_first).over(same_first)).withColumn("_tied", F.lead("_tied").over(in_order))
+    tied = F.when(F.col(f"_tied.{_ORDER}").eqNullSafe(F.col(f"_last.{_ORDER}")), F.col("_tied"))
+    keys = [f"_by{i}" for i in range(len(by))]
+    pieces = pieces.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], F.col(_RANGE).alias("_piece"), "_before",
+                           F.col(f"_last.{_ORDER}").alias("_tie"), tied.alias("_tied"))
+
+    same_piece = F.col(_RANGE) == F.col("_piece")
+    for b, k in zip(by, keys):
+        same_piece &= F.col(b).eqNullSafe(F.col(k))
+    out = scanned.join(F.broadcast(pieces), same_piece, "left")
+    goes_on = F.col("_tied").isNotNull() & F.col(_ORDER).eqNullSafe(F.col("_tie"))
+    total = {k: F.when(goes_on, F.col(f"_tied.{k}")).otherwise(join(F.col(f"_before.{k}"), F.col(k)))
+             for k, (_, _, join) in stats.items()}
+    results = []
+    if min_of is not None:
+        results.append(total["_min"].alias(names[0]))
+    if max_of is not None:
+        results.append(total["_max"].alias(names[1]))
+    if avg_of is not None:
+        results.append(F.when(total["_cnt"] > 0, total["_sum"] / total["_cnt"]).alias(names[2]))
+    return out.select(*df.columns, *results, add(F.col("_before._n"), F.col(_ROWNUM)).cast("int").alias(rank))
+
+
 def top_k(df: DataFrame, order: str | Column, k: int = 20, tiebreak: Sequence[str | Column] = ()) -> DataFrame:
     """The first ``k`` rows by ``order`` descending, nulls last.
 

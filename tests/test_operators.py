@@ -3,6 +3,7 @@ odd rows (null keys, null values, ties) and a hot key spread over many
 input partitions."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -49,6 +50,51 @@ def test_rank_with_running_stats_matches_brute_force(spark):
         assert ordered == sorted(ordered, key=lambda v: (v is None, -(v or 0)))
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Small inputs keep all their shuffle partitions."""
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    old = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("values,number", [
+    ([None, 1, 2, 2, 3, 5, 5, 5, 8], "int"), ([7], "int"), ([None, None, 4], "int"), (list(range(300)), "int"),
+    ([None, 1, 2, 2, 3], "double")])
+def test_ranks_and_stats_run_on_over_ranges(spark, many_ranges, values, number):
+    rng = random.Random(3)
+    rows = [(i % 700, rng.choice(["hot", "hot", "hot", "a", None]), rng.choice([None, 1]), rng.choice(values), rng.choice([None, -4, 0, 9]))
+            for i in range(900)]
+    rows += rows[:1] * 200  # one row over and over
+    df = spark.createDataFrame(rows, "id int, g string, h int, v int, w int").repartition(5)
+    df = df.withColumns({c: F.col(c).cast(number) for c in ("v", "w")})
+    ranked = rank_with_running_stats(df, ["g", "h"], "v", rank="r", min_of="w", max_of="w", avg_of="w")
+    assert ranked.columns == ["id", "g", "h", "v", "w", "running_min", "running_max", "running_avg", "r"]
+    out = ranked.collect()
+    assert Counter(rows) == Counter(tuple(r)[:5] for r in out)
+    groups = {}
+    for r in out:
+        groups.setdefault((r.g, r.h), []).append(r)
+    for group in groups.values():
+        group.sort(key=lambda r: r.r)
+        assert [r.r for r in group] == list(range(1, len(group) + 1))
+        assert [r.v for r in group] == sorted([r.v for r in group], key=lambda v: (v is None, -(v or 0)))
+        for r in group:
+            cover = [x.w for x in group if x.w is not None and (r.v is None or (x.v is not None and x.v >= r.v))]
+            want = (min(cover), max(cover), sum(cover) / len(cover)) if cover else (None, None, None)
+            assert (r.running_min, r.running_max, r.running_avg) == want
+
+
+def test_ranked_rows_do_not_move_to_meet_their_totals(spark):
+    df, _ = _frame(spark)
+    plan = rank_with_running_stats(df, ["g"], "v", min_of="v")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 1
+
+
 def test_top_k_per_group_matches_brute_force(spark):
     df, rows = _frame(spark)
     got = {}
